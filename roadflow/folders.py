@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
+from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,7 +41,7 @@ class Folder:
     def exists(self) -> bool:
         """Whether anything has this path or, if it is a pattern, matches it."""
         system, path = self._locate()
-        return bool(system.globStatus(path))
+        return system.exists(path) or bool(system.globStatus(path))
 
     def names(self) -> list[str]:
         """The sorted names of the entries directly inside; none if the folder is missing."""
@@ -58,15 +60,27 @@ class Folder:
         system.mkdirs(path)
         return self
 
+    def write_json(self, value: object) -> None:
+        """Write a small value to a new file at this path."""
+        system, path = self._locate()
+        with closing(system.create(path, False)) as stream:
+            stream.write(json.dumps(value, indent=2).encode())
+
+    def read_json(self) -> dict:
+        system, path = self._locate()
+        with closing(system.open(path)) as stream:
+            return json.loads(stream.readAllBytes())
+
     def fresh(self, prefix: str = "") -> OwnFolder:
         """Make a new folder inside this one."""
         folder = OwnFolder(self.spark, f"{self.path}/{prefix}{unique_name()}")
         folder.make()
         return folder
 
-    def finished(self) -> list[Folder]:
+    def finished(self, prefix: str = "") -> list[Folder]:
         """The folders inside that were marked as completely written, oldest first."""
-        return [self / name for name in self.names() if _FINISHED in (self / name).names()]
+        folders = (self / name for name in self.names() if name.startswith(prefix))
+        return [folder for folder in folders if (folder / _FINISHED).exists()]
 
 
 class OwnFolder(Folder):

@@ -57,6 +57,11 @@ def floor_to(number: Column, step: int) -> Column:
     return number - F.pmod(number, step)
 
 
+def whole_steps(number: Column, step: int) -> Column:
+    """Integer division toward minus infinity."""
+    return F.call_function("div", floor_to(number, step), F.lit(step))
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """Microseconds from one clock reading to another."""
     return F.call_function("div", _column(later) - _column(earlier), F.expr(_MICROSECOND))
@@ -96,8 +101,7 @@ def utc_clock(instant: Column | str) -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
-    midnight = floor_to(F.unix_micros(instant), micros(DAY))
-    return F.date_from_unix_date(F.call_function("div", midnight, F.lit(micros(DAY))).cast("int"))
+    return F.date_from_unix_date(whole_steps(F.unix_micros(instant), micros(DAY)).cast("int"))
 
 
 def clock_date(reading: Column | str) -> Column:

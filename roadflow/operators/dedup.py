@@ -6,9 +6,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import duration_text, floor_instant, shift_instant
+from roadflow.functions.times import duration_text, floor_instant, micros, shift_instant
 from roadflow.functions.traffic import is_measured
-from roadflow.operators.screening import reason_of
+from roadflow.operators.screening import REASON
 from roadflow.rules import DEFAULT_RULES
 from roadflow.schemas import ARRIVAL_ORDER, LINE_KEY, MEASUREMENT_KEY
 
@@ -27,7 +27,7 @@ def distinct_by_key(
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Count each message once. Rows with one id are copies, so any of them will do."""
-    return messages.distinct()
+    return distinct_by_key(messages, ["message_id"], ["publish_time"])
 
 
 def first_per_measurement(readings: DataFrame) -> DataFrame:
@@ -54,9 +54,24 @@ def assign_window(rows: DataFrame, size: timedelta = DEFAULT_RULES.window) -> Da
     return rows.withColumn("window", F.window("publish_time", duration_text(size)))
 
 
-def refused_line(rows: DataFrame) -> Column:
-    """A part of the deduplication key that keeps refused lines apart; null for accepted rows."""
-    return F.when(reason_of(rows).isNotNull(), F.concat_ws(":", *LINE_KEY))
+def published_with(rows: DataFrame, size: timedelta = DEFAULT_RULES.window) -> Column:
+    """A filter for the span of windows in which `rows` were published; working it out runs a job.
+
+    A repeat of one of the rows can lie only there, so a scan for repeats may skip all other files.
+    """
+    window = F.unix_micros(floor_instant("publish_time", size))
+    first, last = rows.agg(F.min(window), F.max(window)).first()
+    if first is None:
+        return F.lit(False)
+    bounds = (F.timestamp_micros(F.lit(at)) for at in (first, last + micros(size) - 1))
+    return F.col("publish_time").between(*bounds)
+
+
+def refused_line(rows: DataFrame, identity: Sequence[str] = LINE_KEY) -> Column:
+    """A part of a deduplication key that keeps refused lines apart; null for accepted rows."""
+    if REASON not in rows.columns:
+        return F.lit(None).cast("string")
+    return F.when(F.col(REASON).isNotNull(), F.concat_ws("\n", *identity))
 
 
 def dedup_readings(readings: DataFrame, size: timedelta = DEFAULT_RULES.window) -> DataFrame:

@@ -40,13 +40,22 @@ def with_group_totals(
     return salted.join(parts, [*key, "_salt"], "left").drop("_salt")
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
     """Left-join a table that has one row per key and may be of any size.
 
-    A key's rows are split by `spread_by`, and its table row is copied to just those parts.
+    A table within Spark's broadcast threshold is broadcast. Otherwise a key's rows are split by
+    `spread_by`, and its table row is copied to just those parts.
     """
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(key), "left")
     salted = _salted(rows, spread_by)
     needed = salted.select(*key, "_salt").distinct().join(table, list(key))
     return salted.join(needed, [*key, "_salt"], "left").drop("_salt")

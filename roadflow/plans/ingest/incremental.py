@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow import schemas
-from roadflow.functions.times import floor_instant, micros, utc_date
-from roadflow.operators.dedup import distinct_by_key, distinct_messages
+from roadflow.functions.times import floor_instant, utc_date
+from roadflow.operators.dedup import distinct_by_key, distinct_messages, published_with
 from roadflow.operators.parsing import readings_in
 from roadflow.operators.screening import usable_readings
 from roadflow.rules import DEFAULT_RULES, Rules
@@ -63,7 +63,7 @@ class DailyLoad:
             .join(messages.select("message_id", "publish_time").distinct(), "message_id")
         )
         with cached(due):
-            in_reach = self._published_with(due)
+            in_reach = published_with(due, self._rules.window)
             new = (
                 due.groupBy("message_id", "publish_time")
                 .agg(F.min("run_date").alias("run_date"))
@@ -80,15 +80,6 @@ class DailyLoad:
             )
             self.log.append(self._entries(due, ~finished, last_run.table_rows if last_run else 0))
 
-    def _published_with(self, due: DataFrame) -> Column:
-        """A filter for the windows that the due messages span. It lets scans skip older files."""
-        window = F.unix_micros(floor_instant("publish_time", self._rules.window))
-        first, last = due.agg(F.min(window), F.max(window)).first()
-        if first is None:
-            return F.lit(False)
-        bounds = (first, last + micros(self._rules.window) - 1)
-        return F.col("publish_time").between(*(F.timestamp_micros(F.lit(at)) for at in bounds))
-
     def _unseen(self, payloads: DataFrame, stored: DataFrame) -> DataFrame:
         """One usable reading for each window and measurement that is not stored yet."""
         window = floor_instant("publish_time", self._rules.window).alias("window_start")

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from roadflow.folders import scratch_folder
 from roadflow.functions.times import floor_clock, instant_at
-from roadflow.operators.dedup import dedup_readings, distinct_by_key
+from roadflow.operators.dedup import dedup_readings, distinct_by_key, refused_line
 from roadflow.operators.fields import Field, Mode, project_fields
 from roadflow.operators.parsing import parse_lines, parse_text, skip_header
 from roadflow.operators.screening import (
     accepted,
     classify_traffic,
-    reason_of,
     screen_readings,
     stamp_processing_time,
     without_accepted_text,
@@ -114,10 +113,8 @@ def run_text_backfill(
     """
     lines = skip_header(spread(read_lines(spark, source)))
     screened = screen_readings(parse_lines(lines), clock, rules).drop("segment_length")
-    refused_line = F.when(
-        reason_of(screened).isNotNull(), F.concat_ws("\n", "file_name", "line_text")
-    )
-    kept = distinct_by_key(screened, [*MEASUREMENT_KEY, refused_line], ["line_text"])
+    key = [*MEASUREMENT_KEY, refused_line(screened, ["file_name", "line_text"])]
+    kept = distinct_by_key(screened, key, ["line_text"])
     sink = ScreenedSink(spark, database, table, traffic_fields(), on_invalid)
     sink.write(enrich(without_accepted_text(kept), clock, rules), load_id)
 

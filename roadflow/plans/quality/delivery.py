@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadflow.folders import save, scratch_folder
 from roadflow.functions.times import DAY, HOUR, MINUTE, floor_instant, floor_to, micros, utc_date
-from roadflow.operators.dedup import distinct_by_key
+from roadflow.operators.dedup import distinct_by_key, distinct_messages
 from roadflow.operators.parsing import readings_in
 from roadflow.operators.screening import usable_readings
 from roadflow.operators.skew import with_running_total
@@ -67,7 +67,7 @@ def dedup_panes(
 ) -> DataFrame:
     """What each firing of each window writes if it remembers nothing of the firings before."""
     panes = assign_panes(timed_deliveries(messages, deliveries, rules.window), rules.lateness)
-    fired = distinct_by_key(messages, ["message_id"], ["publish_time"]).join(panes, "message_id")
+    fired = distinct_messages(messages).join(panes, "message_id")
     key = ["window_start", "pane", *MEASUREMENT_KEY]
     usable = usable_readings(readings_in(fired), clock, rules)
     return distinct_by_key(usable, key, ARRIVAL_ORDER).select(*key, "speed")

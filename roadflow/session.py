@@ -7,6 +7,8 @@ from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -52,6 +54,12 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer removes from a plan."""
+    columns = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema))
+    return spark.range(0).select(*columns).limit(0)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that a block reads more than once. Their lineage stays, so lost parts rebuild."""

@@ -155,6 +155,10 @@ class AppendTable(_Table):
         rows.write.parquet((written / f"{LOAD_ID}={load_id}").path)
         self._finish(written)
 
+    def read_without(self, load_id: str) -> DataFrame:
+        """The table as a load sees it: without what an earlier attempt at that load wrote."""
+        return self.spark.table(self.name).where(F.col(LOAD_ID) != load_id).drop(LOAD_ID)
+
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key the table lacks. Only the table's key columns are read."""
         self.append(rows.join(self.read().select(*key), list(key), "left_anti"))

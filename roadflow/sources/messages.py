@@ -68,6 +68,12 @@ def read_message_stream(spark: SparkSession, source: str) -> DataFrame:
     return _read_messages(spark, spark.readStream, source)
 
 
+def read_delivered_stream(spark: SparkSession, source: str) -> DataFrame:
+    """A stream of messages that also carry the `arrival_time` of their delivery."""
+    schema = f"{schemas.MESSAGES}, arrival_time timestamp"
+    return _read_parquet(spark, spark.readStream, source, schema)
+
+
 def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """An arrival log: `message_id` and `arrival_time` of each delivery."""
     return _read_parquet(spark, spark.read, source, schemas.DELIVERIES)
