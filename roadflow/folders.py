@@ -90,12 +90,11 @@ class OwnFolder(Folder):
         system, marker = (self / _FINISHED)._locate()
         system.create(marker).close()
 
-    def move(self, source: str, target: str) -> None:
-        """Rename an entry within this folder."""
-        system, old = (self / source)._locate()
-        _, new = (self / target)._locate()
-        if not system.rename(old, new):
-            raise OSError(f"could not move {source} to {target} in {self.path}")
+    def move(self, name: str, target: Folder) -> None:
+        """Move one of this folder's entries to a path that does not exist yet."""
+        system, source = (self / name)._locate()
+        if not system.rename(source, target._locate()[1]):
+            raise OSError(f"could not move {self.path}/{name} to {target.path}")
 
     def remove(self) -> None:
         system, path = self._locate()

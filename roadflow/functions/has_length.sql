@@ -1 +1 @@
-coalesce(segment_length > 0 AND isfinite(segment_length), false)
+coalesce(segment_length > 0 AND NOT regexp_matches(segment_length::VARCHAR, 'nan|inf'), false)

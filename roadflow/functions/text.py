@@ -7,6 +7,8 @@ Spark's casts are more lenient than the feed's rules, so each one is guarded by
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadflow.schemas import FEED_FIELDS
+
 # What ends a line, how a header begins, and the characters that count as padding.
 LINE_END = r"\r\n|\r|\n"
 HEADER_START = '"_comments"'
@@ -14,12 +16,27 @@ PADDING = "".join(map(chr, range(0x21)))
 BYTE_ORDER_MARK = "\ufeff"
 
 # The accepted spellings of a time (yyyy-MM-dd HH:mm:ss.S), an integer and a real number.
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d\z"
-_INTEGER = r"\A[+-]?\d++\z"
-_REAL = (
-    r"\A[\x00-\x20]*+[+-]?"
-    r"(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|Infinity)"
-    r"[\x00-\x20]*+\z"
+_BLANK = r"[\x00-\x20]"
+_TIME = r"(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d"
+_INTEGER = r"[+-]?\d++"
+_DECIMAL = r"(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_REAL = rf"{_BLANK}*+[+-]?(?:{_DECIMAL}|NaN|Infinity){_BLANK}*+"
+_SPELLINGS = {
+    "timestamp_ntz": _TIME,
+    **dict.fromkeys(("int", "bigint"), _INTEGER),
+    **dict.fromkeys(("float", "double"), _REAL),
+}
+
+# Padding that begins a field, or that ends one.
+_FIELD_PADDING = rf"(?<![^,]){_BLANK}++|(?<!{_BLANK}){_BLANK}++(?![^,])"
+
+_REGULAR_SPELLINGS = {
+    **_SPELLINGS,
+    **dict.fromkeys(("float", "double"), r"-?\d++\.?+\d*+"),
+    "string": r'[^",]*+',
+}
+_REGULAR_LINE = r"\A{}(?![^,])".format(
+    ",".join(f'"{_REGULAR_SPELLINGS[field.type]}"' for field in FEED_FIELDS)
 )
 
 
@@ -50,29 +67,25 @@ def strip_quotes(text: Column) -> Column:
     return F.replace(text, F.lit('"'))
 
 
-def clean_field(piece: Column) -> Column:
-    """Remove padding and then quotes, so that padding inside the quotes stays."""
-    return strip_quotes(strip_padding(piece))
-
+def clean_line(line: Column) -> Column:
+    """The line without its last empty pieces, and with each piece's padding and then quotes removed.
 
-def parse_time(text: Column) -> Column:
-    """The clock reading that the text spells, or null."""
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+    Padding inside the quotes therefore stays.
+    """
+    return strip_quotes(F.regexp_replace(F.rtrim(line, F.lit(",")), _FIELD_PADDING, ""))
 
 
-def parse_integer(text: Column) -> Column:
-    """The signed 32-bit integer that the text spells, or null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+def is_regular(line: Column) -> Column:
+    """Whether the line is as the feed normally writes it: all quoted, unpadded, plainly spelled."""
+    return line.rlike(_REGULAR_LINE)
 
 
-def is_real(text: Column) -> Column:
-    return text.rlike(_REAL)
+def is_spelled_as(kind: str, text: Column) -> Column:
+    """Whether the text is spelled like a value of a feed type. A cast decides on its range."""
+    return text.rlike(rf"\A(?:{_SPELLINGS[kind]})\z")
 
 
 def header_names(text: Column) -> Column:
     """The lower-cased fields of a file's first line, without byte order marks."""
-    first_line = F.regexp_extract(text, r"[^\r\n]+", 0)
-    return F.transform(
-        split_fields(first_line),
-        lambda piece: F.replace(F.lower(clean_field(piece)), F.lit(BYTE_ORDER_MARK)),
-    )
+    first_line = clean_line(F.regexp_extract(text, r"[^\r\n]+", 0))
+    return F.split(F.replace(F.lower(first_line), F.lit(BYTE_ORDER_MARK)), ",")

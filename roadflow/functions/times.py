@@ -95,11 +95,6 @@ def shift_instant(instant: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))
 
 
-def utc_clock(instant: Column | str) -> Column:
-    """What a clock in UTC reads at an instant."""
-    return clock_from_micros(F.unix_micros(instant))
-
-
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(whole_steps(F.unix_micros(instant), micros(DAY)).cast("int"))
 

@@ -86,22 +86,13 @@ def dedup_readings(readings: DataFrame, size: timedelta = DEFAULT_RULES.window)
 def group_segments(readings: DataFrame, size: timedelta = DEFAULT_RULES.window) -> DataFrame:
     """List each segment's readings per window as sorted (`last_update`, `speed`) entries.
 
-    Equal entries cross the shuffles as one entry and a count, and are written out again at the end.
+    A list holds one segment's readings of one window, however long the history. Deduplication does
+    not go through these lists; they are for looking at what a window held.
     """
-    counted = readings.groupBy(
-        floor_instant("publish_time", size).alias("window_start"), *MEASUREMENT_KEY, "speed"
-    ).count()
-    entry = F.struct(F.struct("last_update", "speed").alias("reading"), "count")
-    groups = counted.groupBy("window_start", "segment_id").agg(
-        F.sum("count").alias("reading_count"), F.sort_array(F.collect_list(entry)).alias("entries")
-    )
-    repeated = F.transform(
-        "entries", lambda entry: F.array_repeat(entry["reading"], entry["count"].cast("int"))
-    )
-    return groups.select(
-        "window_start",
-        shift_instant("window_start", size).alias("window_end"),
-        "segment_id",
-        "reading_count",
-        F.flatten(repeated).alias("readings"),
+    entries = F.sort_array(F.collect_list(F.struct("last_update", "speed")))
+    return (
+        readings.groupBy(floor_instant("publish_time", size).alias("window_start"), "segment_id")
+        .agg(F.count("*").alias("reading_count"), entries.alias("readings"))
+        .withColumn("window_end", shift_instant("window_start", size))
+        .select("window_start", "window_end", "segment_id", "reading_count", "readings")
     )

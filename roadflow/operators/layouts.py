@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions import text
-from roadflow.operators.parsing import split_pieces, type_fields
+from roadflow.operators.parsing import parse_lines, split_pieces, type_fields
 from roadflow.operators.screening import REASON
-from roadflow.schemas import FEED_COLUMNS, FEED_FIELDS, HEADER_NAMES
+from roadflow.schemas import FEED_COLUMNS, HEADER_NAMES
 
 OPTIONAL_HEADER = "_comments"
 
@@ -80,27 +80,28 @@ def parse_by_header(files: DataFrame) -> DataFrame:
         .where(F.when(unusable, line_no == F.col("header_no")).otherwise(is_data))
         .withColumn("pieces", text.split_fields(F.col("line_text")))
     )
-    fields = {
-        field.name: F.coalesce(
-            text.clean_field(F.get("pieces", F.col("positions")[index].cast("int"))), F.lit("")
-        )
-        for index, field in enumerate(FEED_FIELDS)
-    }
+    # The pieces are put into the usual order. One more at the end keeps an empty street in place.
+    ordered = (
+        F.coalesce(F.get("pieces", F.col("positions")[index].cast("int")), F.lit(""))
+        for index in range(len(HEADER_NAMES))
+    )
     fault = F.when(unusable, F.concat(F.lit("missing columns: "), "lacking")).when(
         F.size("pieces") != F.col("width"), "wrong_field_count"
     )
-    return type_fields(lines, fields, fault).select(
-        "file_name", "line_no", "line_text", *FEED_COLUMNS, REASON
+    rewritten = lines.withColumn("fault", fault).withColumn(
+        "ordered", F.when(F.isnull("fault"), F.concat_ws(",", *ordered, F.lit("end"))).otherwise("")
+    )
+    return parse_lines(rewritten, "ordered").select(
+        "file_name", "line_no", "line_text", *FEED_COLUMNS, F.coalesce("fault", REASON).alias(REASON)
     )
 
 
 def parse_quoted(lines: DataFrame) -> DataFrame:
     """Parse `line_text` as strict CSV: exactly 14 quoted fields, in which commas are text."""
     line = F.col("line_text")
-    split = lines.withColumn("_quoted", F.regexp_extract_all(line, F.lit(_QUOTED_FIELD), 1))
-    fields = {
-        name: F.replace(F.get("_quoted", position), F.lit('""'), F.lit('"'))
-        for position, name in enumerate(FEED_COLUMNS)
-    }
+    fields = F.transform(
+        F.regexp_extract_all(line, F.lit(_QUOTED_FIELD), 1),
+        lambda field: F.replace(field, F.lit('""'), F.lit('"')),
+    )
     fault = F.when(~line.rlike(_QUOTED_LINE), "bad_quoting")
-    return type_fields(split, fields, fault).drop("_quoted")
+    return type_fields(lines.withColumn("_fields", fields), "_fields", fault)

@@ -1,7 +1,6 @@
 """From feed text to typed readings. Nothing here shuffles, and all of it works on streams."""
 
 import operator
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,8 @@ from roadflow.functions import text
 from roadflow.operators.screening import REASON, accepted
 from roadflow.schemas import FEED_COLUMNS, FEED_FIELDS
 
-_REALS = tuple(field.name for field in FEED_FIELDS if field.type in ("float", "double"))
+# The fields that can be spelled well and still be invalid. They are also the ones jobs filter on.
+_DECIDING = ("last_update", "speed", "segment_id")
 
 
 def split_pieces(rows: DataFrame, column: str = "payload") -> DataFrame:
@@ -31,54 +31,54 @@ def skip_header(lines: DataFrame) -> DataFrame:
     return lines.where(~text.is_header(F.col("line_text")))
 
 
-def type_fields(rows: DataFrame, fields: Mapping[str, Column], layout_fault: Column) -> DataFrame:
-    """Add the 14 typed feed columns and `reason`, given the text of each field.
+def type_fields(
+    rows: DataFrame, fields: str, layout_fault: Column, well_spelled: Column | None = None
+) -> DataFrame:
+    """Replace an array column of field texts by the 14 typed feed columns and `reason`.
 
-    `layout_fault` names what is wrong with a line before its values are looked at, or is null. The
-    typed columns of a refused line are all null.
+    `layout_fault` names what is wrong with a line before its values are looked at, or is null.
+    Spellings go unchecked in rows known to be `well_spelled`. A refused line has only nulls.
     """
-    keys = rows.select(
-        "*", *(fields[name].alias(f"_{name}") for name in ("last_update", "speed", "segment_id"))
-    ).withColumns(
-        {
-            "_last_update": text.parse_time(F.col("_last_update")),
-            "_speed": text.parse_integer(F.col("_speed")),
-            "_segment_id": text.parse_integer(F.col("_segment_id")),
-        }
-    )
-    numbers_valid = reduce(
-        operator.and_,
-        (text.is_real(fields[name]) for name in _REALS),
-        F.col("_speed").isNotNull() & F.col("_segment_id").isNotNull(),
-    )
-    value_fault = F.when(F.col("_last_update").isNull(), "bad_timestamp").when(
-        ~numbers_valid, "bad_number"
-    )
-    verdict = F.struct(
-        F.coalesce(layout_fault, value_fault).alias(REASON), "_last_update", "_speed", "_segment_id"
+    texts = {name: F.get(fields, position) for position, name in enumerate(FEED_COLUMNS)}
+    values = {name: texts[name].try_cast(kind) for name, _, kind in FEED_FIELDS}
+    # An id is stored in 64 bits but must fit in 32.
+    values["segment_id"] = texts["segment_id"].try_cast("int").cast("bigint")
+
+    def misspelled(*kinds: str) -> Column:
+        checks = (text.is_spelled_as(f.type, texts[f.name]) for f in FEED_FIELDS if f.type in kinds)
+        all_pass = reduce(operator.and_, checks)
+        return ~all_pass if well_spelled is None else ~(well_spelled | all_pass)
+
+    out_of_range = F.col("speed").isNull() | F.col("segment_id").isNull()
+    reason = F.coalesce(
+        layout_fault,
+        F.when(F.col("last_update").isNull() | misspelled("timestamp_ntz"), "bad_timestamp"),
+        F.when(out_of_range | misspelled("int", "bigint", "float", "double"), "bad_number"),
     )
     # Filters do not move through a generator. Without this one, each later filter would be pushed
-    # below the projections above and would split and parse the line anew.
-    judged = keys.select(*rows.columns, F.inline(F.array(verdict)))
-
+    # below the projections and would split and parse the line anew. The other fields are cast after
+    # it, and so only if a job uses them.
+    judged = rows.withColumns({name: values[name] for name in _DECIDING}).select(
+        *rows.columns, F.inline(F.array(F.struct(reason.alias(REASON), *_DECIDING)))
+    )
+    values.update({name: F.col(name) for name in _DECIDING})
     sound = F.col(REASON).isNull()
-    typed = []
-    for name, _, kind in FEED_FIELDS:
-        value = F.col(f"_{name}") if f"_{name}" in judged.columns else fields[name]
-        typed.append(F.when(sound, value.try_cast(kind)).alias(name))
-    return judged.select(*rows.columns, *typed, REASON)
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed columns of `line_text`, taking its fields by position, and `reason`."""
-    pieces = F.col("_pieces")
-    fields = {
-        name: text.clean_field(F.get(pieces, position))
-        for position, name in enumerate(FEED_COLUMNS)
-    }
-    too_short = F.when(F.size(pieces) < len(FEED_COLUMNS), "too_few_fields")
-    split = lines.withColumn("_pieces", text.split_fields(F.col("line_text")))
-    return type_fields(split, fields, too_short).drop("_pieces")
+    typed = [F.when(sound, value).alias(name) for name, value in values.items()]
+    return judged.select(*(name for name in rows.columns if name != fields), *typed, REASON)
+
+
+def parse_lines(lines: DataFrame, column: str = "line_text") -> DataFrame:
+    """Add the typed columns of a line, taking its fields by position, and `reason`.
+
+    Nearly all lines are regular. One match settles that, and spares them the search for padding and
+    eight checks of single fields, which would take as long as everything else together.
+    """
+    line, regular = F.col(column), F.col("_regular")
+    cleaned = F.when(regular, text.strip_quotes(line)).otherwise(text.clean_line(line))
+    split = lines.withColumn("_regular", text.is_regular(line))
+    split = split.withColumn("_fields", F.split(cleaned, ","))
+    too_short = F.when(F.size("_fields") < len(FEED_COLUMNS), "too_few_fields")
+    return type_fields(split, "_fields", too_short, regular).drop("_regular")
 
 
 def parse_text(rows: DataFrame, column: str = "payload") -> DataFrame:

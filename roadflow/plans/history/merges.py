@@ -10,11 +10,11 @@ from roadflow.functions.text import strip_quotes
 from roadflow.functions.times import clock_date
 from roadflow.operators.dedup import distinct_by_key, first_per_measurement, newest_per_segment
 from roadflow.operators.parsing import parse_text, readings_in
-from roadflow.operators.screening import REASON, usable_readings
+from roadflow.operators.screening import REASON, refused, usable_readings
 from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import MEASUREMENT_KEY, REGISTER_COLUMNS
 from roadflow.session import run_together
-from roadflow.sinks.screened import open_quarantine, quarantine_rows
+from roadflow.sinks.screened import quarantine_name
 from roadflow.sinks.tables import AppendTable, DailyTable, ReplaceTable, scratch_database
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
 
@@ -93,12 +93,12 @@ def merge_archive(
     """
     spark = archive.sparkSession
     history = open_history(spark, database, table)
-    quarantine = open_quarantine(spark, database, table)
     found = archive_measurements(archive, clock, rules).select(
         *_MEASUREMENT_COLUMNS, F.lit("archive").alias("origin")
     )
     parsed = parse_text(archive, "line_text").select("file_name", "line_text", REASON)
-    malformed = quarantine_rows(parsed).distinct()
+    malformed = refused(parsed).distinct()
+    quarantine = AppendTable(spark, database, quarantine_name(table), malformed.schema)
     run_together(
         spark,
         lambda: history.append_missing(found, MEASUREMENT_KEY),

@@ -3,7 +3,7 @@ WITH described AS (
            (street, direction, from_street, to_street, segment_length) AS tracked
     FROM segment_readings
     WHERE segment_id <> 0 AND street || direction || from_street || to_street IS NOT NULL
-      AND NOT isnan(segment_length)
+      AND segment_length::VARCHAR NOT LIKE '%nan%'
     QUALIFY $first_per_measurement
 ),
 marked AS (

@@ -83,7 +83,7 @@ def _from_landed_files(
 ) -> DataFrame:
     """Restore the stored snapshot files to a folder, run a job on it and return the job's table."""
     landing = scratch_folder(spark, "landing")
-    restore_files(Dataset(spark, data_dir).snapshot_files(), landing)
+    restore_files(Dataset(spark, data_dir).snapshot_files(), landing / "files")
     database = scratch_database(spark, table)
     job(spark, (landing / pattern).path, database, table)
     landing.remove()

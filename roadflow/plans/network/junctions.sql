@@ -1,9 +1,11 @@
 -- The register with each end point as text, which is null if a coordinate is null or NaN.
 roads AS (
-    SELECT *,
-           CASE WHEN NOT (isnan(start_latitude) OR isnan(start_longitude))
-                THEN (start_latitude + 0.0) || ' ' || (start_longitude + 0.0) END AS origin,
-           CASE WHEN NOT (isnan(end_latitude) OR isnan(end_longitude))
-                THEN (end_latitude + 0.0) || ' ' || (end_longitude + 0.0) END AS target
-    FROM road_segments
+    SELECT * EXCLUDE (a, b),
+           CASE WHEN a NOT LIKE '%nan%' THEN a END AS origin,
+           CASE WHEN b NOT LIKE '%nan%' THEN b END AS target
+    FROM (
+        SELECT *, (start_latitude + 0.0) || ' ' || (start_longitude + 0.0) AS a,
+               (end_latitude + 0.0) || ' ' || (end_longitude + 0.0) AS b
+        FROM road_segments
+    )
 )

@@ -18,6 +18,12 @@ _SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+# Compressing a cache that is read twice costs more than it saves.
+_SHORT_LIVED_CACHE = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 
 def build_session(
     name: str = "roadflow", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -63,8 +69,7 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that a block reads more than once. Their lineage stays, so lost parts rebuild."""
-    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with temporary_settings(rows.sparkSession, adaptive):
+    with temporary_settings(rows.sparkSession, _SHORT_LIVED_CACHE):
         rows.persist()
     try:
         yield rows

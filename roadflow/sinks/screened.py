@@ -1,41 +1,41 @@
 """Writing screened rows: accepted ones to a table, refused ones to its quarantine."""
 
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.operators.fields import Field, enforce_schema, project_fields, table_schema
-from roadflow.operators.screening import accepted, refused
-from roadflow.session import cached, run_together
-from roadflow.sinks.tables import AppendTable
+from roadflow.operators.fields import Field, Mode, enforce_schema, project_fields, table_schema
+from roadflow.operators.screening import REASON, refused
+from roadflow.sinks.tables import LOAD_ID, AppendTable, checked_load_id
 
 OnInvalid = Literal["quarantine", "fail"]
 
-# Where a refused row came from, what it held and why it was refused. Jobs fill in what they know.
-_QUARANTINE_TYPES = {
-    "message_id": "string",
-    "file_name": "string",
-    "publish_time": "timestamp",
-    "line_no": "int",
-    "line_text": "string",
-    "segment_id": "bigint",
-    "last_update": "timestamp_ntz",
-    "speed": "int",
-    "reason": "string",
-}
+# Where a refused row came from and why it was refused. Each job fills in what it knows.
+_ORIGIN = (
+    Field("message_id", "string", mode=Mode.NULLABLE),
+    Field("file_name", "string", mode=Mode.NULLABLE),
+    Field("publish_time", "timestamp", mode=Mode.NULLABLE),
+    Field("line_no", "int", mode=Mode.NULLABLE),
+    Field("line_text", "string", mode=Mode.NULLABLE),
+    Field(REASON, "string", mode=Mode.NULLABLE),
+)
 
 
 class RefusedRowError(ValueError):
     """A job that was asked to fail on invalid input met some."""
 
 
+def _known_policy(on_invalid: OnInvalid) -> OnInvalid:
+    if on_invalid not in get_args(OnInvalid):
+        raise ValueError(f'on_invalid must be "quarantine" or "fail", not {on_invalid!r}')
+    return on_invalid
+
+
 def check_policy(rows: DataFrame, on_invalid: OnInvalid) -> None:
     """Under the policy "fail", raise if any of the screened rows is refused."""
-    if on_invalid not in ("quarantine", "fail"):
-        raise ValueError(f'on_invalid must be "quarantine" or "fail", not {on_invalid!r}')
-    if on_invalid == "fail" and (example := refused(rows).first()):
+    if _known_policy(on_invalid) == "fail" and (example := refused(rows).first()):
         raise RefusedRowError(f"{example.reason}: {example.asDict()}")
 
 
@@ -43,25 +43,8 @@ def quarantine_name(table: str) -> str:
     return f"{table}_quarantine"
 
 
-def quarantine_rows(rows: DataFrame) -> DataFrame:
-    """The refused rows in the quarantine's layout. Their other values are kept as JSON."""
-    others = [name for name in rows.columns if name not in _QUARANTINE_TYPES]
-    known = [
-        (F.col(name) if name in rows.columns else F.lit(None)).try_cast(kind).alias(name)
-        for name, kind in _QUARANTINE_TYPES.items()
-    ]
-    return refused(rows).select(*known, F.to_json(F.struct(*others)).alias("other_values"))
-
-
-def open_quarantine(spark: SparkSession, database: str, table: str) -> AppendTable:
-    """The quarantine that belongs to a table."""
-    columns = [f"{name} {kind}" for name, kind in _QUARANTINE_TYPES.items()]
-    schema = ", ".join([*columns, "other_values string"])
-    return AppendTable(spark, database, quarantine_name(table), schema)
-
-
 class ScreenedSink:
-    """A table defined by a field list, together with its quarantine."""
+    """A table defined by a field list, and its quarantine, which adds each row's origin and reason."""
 
     def __init__(
         self,
@@ -71,18 +54,36 @@ class ScreenedSink:
         fields: Sequence[Field],
         on_invalid: OnInvalid = "quarantine",
     ) -> None:
+        self._on_invalid = _known_policy(on_invalid)
         self._fields = fields
-        self._on_invalid = on_invalid
+        taken = {field.name for field in fields}
+        if taken & {REASON, LOAD_ID}:
+            raise ValueError(f"the field names {REASON} and {LOAD_ID} are reserved")
+        self._origin = [field for field in _ORIGIN if field.name not in taken]
+        self._quarantine_schema = table_schema([*fields, *self._origin])
         self.table = AppendTable(spark, database, table, table_schema(fields))
-        self.quarantine = open_quarantine(spark, database, table)
+        self.quarantine = AppendTable(
+            spark, database, quarantine_name(table), self._quarantine_schema
+        )
 
     def write(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Append one load. Rows that lack a required value join those refused before."""
-        with cached(enforce_schema(rows, self._fields)) as screened:
-            check_policy(screened, self._on_invalid)
-            passed = project_fields(accepted(screened), self._fields)
-            run_together(
-                rows.sparkSession,
-                lambda: self.table.append(passed, load_id),
-                lambda: self.quarantine.append(quarantine_rows(screened), load_id),
-            )
+        """Append one load. Rows that lack a required value join those that were refused before.
+
+        A single job sorts the rows into two folders, and the folder of refused rows is then moved
+        to the quarantine. So the input is neither computed twice nor cached.
+        """
+        load_id = checked_load_id(load_id)
+        absent = {field.name: F.lit(None) for field in self._origin if field.name not in rows.columns}
+        screened = enforce_schema(rows.withColumns(absent), self._fields)
+        side = F.when(F.col(REASON).isNull(), load_id).otherwise(f"{load_id}.refused")
+        sorted_out = project_fields(screened, [*self._fields, *self._origin]).withColumn(LOAD_ID, side)
+
+        partition = f"{LOAD_ID}={load_id}"
+        with self.table.writing() as kept, self.quarantine.writing() as set_aside:
+            sorted_out.write.mode("append").partitionBy(LOAD_ID).parquet(kept.path)
+            (kept / partition).make()
+            (kept / f"{partition}.refused").make()
+            kept.move(f"{partition}.refused", set_aside / partition)
+            if self._on_invalid == "fail":
+                reader = rows.sparkSession.read.schema(self._quarantine_schema)
+                check_policy(reader.parquet((set_aside / partition).path), "fail")

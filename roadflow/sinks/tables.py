@@ -8,7 +8,8 @@ table, as the in-memory one does between sessions, gets it back from the finishe
 
 import re
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -26,6 +27,13 @@ def default_table_name(job_name: str) -> str:
     return job_name.replace("-", "_")
 
 
+def checked_load_id(load_id: str | None) -> str:
+    """The id itself if it can name a folder, or a new one for None."""
+    if load_id is not None and not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
+        raise ValueError(f"a load id may hold only letters, digits, _, . and -: {load_id!r}")
+    return load_id or unique_name()
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -127,7 +135,15 @@ class _Table:
             for partition, place in moves.items():
                 self.spark.sql(f"{alter} {partition} SET {place}")
 
-    def _finish(self, written: OwnFolder) -> None:
+    @contextmanager
+    def writing(self) -> Iterator[OwnFolder]:
+        """A new folder to fill. It is published if the block ends well and removed if not."""
+        written = self.folder.fresh()
+        try:
+            yield written
+        except Exception:
+            written.remove()
+            raise
         written.mark_finished()
         self._publish(written)
 
@@ -147,13 +163,9 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows. A load repeated under the same id takes the place of its earlier attempt."""
-        load_id = load_id or unique_name()
-        if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
-            raise ValueError(f"a load id may hold only letters, digits, _, . and -: {load_id}")
-        rows = self._conform(rows)
-        written = self.folder.fresh()
-        rows.write.parquet((written / f"{LOAD_ID}={load_id}").path)
-        self._finish(written)
+        with self.writing() as written:
+            partition = written / f"{LOAD_ID}={checked_load_id(load_id)}"
+            self._conform(rows).write.parquet(partition.path)
 
     def read_without(self, load_id: str) -> DataFrame:
         """The table as a load sees it: without what an earlier attempt at that load wrote."""
@@ -181,14 +193,12 @@ class DailyTable(_Table):
 
     def replace_days(self, rows: DataFrame, days: Sequence[date] = ()) -> None:
         """Replace every day that occurs in `rows`; those of `days` without rows become empty."""
-        rows = self._conform(rows)
-        written = self.folder.fresh()
         # Rebalancing gives each day few files, yet splits a day that is too large for one task.
-        balanced = rows.hint("rebalance", self._partition)
-        balanced.write.mode("append").partitionBy(self._partition).parquet(written.path)
-        for day in days:
-            (written / f"{self._partition}={day.isoformat()}").make()
-        self._finish(written)
+        balanced = self._conform(rows).hint("rebalance", self._partition)
+        with self.writing() as written:
+            balanced.write.mode("append").partitionBy(self._partition).parquet(written.path)
+            for day in days:
+                (written / f"{self._partition}={day.isoformat()}").make()
 
 
 class ReplaceTable(_Table):
@@ -208,10 +218,8 @@ class ReplaceTable(_Table):
         Of the versions written through this object, the last few stay for readers that are still
         on them. Versions from earlier runs are never removed.
         """
-        rows = self._conform(rows)
-        written = self.folder.fresh()
-        rows.write.mode("append").parquet(written.path)
-        self._finish(written)
+        with self.writing() as written:
+            self._conform(rows).write.mode("append").parquet(written.path)
         self._own_versions.append(written)
         if len(self._own_versions) > self.KEPT_VERSIONS:
             self._own_versions.popleft().remove()

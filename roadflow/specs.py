@@ -1,7 +1,8 @@
 """DuckDB statements that say what each query must return.
 
 A query's statement is the file `<query name>.sql` beside its code. `$name` in a statement stands
-for the shared clauses in `<name>.sql`.
+for the shared clauses in `<name>.sql`. The statements look for NaN in a number's text, because DuckDB
+answers `isnan` and range checks from Parquet statistics, which leave NaN out.
 """
 
 from functools import cache
@@ -18,3 +19,7 @@ def spec_sql(name: str) -> str:
     """The statement called `name`, with the shared clauses filled in."""
     template = Template(_files()[name].read_text(encoding="utf-8").strip())
     return template.substitute({part: spec_sql(part) for part in template.get_identifiers()})
+
+
+def has_spec(name: str) -> bool:
+    return name in _files()

@@ -95,7 +95,7 @@ def replay(
         query = job(spark, inbox, database, table, checkpoint, **arguments)
     try:
         for name in sorted(slices, key=lambda name: int(name.partition("=")[2])):
-            work.move(f"staged/{name}", f"inbox/{name}")
+            work.move(f"staged/{name}", work / "inbox" / name)
             query.processAllAvailable()
     finally:
         query.stop()
