@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import clock_at
+from roadflow.functions.times import clock_at, clock_micros
 from roadflow.rules import DEFAULT_RULES, NO_MEASUREMENT, UNSET_SEGMENT_ID, UNSET_SPEED, Rules
 
 # The congestion classes, slowest first.
@@ -32,6 +32,11 @@ def is_current(clock: datetime | None, rules: Rules = DEFAULT_RULES) -> Column:
     return F.col("speed").isNull() | ~is_stale(clock, rules)
 
 
+def age_when_published() -> Column:
+    """Microseconds from `last_update`, read as UTC, to `publish_time`; negative for a fast clock."""
+    return F.unix_micros("publish_time") - clock_micros("last_update")
+
+
 def is_unset() -> Column:
     return ~has_segment() | (F.col("speed") == UNSET_SPEED)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadflow.folders import Folder, save, save_and_count, scratch_folder
+from roadflow.folders import Folder, save, scratch_folder
 from roadflow.functions.geo import junction
 from roadflow.operators.patches import junction_numbers, map_patches
 from roadflow.operators.skew import Measure, with_group_totals
@@ -64,8 +64,8 @@ def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
 
 def _contract(links: DataFrame, folder: Folder, step: int = 0) -> DataFrame | None:
     """Give all nodes of each linked group one `name`; None if there are no links."""
-    links, count = save_and_count(links, folder)
-    if count == 0:
+    links = save(links, folder)
+    if links.isEmpty():
         return None
     # Every node takes the name of whichever of itself and its neighbours has the lowest draw.
     lots = (

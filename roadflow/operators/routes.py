@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.folders import Folder, save, save_and_count, scratch_folder
+from roadflow.folders import Folder, save, scratch_folder
 from roadflow.functions.geo import junction
 from roadflow.operators.patches import junction_numbers, map_patches
 from roadflow.operators.skew import look_up
@@ -79,8 +79,8 @@ def cost_to_nearest(segments: DataFrame) -> DataFrame:
         state = save(map_patches(state, _settle_patch, state.schema), folder)
         if earlier:
             earlier.remove()
-        offers, count = save_and_count(_improvements(state), folder)
-        if count == 0:
+        offers = save(_improvements(state), folder)
+        if offers.isEmpty():
             reached = F.nullif("remaining", F.lit(_UNREACHED))
             return state.select("segment_id", reached.alias("remaining"))
         offer = F.col("offer")
@@ -120,12 +120,11 @@ def _junction_paths(legs: DataFrame, limit: float, folder: Folder) -> DataFrame:
             .agg(F.min(F.struct("cost", "hops")).alias("best"))
             .select(*ends, "best.*")
         )
-        is_longest = F.col("hops") == longest
-        paths, growing = save_and_count(cheapest, folder, is_longest)
-        if growing == 0:
+        paths = save(cheapest, folder)
+        heads = paths.where(F.col("hops") == longest).drop("lead_out")
+        if heads.isEmpty():
             staying = points.select(origin, "lead_in", target, "lead_out", F.lit(0.0).alias("cost"))
             return paths.drop("hops").union(staying.where(fits))
-        heads = paths.where(is_longest).drop("lead_out")
         heads = heads.toDF("origin", "lead_in", "via", "head_cost", "head_hops")
         tails = paths.drop("lead_in").withColumnRenamed("origin", "via")
         cost, hops = F.col("head_cost") + F.col("cost"), F.col("head_hops") + F.col("hops")

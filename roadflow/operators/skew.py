@@ -9,6 +9,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.session import fits_broadcast
+
 
 class Measure(NamedTuple):
     """An aggregate that can be taken over parts of a group, and the way to combine the parts."""
@@ -40,12 +42,6 @@ def with_group_totals(
     return salted.join(parts, [*key, "_salt"], "left").drop("_salt")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
-
-
 def look_up(
     rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
@@ -54,7 +50,7 @@ def look_up(
     A table within Spark's broadcast threshold is broadcast. Otherwise a key's rows are split by
     `spread_by`, and its table row is copied to just those parts.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), "left")
     salted = _salted(rows, spread_by)
     needed = salted.select(*key, "_salt").distinct().join(table, list(key))

@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.folders import save, scratch_folder
-from roadflow.functions.times import DAY, HOUR, MINUTE, floor_instant, floor_to, micros, utc_date
+from roadflow.functions.times import (
+    DAY,
+    HOUR,
+    MICROS_PER_SECOND,
+    MINUTE,
+    floor_instant,
+    floor_to,
+    micros,
+    utc_date,
+)
 from roadflow.operators.dedup import distinct_by_key, distinct_messages
 from roadflow.operators.parsing import readings_in
 from roadflow.operators.screening import usable_readings
@@ -140,6 +149,37 @@ def repeats_by_window(
     )
 
 
+def audit_deliveries(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per UTC date, how the stored topic and the arrival log disagree, and how long delivery took.
+
+    A message counts on its publish date. One that was delivered but never stored has none, and
+    counts on the date of its first arrival. Delays run up to the first arrival.
+    """
+    stored = messages.select("message_id", "publish_time").distinct()
+    arrived = deliveries.groupBy("message_id").agg(
+        F.min("arrival_time").alias("first_arrival"), F.max("arrival_time").alias("last_arrival")
+    )
+    delay = (F.unix_micros("first_arrival") - F.unix_micros("publish_time")) / MICROS_PER_SECOND
+    return (
+        stored.join(arrived, "message_id", "full")
+        .groupBy(utc_date(F.coalesce("publish_time", "first_arrival")).alias("audit_date"))
+        .agg(
+            F.count("publish_time").alias("stored"),
+            F.count_if(F.isnull("first_arrival")).alias("never_delivered"),
+            F.count_if(F.isnull("publish_time")).alias("never_stored"),
+            F.count_if(F.col("last_arrival") > F.col("first_arrival")).alias("redelivered"),
+            F.avg(delay).alias("mean_delay_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that were lost, unrecorded or repeated between topic and subscriber, per day."""
+    data = Dataset(spark, data_dir)
+    return audit_deliveries(data.read("feed_messages"), data.deliveries())
+
+
 def pane_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every on-time and late firing, had the topic arrived as the log says."""
     data = Dataset(spark, data_dir)

@@ -6,15 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import (
-    HOUR,
-    MICROS_PER_SECOND,
-    clock_micros,
-    floor_instant,
-    utc_date,
-    whole_steps,
-)
-from roadflow.functions.traffic import is_measured
+from roadflow.functions.times import HOUR, MICROS_PER_SECOND, floor_instant, utc_date, whole_steps
+from roadflow.functions.traffic import age_when_published, is_measured
 from roadflow.operators.screening import usable_readings
 from roadflow.schemas import MEASUREMENT_KEY
 from roadflow.sinks.tables import DailyTable, scratch_database
@@ -46,10 +39,9 @@ def street_percentiles(readings: DataFrame, rank_error: float = 0.01) -> DataFra
 
 def age_percentiles(readings: DataFrame, rank_error: float = 0.005) -> DataFrame:
     """Per hour of publish time, how many whole seconds old measured speeds were when published."""
-    age_micros = F.unix_micros("publish_time") - clock_micros("last_update")
     hours = (
         readings.where(is_measured())
-        .withColumn("age", whole_steps(age_micros, MICROS_PER_SECOND))
+        .withColumn("age", whole_steps(age_when_published(), MICROS_PER_SECOND))
         .groupBy(floor_instant("publish_time", HOUR).alias("hour_start"))
     )
     wanted = {"p50_age": 0.5, "p90_age": 0.9, "p99_age": 0.99}

@@ -16,6 +16,8 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Feed text compresses about twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A micro-batch of 10,000 landed files would otherwise be listed by 10,000 tasks.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 # Compressing a cache that is read twice costs more than it saves.
@@ -60,6 +62,17 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the rows' size, which for a scan rests on the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer removes from a plan."""
     columns = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema))

@@ -12,9 +12,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from roadflow import schemas
 from roadflow.folders import Folder
+from roadflow.session import estimated_bytes
 
 Reader = DataFrameReader | DataStreamReader
 
+_SMALL_SPLIT_BYTES = 2 << 20
+
 
 def require_source(spark: SparkSession, source: str | None) -> str:
     """Refuse a source that is not given or not there, before a job creates anything."""
@@ -26,9 +29,12 @@ def require_source(spark: SparkSession, source: str | None) -> str:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Larger scans are left alone."""
+    """Give every core a share of text that is too small for Spark to split. Parsing is costly enough.
+
+    Larger scans are left alone, so no large input is ever shuffled for this.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if estimated_bytes(scan) < cores * _SMALL_SPLIT_BYTES else scan
 
 
 def topic_options(source: str) -> dict[str, str]:

@@ -116,9 +116,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic table after the stored snapshot files have landed in a watched folder."""
-    data = Dataset(spark, data_dir)
-    order = ["modified_time", "file_name"]
-    sliced = slice_in_order(data.snapshot_files(), order, data.size("snapshot_files"))
+    sliced = slice_in_order(Dataset(spark, data_dir), "snapshot_files", ["modified_time"])
     return replay(sliced, start_folder_ingest, "traffic", as_snapshot_files, clock=QUERY_CLOCK)
 
 

@@ -7,7 +7,7 @@ watches, and becomes one micro-batch, so the job holds no more state than it wou
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,57 +20,80 @@ from roadflow.sinks.tables import read_table, scratch_database
 from roadflow.sources.dataset import Dataset
 from roadflow.sources.files import restore_files
 
-_BYTES_PER_TASK = 32 << 20
 _SLICE = "slice"
+# A core's share of a slice, in stored bytes. This much holds roughly half a million readings.
+_BYTES_PER_CORE = 4 << 20
+_MAX_FILES_PER_SLICE = 128
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
-def slice_in_order(rows: DataFrame, order: Sequence[str], stored_bytes: int) -> DataFrame:
-    """Cut rows, in the given order, into at least two slices that have one task's work per core."""
-    cores = _cores(rows)
-    slices = max(2, math.ceil(stored_bytes / (cores * _BYTES_PER_TASK)))
-    ordered = rows.repartitionByRange(slices * cores, *order)
-    return ordered.withColumn(_SLICE, whole_steps(F.spark_partition_id(), cores))
 
-
-def slice_by(rows: DataFrame, number: Column, spread_by: str, stored_bytes: int) -> DataFrame:
-    """Cut rows into the slices that an integer expression names."""
-    tasks = max(_cores(rows), math.ceil(stored_bytes / _BYTES_PER_TASK))
-    return rows.withColumn(_SLICE, number).repartitionByRange(tasks, _SLICE, spread_by)
+def slice_in_order(data: Dataset, table: str, order: Sequence[str], *columns: str) -> DataFrame:
+    """Cut a table, or some `columns` of it, into at least two slices of a bounded size per core."""
+    cores = _cores(data.spark)
+    slices = max(2, math.ceil(data.size(table) / (cores * _BYTES_PER_CORE)))
+    files = min(cores, _MAX_FILES_PER_SLICE)
+    # The place in the stored file breaks ties, so that even a mass of equal rows is divided.
+    rows = data.read(table).select(*(columns or ["*"]), F.col("_metadata.row_index").alias("_place"))
+    ordered = rows.repartitionByRange(slices * files, *order, "_place").drop("_place")
+    return ordered.withColumn(_SLICE, whole_steps(F.spark_partition_id(), files))
 
 
 def messages_in_order(data: Dataset) -> DataFrame:
     """The stored topic, sliced for a replay in which nothing is late."""
-    order = ["publish_time", "message_id"]
-    return slice_in_order(data.read("feed_messages"), order, data.size("feed_messages"))
-
-
-def messages_as_delivered(data: Dataset, days: int = 1) -> DataFrame:
-    """The stored topic as the arrival log delivered it, in slices of whole UTC days."""
-    messages = distinct_messages(data.read("feed_messages"))
-    delivered = messages.join(data.deliveries().distinct(), "message_id")
-    number = whole_steps(F.unix_micros("arrival_time"), micros(days * DAY))
-    return slice_by(delivered, number, "message_id", data.size("feed_messages"))
+    return slice_in_order(data, "feed_messages", ["publish_time", "message_id"])
 
 
 def readings_in_order(data: Dataset, *columns: str) -> DataFrame:
     """The history's segment ids, speeds and further `columns`, sliced in order of arrival."""
-    rows = data.readings().select("publish_time", "segment_id", "speed", *columns)
-    order = [name for name in (*ARRIVAL_ORDER, "segment_id") if name in rows.columns]
-    return slice_in_order(rows, order, data.size("segment_readings"))
+    columns = ("publish_time", "segment_id", "speed", *columns)
+    order = [name for name in ARRIVAL_ORDER if name in columns]
+    return slice_in_order(data, "segment_readings", order, *columns)
+
+
+def messages_as_delivered(data: Dataset, days: int = 1) -> DataFrame:
+    """The stored topic as the arrival log delivered it, in slices of whole UTC days.
+
+    A message comes again in every slice in which it was delivered, but within a slice only once.
+    """
+    number = whole_steps(F.unix_micros("arrival_time"), micros(days * DAY)).alias(_SLICE)
+    deliveries = data.deliveries().groupBy("message_id", number).agg(
+        F.min("arrival_time").alias("arrival_time")
+    )
+    delivered = distinct_messages(data.read("feed_messages")).join(deliveries, "message_id")
+    return delivered.repartition(_cores(data.spark), "message_id")
 
 
 def as_parquet(sliced: DataFrame, folder: Folder) -> None:
-    sliced.write.partitionBy(_SLICE).parquet(folder.path)
+    """Small row groups let every core read its share of a slice, however large the files."""
+    sliced.write.option("parquet.block.size", _BYTES_PER_CORE).partitionBy(_SLICE).parquet(folder.path)
 
 
 def as_snapshot_files(sliced: DataFrame, folder: Folder) -> None:
     restore_files(sliced, folder, F.concat_ws("=", F.lit(_SLICE), _SLICE))
 
 
+def _replay_settings(cores: int, largest_slice: int) -> dict[str, str]:
+    """Settings for a stream whose batch size is known and whose checkpoint ends with the run."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+    # State on the heap is several times faster than in RocksDB, but only small batches may use it.
+    if largest_slice <= 2 * cores * _BYTES_PER_CORE:
+        on_heap = f"{_STREAMING}.state.HDFSBackedStateStoreProvider"
+        settings["spark.sql.streaming.stateStore.providerClass"] = on_heap
+    return settings
+
+
 def replay(
     sliced: DataFrame,
     job: Callable[..., StreamingQuery],
@@ -86,18 +109,14 @@ def replay(
     database = scratch_database(spark, table)
     inbox, checkpoint = (work / "inbox").make().path, (work / "checkpoint").path
 
-    # A stream cannot adapt these numbers as it goes, and this checkpoint need not outlive the run.
-    one_task_per_core = dict.fromkeys(
-        ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism"),
-        str(_cores(sliced)),
-    )
-    with temporary_settings(spark, unset_settings(spark, one_task_per_core)):
+    largest = max(((work / "staged" / name).size() for name in slices), default=0)
+    with temporary_settings(spark, unset_settings(spark, _replay_settings(_cores(spark), largest))):
         query = job(spark, inbox, database, table, checkpoint, **arguments)
-    try:
-        for name in sorted(slices, key=lambda name: int(name.partition("=")[2])):
-            work.move(f"staged/{name}", work / "inbox" / name)
-            query.processAllAvailable()
-    finally:
-        query.stop()
+        try:
+            for name in sorted(slices, key=lambda name: int(name.partition("=")[2])):
+                work.move(f"staged/{name}", work / "inbox" / name)
+                query.processAllAvailable()
+        finally:
+            query.stop()
     work.remove()
     return read_table(spark, database, table)
