@@ -73,10 +73,11 @@ class DailyLoad:
                 messages.where(in_reach).join(new.drop("publish_time"), "message_id")
             )
             rows = self._unseen(payloads, self.readings.read().where(finished & in_reach))
+            days = due.agg(F.collect_set("run_date")).first()[0]
             run_together(
                 messages.sparkSession,
-                lambda: self.readings.replace_days(rows),
-                lambda: self.ledger.replace_days(new),
+                lambda: self.readings.replace_days(rows, days),
+                lambda: self.ledger.replace_days(new, days),
             )
             self.log.append(self._entries(due, ~finished, last_run.table_rows if last_run else 0))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadflow.operators.fields import Field, Mode, enforce_schema, project_fields, table_schema
 from roadflow.operators.screening import REASON, refused
+from roadflow.session import temporary_settings
 from roadflow.sinks.tables import LOAD_ID, AppendTable, checked_load_id
 
 OnInvalid = Literal["quarantine", "fail"]
@@ -22,6 +23,9 @@ _ORIGIN = (
     Field(REASON, "string", mode=Mode.NULLABLE),
 )
 
+# With room for both sides' files to be open at once, a task need not sort its rows to write them.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 class RefusedRowError(ValueError):
     """A job that was asked to fail on invalid input met some."""
@@ -80,7 +84,8 @@ class ScreenedSink:
 
         partition = f"{LOAD_ID}={load_id}"
         with self.table.writing() as kept, self.quarantine.writing() as set_aside:
-            sorted_out.write.mode("append").partitionBy(LOAD_ID).parquet(kept.path)
+            with temporary_settings(rows.sparkSession, _WRITE_UNSORTED):
+                sorted_out.write.mode("append").partitionBy(LOAD_ID).parquet(kept.path)
             (kept / partition).make()
             (kept / f"{partition}.refused").make()
             kept.move(f"{partition}.refused", set_aside / partition)
