@@ -16,13 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.plans.history import derived, merges
 from roadflow.plans.ingest import incremental, landing, staging, traffic
+from roadflow.plans.models import forecast
+from roadflow.plans.reports import speeds
 from roadflow.queries import named_queries
 from roadflow.rules import Rules
 from roadflow.session import build_session
 from roadflow.sinks.tables import DEFAULT_DATABASE
 from roadflow.sources.files import read_lines
-from roadflow.sources.messages import read_readings
+from roadflow.sources.messages import read_readings, read_register
 from roadflow.streaming import alerts, ingest, metrics, panes, tracking
+from roadflow.streaming.runtime import AVAILABLE_NOW, Trigger
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
@@ -51,12 +54,18 @@ JOBS: dict[str, Callable] = {
     "header-mapped-load": landing.run_header_mapped_load,
     "stage-readings": staging.run_staging,
     "recover-rejects": staging.recover_rejects,
+    "load-register": merges.load_register,
     "upsert-register": merges.upsert_register,
+    "load-history": merges.load_history,
     "merge-archive": merges.merge_archive,
+    "load-daily-speeds": merges.load_daily_speeds,
     "reload-day": merges.reload_day,
     "compact-history": derived.compact_history,
     "attribute-versions": derived.write_attribute_versions,
     "reclassify": derived.reclassify,
+    "hourly-summary": speeds.write_hourly_summary,
+    "train-outlook": forecast.train_outlook,
+    "write-outlook": forecast.write_outlook,
     "acceptance-log": ingest.start_acceptance_log,
     "live-panes": panes.start_live_panes,
     "class-counts": metrics.start_class_counts,
@@ -70,7 +79,7 @@ JOBS: dict[str, Callable] = {
 }
 
 # A DataFrame parameter is given as a path, which is read according to the parameter's name.
-_READERS = {"readings": read_readings, "archive": read_lines}
+_READERS = {"readings": read_readings, "register": read_register, "archive": read_lines}
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -82,8 +91,12 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[written[2]]: int(written[1])})
 
 
+def trigger(text: str) -> Trigger:
+    return text if text == AVAILABLE_NOW else duration(text)
+
+
 _OPTION_STYLES = {
-    bool: {"action": "store_true"},
+    Trigger: {"type": trigger, "metavar": f"SPAN|{AVAILABLE_NOW}"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
     timedelta: {"type": duration, "metavar": "SPAN"},

@@ -15,7 +15,7 @@ from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import MEASUREMENT_KEY, REGISTER_COLUMNS
 from roadflow.session import run_together
 from roadflow.sinks.screened import quarantine_name
-from roadflow.sinks.tables import AppendTable, DailyTable, ReplaceTable, scratch_database
+from roadflow.sinks.tables import AppendTable, DailyTable, ReplaceTable, read_table, scratch_database
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
 
 _MEASUREMENT_COLUMNS = (*REGISTER_COLUMNS, "comments")
@@ -41,6 +41,12 @@ def open_daily_speeds(spark: SparkSession, database: str, table: str) -> DailyTa
     return DailyTable(spark, database, table, _DAILY_SPEEDS, by="update_date")
 
 
+def load_register(register: DataFrame, database: str, table: str) -> None:
+    """Start the register table from a list of known segments."""
+    entries = register.withColumn("outcome", F.lit("inserted"))
+    open_register(register.sparkSession, database, table).replace(entries)
+
+
 def merged_register(register: DataFrame, readings: DataFrame) -> DataFrame:
     """The register with each segment's newest reading in place of an older or undated entry."""
     values = F.struct(*REGISTER_COLUMNS[1:])
@@ -72,6 +78,19 @@ def upsert_register(
     register.replace(merged_register(register.read(), usable_readings(readings, clock, rules)))
 
 
+def load_history(
+    readings: DataFrame,
+    database: str,
+    table: str,
+    clock: datetime | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> None:
+    """Start the history table from typed readings. Running this again replaces only that first load."""
+    measurements = first_per_measurement(usable_readings(readings, clock, rules))
+    rows = measurements.select(*_MEASUREMENT_COLUMNS, F.lit("stored").alias("origin"))
+    open_history(readings.sparkSession, database, table).append(rows, load_id="stored")
+
+
 def archive_measurements(
     archive: DataFrame, clock: datetime | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -111,6 +130,18 @@ def daily_speed_rows(measurements: DataFrame) -> DataFrame:
     return measurements.select(*MEASUREMENT_KEY, update_date, "speed", "street", "direction")
 
 
+def load_daily_speeds(
+    readings: DataFrame,
+    database: str,
+    table: str,
+    clock: datetime | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> None:
+    """Write the speeds of typed readings to the daily table, replacing the dates that they cover."""
+    rows = daily_speed_rows(first_per_measurement(usable_readings(readings, clock, rules)))
+    open_daily_speeds(readings.sparkSession, database, table).replace_days(rows)
+
+
 def reload_day(
     archive: DataFrame,
     database: str,
@@ -127,36 +158,28 @@ def reload_day(
     speeds.replace_days(rows.where(F.col("update_date") == day), [day])
 
 
-def _stored_measurements(data: Dataset) -> DataFrame:
-    return first_per_measurement(usable_readings(data.readings(), QUERY_CLOCK))
-
-
 def register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the register after merging the history into it."""
     data = Dataset(spark, data_dir)
     database = scratch_database(spark, "register_upsert")
-    register = open_register(spark, database, "register")
-    register.replace(data.register().withColumn("outcome", F.lit("inserted")))
+    load_register(data.register(), database, "register")
     upsert_register(data.readings(), database, "register", QUERY_CLOCK)
-    return register.read()
+    return read_table(spark, database, "register")
 
 
 def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of the history's measurements after filling its holes from the archive."""
     data = Dataset(spark, data_dir)
     database = scratch_database(spark, "backfill_merge")
-    history = open_history(spark, database, "history")
-    origin = F.lit("stored").alias("origin")
-    history.append(_stored_measurements(data).select(*_MEASUREMENT_COLUMNS, origin))
+    load_history(data.readings(), database, "history", QUERY_CLOCK)
     merge_archive(data.archive(), database, "history", QUERY_CLOCK)
-    return history.read()
+    return read_table(spark, database, "history")
 
 
 def day_reload(spark: SparkSession, data_dir: str, day: date = date(2024, 3, 8)) -> DataFrame:
     """A table of the history's speeds after reloading one day from the archive."""
     data = Dataset(spark, data_dir)
     database = scratch_database(spark, "day_reload")
-    speeds = open_daily_speeds(spark, database, "speeds")
-    speeds.replace_days(daily_speed_rows(_stored_measurements(data)))
+    load_daily_speeds(data.readings(), database, "speeds", QUERY_CLOCK)
     reload_day(data.archive(), database, "speeds", day, QUERY_CLOCK)
-    return speeds.read()
+    return open_daily_speeds(spark, database, "speeds").read()

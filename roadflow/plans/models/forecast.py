@@ -1,8 +1,8 @@
 """Looking a quarter of an hour ahead: a segment's mean speed, and its risk of jamming.
 
-A *case* is a slot whose segment was also observed in the slot before. Its features come from earlier
-slots and from a profile of the training period, never from the slot itself. A model folder holds that
-profile and the fitted weights, so later runs need no training.
+A *case* is the slot that follows an observed one. Its features come from earlier slots and from a profile
+of the training period, never from the slot itself, which need not have been observed yet. A model folder
+holds that profile and the fitted weights, so later runs need no training.
 """
 
 from collections.abc import Callable
@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.folders import Folder, save, scratch_folder
-from roadflow.functions.times import QUARTER_HOUR, clock_at, micros, micros_between
+from roadflow.functions.times import QUARTER_HOUR, clock_at
 from roadflow.functions.traffic import is_heavy
 from roadflow.operators.dedup import observations
 from roadflow.plans.models.linear import LinearModel, fit_least_squares, fit_logistic
 from roadflow.plans.models.profile import SpeedProfile, plausible, slot_speeds
 from roadflow.rules import DEFAULT_RULES, Rules
+from roadflow.sinks.tables import replace_table
 from roadflow.sources.dataset import Dataset
 
 _TRAINING_ENDS = datetime(2024, 3, 14)
@@ -27,18 +28,21 @@ _WEIGHTS = "weights.json"
 
 
 def _cases(slots: DataFrame) -> DataFrame:
-    """The slots that directly follow another, which becomes the struct `previous`."""
+    """The slot after each one, which becomes `previous`. Its own columns are null if it is unobserved."""
     in_order = Window.partitionBy("segment_id").orderBy("slot_start")
-
-    def slots_back(steps: int, value: Column) -> Column:
-        distance = micros_between(F.lag("slot_start", steps).over(in_order), "slot_start")
-        return F.when(distance == micros(steps * QUARTER_HOUR), F.lag(value, steps).over(in_order))
-
-    earlier = {
-        "previous": slots_back(1, F.struct(*_RECENT)),
-        "second_previous_speed": slots_back(2, F.col("mean_speed")),
-    }
-    return slots.withColumns(earlier).where(F.col("previous").isNotNull())
+    next_start = F.col("slot_start") + F.lit(QUARTER_HOUR)
+    own = F.struct(*(name for name in slots.columns if name not in ("segment_id", "slot_start")))
+    is_followed = F.lead("slot_start").over(in_order) == next_start
+    is_preceded = F.lag(next_start).over(in_order) == F.col("slot_start")
+    return slots.select(
+        "segment_id",
+        next_start.alias("next_start"),
+        F.struct(*_RECENT).alias("previous"),
+        F.when(is_preceded, F.lag("mean_speed").over(in_order)).alias("second_previous_speed"),
+        F.when(is_followed, F.lead(own).over(in_order)).alias("own"),
+    ).select(
+        "segment_id", F.col("next_start").alias("slot_start"), "previous", "second_previous_speed", "own.*"
+    )
 
 
 def _speed_features() -> dict[str, Column]:
@@ -61,7 +65,8 @@ def _train(
     folder = Folder(slots.sparkSession, path)
     past = slots.where(F.col("slot_start") <= clock_at(before - QUARTER_HOUR))
     profile = SpeedProfile.learn(past, folder)
-    (folder / _WEIGHTS).write_json(asdict(fit(_cases(profile.describe_learned(past)))))
+    cases = _cases(profile.describe_learned(past)).where(F.col("mean_speed").isNotNull())
+    (folder / _WEIGHTS).write_json(asdict(fit(cases)))
 
 
 def _cases_to_score(slots: DataFrame, since: datetime, path: str) -> tuple[DataFrame, LinearModel]:
@@ -117,13 +122,41 @@ def score_jam_risk(
     )
 
 
+def train_outlook(readings: DataFrame, before: datetime, models: str, rules: Rules = DEFAULT_RULES) -> None:
+    """Train the speed model and the jam model on what was measured before a time, into a new folder."""
+    slots = save(slot_speeds(observations(readings)), scratch_folder(readings.sparkSession, "slots"))
+    train_speed_model(slots, before, f"{models}/speed")
+    train_jam_model(slots, before, f"{models}/jam", rules)
+
+
+def write_outlook(
+    readings: DataFrame,
+    slot_start: datetime,
+    models: str,
+    database: str,
+    table: str,
+    rules: Rules = DEFAULT_RULES,
+) -> None:
+    """Write each segment's predicted speed and jam risk for one quarter hour, from saved models.
+
+    Only the half hour before it is read. A segment that is jammed already has no risk.
+    """
+    measured = F.col("last_update")
+    recent = (measured >= clock_at(slot_start - 2 * QUARTER_HOUR)) & (measured < clock_at(slot_start))
+    slots = slot_speeds(observations(readings.where(recent)))
+    speeds = forecast_speeds(slots, slot_start, f"{models}/speed").drop("actual_speed")
+    risks = score_jam_risk(slots, slot_start, f"{models}/jam", rules).drop("jammed")
+    replace_table(speeds.join(risks, ["segment_id", "slot_start"], "left"), database, table)
+
+
 def _backtest(
     spark: SparkSession, data_dir: str, split: datetime, train: Callable, apply: Callable
 ) -> DataFrame:
+    """Train on the slots before `split`, and score those after it whose outcome is known."""
     folder = scratch_folder(spark, "backtest")
     slots = save(slot_speeds(observations(Dataset(spark, data_dir).readings())), folder)
     train(slots, split, (folder / "model").path)
-    return apply(slots, split, (folder / "model").path)
+    return apply(slots, split, (folder / "model").path).dropna()
 
 
 def speed_forecast(

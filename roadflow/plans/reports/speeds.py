@@ -22,7 +22,7 @@ from roadflow.operators.dedup import distinct_by_key, observations
 from roadflow.operators.series import CONTINUITY
 from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import ARRIVAL_ORDER, COORDINATES
-from roadflow.sinks.tables import replace_table, scratch_database
+from roadflow.sinks.tables import read_table, replace_table, scratch_database
 from roadflow.sources.dataset import Dataset
 
 
@@ -38,6 +38,13 @@ def hourly_speeds(observed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
+def write_hourly_summary(
+    readings: DataFrame, database: str, table: str, rules: Rules = DEFAULT_RULES
+) -> None:
+    """Replace a dashboard's table with each segment's hourly speeds and congestion classes."""
+    replace_table(hourly_speeds(observations(readings), rules), database, table)
+
+
 def hour_of_week_speeds(observed: DataFrame) -> DataFrame:
     """Each segment's mean, median and spread of speed per hour of the week; Monday is day 1.
 
@@ -163,8 +170,9 @@ def resample(
 
 def hourly_segment_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table with each segment's hourly summary, for dashboards."""
-    summary = hourly_speeds(observations(Dataset(spark, data_dir).readings()))
-    return replace_table(summary, scratch_database(spark, "hourly_segment_speeds"), "hourly").read()
+    database = scratch_database(spark, "hourly_segment_speeds")
+    write_hourly_summary(Dataset(spark, data_dir).readings(), database, "hourly")
+    return read_table(spark, database, "hourly")
 
 
 def weekly_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ T = TypeVar("T")
 
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default timestamp encoding has no statistics, so scans could not skip files by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Feed text compresses about twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # A micro-batch of 10,000 landed files would otherwise be listed by 10,000 tasks.

@@ -1,7 +1,8 @@
 """Reading snapshot messages and typed readings, in one batch or as a stream.
 
-A source is a Parquet file, a folder of them at any depth, or a pattern. Messages can also come from
-a topic, given as `kafka://host:port/topic`, if Spark's Kafka connector is on the class path.
+A source is a Parquet file, a folder of them at any depth, or a pattern. A batch job can also read
+another job's table as `table://database.name`. Messages can come from a topic, given as
+`kafka://host:port/topic`, if Spark's Kafka connector is on the class path.
 """
 
 from urllib.parse import urlsplit
@@ -9,6 +10,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from roadflow import schemas
 from roadflow.folders import Folder
@@ -54,14 +56,18 @@ def messages_from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _read_parquet(spark: SparkSession, reader: Reader, source: str, schema: str) -> DataFrame:
+def _read_stored(spark: SparkSession, reader: Reader, source: str, schema: str) -> DataFrame:
+    if str(source).startswith("table://"):
+        if isinstance(reader, DataStreamReader):
+            raise ValueError("a stream reads a folder or a topic, not a table")
+        return spark.table(source.removeprefix("table://")).select(*StructType.fromDDL(schema).names)
     return reader.schema(schema).parquet(require_source(spark, source), recursiveFileLookup=True)
 
 
 def _read_messages(spark: SparkSession, reader: Reader, source: str) -> DataFrame:
     if str(source).startswith("kafka://"):
         return messages_from_records(reader.load(format="kafka", **topic_options(source)))
-    return _read_parquet(spark, reader, source, schemas.MESSAGES)
+    return _read_stored(spark, reader, source, schemas.MESSAGES)
 
 
 def read_messages(spark: SparkSession, source: str) -> DataFrame:
@@ -77,24 +83,24 @@ def read_message_stream(spark: SparkSession, source: str) -> DataFrame:
 def read_delivered_stream(spark: SparkSession, source: str) -> DataFrame:
     """A stream of messages that also carry the `arrival_time` of their delivery."""
     schema = f"{schemas.MESSAGES}, arrival_time timestamp"
-    return _read_parquet(spark, spark.readStream, source, schema)
+    return _read_stored(spark, spark.readStream, source, schema)
 
 
 def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """An arrival log: `message_id` and `arrival_time` of each delivery."""
-    return _read_parquet(spark, spark.read, source, schemas.DELIVERIES)
+    return _read_stored(spark, spark.read, source, schemas.DELIVERIES)
 
 
 def read_register(spark: SparkSession, source: str) -> DataFrame:
     """A segment register, with one row per segment."""
-    return _read_parquet(spark, spark.read, source, schemas.REGISTER)
+    return _read_stored(spark, spark.read, source, schemas.REGISTER)
 
 
 def read_readings(spark: SparkSession, source: str) -> DataFrame:
     """The typed readings that a source holds now."""
-    return _read_parquet(spark, spark.read, source, schemas.READINGS)
+    return _read_stored(spark, spark.read, source, schemas.READINGS)
 
 
 def read_reading_stream(spark: SparkSession, source: str) -> DataFrame:
     """The typed readings of a source as an unbounded stream."""
-    return _read_parquet(spark, spark.readStream, source, schemas.READINGS)
+    return _read_stored(spark, spark.readStream, source, schemas.READINGS)

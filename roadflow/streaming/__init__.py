@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Each `start_*` function starts a query that writes to catalog tables and that can be stopped and
-started again on the same checkpoint without losing or repeating rows. With `available_now` it works
-off what has arrived and stops. The named queries replay a stored table through these jobs.
+started again on the same checkpoint without losing or repeating rows. The named queries replay a stored
+table through these jobs.
 """

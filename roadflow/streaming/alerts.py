@@ -18,7 +18,14 @@ from roadflow.sinks.tables import AppendTable
 from roadflow.sources.dataset import Dataset
 from roadflow.sources.messages import read_reading_stream
 from roadflow.streaming.replay import readings_in_order, replay
-from roadflow.streaming.runtime import CarriedState, MicroBatch, start_appending, start_query
+from roadflow.streaming.runtime import (
+    EVERY_MINUTE,
+    CarriedState,
+    MicroBatch,
+    Trigger,
+    start_appending,
+    start_query,
+)
 from roadflow.streaming.windows import where_after_watermark, with_watermark
 
 _ALERTS = (
@@ -73,7 +80,7 @@ def start_congestion_alerts(
     table: str,
     checkpoint: str,
     rules: Rules = DEFAULT_RULES,
-    available_now: bool = False,
+    trigger: Trigger = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Raise an alert when a segment turns heavy, and clear it only once traffic flows freely.
 
@@ -97,7 +104,7 @@ def start_congestion_alerts(
             )
 
     rows = measured.select(*MEASUREMENT_KEY, "speed", *ARRIVAL_ORDER)
-    return start_query(rows, advance, checkpoint, available_now)
+    return start_query(rows, advance, checkpoint, trigger)
 
 
 def start_silence_alerts(
@@ -108,7 +115,7 @@ def start_silence_alerts(
     checkpoint: str,
     longer_than: timedelta = QUARTER_HOUR,
     grace: timedelta = timedelta(milliseconds=1),
-    available_now: bool = False,
+    trigger: Trigger = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Alert once when a segment has brought no measured speed for `longer_than`.
 
@@ -129,7 +136,7 @@ def start_silence_alerts(
         database,
         table,
         checkpoint,
-        available_now,
+        trigger,
         fires_on_watermark=True,
         settings=merge_early,
     )

@@ -24,7 +24,7 @@ from roadflow.streaming.replay import (
     replay,
     slice_in_order,
 )
-from roadflow.streaming.runtime import start_appending, start_query
+from roadflow.streaming.runtime import EVERY_MINUTE, Trigger, start_appending, start_query
 from roadflow.streaming.windows import dedup_stream, drop_late
 
 
@@ -35,7 +35,7 @@ def traffic_stream(
     checkpoint: str,
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
-    available_now: bool = False,
+    trigger: Trigger = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Carry any stream of messages through to the traffic table and its quarantine.
 
@@ -45,7 +45,7 @@ def traffic_stream(
     rows = enrich(dedup_stream(screened).drop("window"), clock, rules)
     sink = ScreenedSink(messages.sparkSession, database, table, traffic_fields())
     return start_query(
-        rows, lambda batch: sink.write(batch.rows, batch.load_id), checkpoint, available_now
+        rows, lambda batch: sink.write(batch.rows, batch.load_id), checkpoint, trigger
     )
 
 
@@ -57,7 +57,7 @@ def start_stream_ingest(
     checkpoint: str,
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
-    available_now: bool = False,
+    trigger: Trigger = EVERY_MINUTE,
     job_name: str = "traffic-ingest",
 ) -> StreamingQuery:
     """Turn snapshot messages into rows of the traffic table as they arrive.
@@ -66,7 +66,7 @@ def start_stream_ingest(
     """
     messages = read_message_stream(spark, source)
     table = table or default_table_name(job_name)
-    return traffic_stream(messages, database, table, checkpoint, clock, rules, available_now)
+    return traffic_stream(messages, database, table, checkpoint, clock, rules, trigger)
 
 
 def start_folder_ingest(
@@ -77,11 +77,11 @@ def start_folder_ingest(
     checkpoint: str,
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
-    available_now: bool = False,
+    trigger: Trigger = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Watch a landing folder and load each new snapshot file as a message of its landing time."""
     messages = snapshot_messages(read_file_stream(spark, folder))
-    return traffic_stream(messages, database, table, checkpoint, clock, rules, available_now)
+    return traffic_stream(messages, database, table, checkpoint, clock, rules, trigger)
 
 
 def start_acceptance_log(
@@ -92,7 +92,7 @@ def start_acceptance_log(
     checkpoint: str,
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
-    available_now: bool = False,
+    trigger: Trigger = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Log which measurements the window and lateness in `rules` let through, and on what date.
 
@@ -105,7 +105,7 @@ def start_acceptance_log(
     accepted = dedup_stream(keys).select(
         F.col("window.start").alias("window_start"), *MEASUREMENT_KEY, "arrival_date"
     )
-    return start_appending(accepted, database, table, checkpoint, available_now)
+    return start_appending(accepted, database, table, checkpoint, trigger)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from roadflow.sinks.tables import UpsertTable
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
 from roadflow.sources.messages import read_message_stream, read_reading_stream
 from roadflow.streaming.replay import messages_in_order, readings_in_order, replay
-from roadflow.streaming.runtime import start_query
+from roadflow.streaming.runtime import EVERY_MINUTE, Trigger, start_query
 from roadflow.streaming.windows import drop_late, with_watermark
 
 
@@ -31,14 +31,14 @@ def _keep_current(
     database: str,
     table: str,
     checkpoint: str,
-    available_now: bool,
+    trigger: Trigger,
 ) -> StreamingQuery:
     """Upsert the totals of each `window` and `key` into a table, under `window_start`."""
     rows = totals.withColumn("window", F.col("window.start"))
     rows = rows.withColumnRenamed("window", "window_start")
     sink = UpsertTable(totals.sparkSession, database, table, rows.schema, ["window_start", *key])
     return start_query(
-        rows, lambda batch: sink.upsert(batch.rows, batch.load_id), checkpoint, available_now, "update"
+        rows, lambda batch: sink.upsert(batch.rows, batch.load_id), checkpoint, trigger, "update"
     )
 
 
@@ -50,7 +50,7 @@ def start_class_counts(
     checkpoint: str,
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
-    available_now: bool = False,
+    trigger: Trigger = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Count the distinct measurements of each congestion class in every window."""
     usable = usable_readings(read_reading_stream(spark, source), clock, rules)
@@ -61,7 +61,7 @@ def start_class_counts(
         .groupBy("window", "traffic")
         .agg(F.count("*").alias("readings"))
     )
-    return _keep_current(counts, ["traffic"], database, table, checkpoint, available_now)
+    return _keep_current(counts, ["traffic"], database, table, checkpoint, trigger)
 
 
 def start_sliding_speed(
@@ -73,7 +73,7 @@ def start_sliding_speed(
     length: timedelta = timedelta(minutes=15),
     every: timedelta = timedelta(minutes=5),
     rules: Rules = DEFAULT_RULES,
-    available_now: bool = False,
+    trigger: Trigger = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Keep a moving mean and minimum speed for every street and direction."""
     corridor = ["street", "direction"]
@@ -88,7 +88,7 @@ def start_sliding_speed(
             F.min("speed").alias("min_speed"),
         )
     )
-    return _keep_current(speeds, corridor, database, table, checkpoint, available_now)
+    return _keep_current(speeds, corridor, database, table, checkpoint, trigger)
 
 
 def start_reject_rate(
@@ -100,7 +100,7 @@ def start_reject_rate(
     spell: timedelta = timedelta(minutes=5),
     one_in: int = 20,
     rules: Rules = DEFAULT_RULES,
-    available_now: bool = False,
+    trigger: Trigger = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Count the feed's messages and lines per spell, and raise an alarm for bad spells.
 
@@ -121,7 +121,7 @@ def start_reject_rate(
         )
         .withColumn("alarm", (readings == 0) | (malformed * one_in > readings + malformed))
     )
-    return _keep_current(rates, [], database, table, checkpoint, available_now)
+    return _keep_current(rates, [], database, table, checkpoint, trigger)
 
 
 def stream_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from roadflow.schemas import LINE_KEY
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
 from roadflow.sources.messages import read_message_stream
 from roadflow.streaming.replay import messages_as_delivered, replay
-from roadflow.streaming.runtime import start_appending
+from roadflow.streaming.runtime import EVERY_MINUTE, Trigger, start_appending
 from roadflow.streaming.windows import with_watermark
 
 # Inside the state function `window_end` and `watermark` are milliseconds, as Spark's timers are;
@@ -117,7 +117,7 @@ def start_live_panes(
     shards: int = 1024,
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
-    available_now: bool = False,
+    trigger: Trigger = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Append each window's readings when the watermark passes its end, and late ones as they come.
 
@@ -125,7 +125,7 @@ def start_live_panes(
     life of a checkpoint; choose it so that a shard holds at most some 100,000 open readings.
     """
     panes = fire_panes(read_message_stream(spark, source), shards, clock, rules)
-    return start_appending(panes, database, table, checkpoint, available_now, fires_on_watermark=True)
+    return start_appending(panes, database, table, checkpoint, trigger, fires_on_watermark=True)
 
 
 def stream_live_panes(spark: SparkSession, data_dir: str, days_per_batch: int = 4) -> DataFrame:

@@ -6,6 +6,7 @@ watches, and becomes one micro-batch, so the job holds no more state than it wou
 
 import math
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,7 +112,7 @@ def replay(
 
     largest = max(((work / "staged" / name).size() for name in slices), default=0)
     with temporary_settings(spark, unset_settings(spark, _replay_settings(_cores(spark), largest))):
-        query = job(spark, inbox, database, table, checkpoint, **arguments)
+        query = job(spark, inbox, database, table, checkpoint, trigger=timedelta(0), **arguments)
         try:
             for name in sorted(slices, key=lambda name: int(name.partition("=")[2])):
                 work.move(f"staged/{name}", work / "inbox" / name)

@@ -1,15 +1,22 @@
 """Starting a stream whose micro-batches are written exactly once."""
 
 from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from datetime import timedelta
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.folders import Folder, OwnFolder
+from roadflow.functions.times import duration_text
 from roadflow.session import empty_frame, temporary_settings, unset_settings
 from roadflow.sinks.tables import AppendTable
 
+# The time between micro-batches, or "available-now" to work off what has arrived and then stop.
+Trigger = timedelta | Literal["available-now"]
+AVAILABLE_NOW = "available-now"
+EVERY_MINUTE = timedelta(minutes=1)
+
 # State lives off the heap and is checkpointed as changes, unless the session says otherwise.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,7 +42,7 @@ def start_query(
     stream: DataFrame,
     write: Callable[[MicroBatch], None],
     checkpoint: str,
-    available_now: bool = False,
+    trigger: Trigger = EVERY_MINUTE,
     mode: str = "append",
     fires_on_watermark: bool = False,
     settings: Mapping[str, str] | None = None,
@@ -54,8 +61,10 @@ def start_query(
         write(MicroBatch(rows, number, f"{query_id}_{number:010d}"))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
-    if available_now:
+    if trigger == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=duration_text(trigger))
     query_settings = {
         **unset_settings(spark, _STATE_STORE),
         **_ONE_WATERMARK,
@@ -67,7 +76,7 @@ def start_query(
 
 
 def start_appending(
-    stream: DataFrame, database: str, table: str, checkpoint: str, available_now: bool, **options
+    stream: DataFrame, database: str, table: str, checkpoint: str, trigger: Trigger, **options
 ) -> StreamingQuery:
     """Append a stream to a table, created if missing. `options` are those of `start_query`."""
     sink = AppendTable(stream.sparkSession, database, table, stream.schema)
@@ -75,7 +84,7 @@ def start_appending(
     def append(batch: MicroBatch) -> None:
         sink.append(batch.rows, batch.load_id)
 
-    return start_query(stream, append, checkpoint, available_now, **options)
+    return start_query(stream, append, checkpoint, trigger, **options)
 
 
 class CarriedState:

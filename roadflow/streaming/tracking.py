@@ -16,9 +16,9 @@ from roadflow.schemas import ARRIVAL_ORDER, LINE_KEY, MEASUREMENT_KEY
 from roadflow.session import cached, run_together
 from roadflow.sinks.tables import AppendTable, ReplaceTable
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
-from roadflow.sources.messages import read_reading_stream, read_register
+from roadflow.sources.messages import read_reading_stream
 from roadflow.streaming.replay import readings_in_order, replay
-from roadflow.streaming.runtime import CarriedState, MicroBatch, start_query
+from roadflow.streaming.runtime import EVERY_MINUTE, CarriedState, MicroBatch, Trigger, start_query
 
 _DESCRIPTION = ("street", "direction")
 _REMEMBERED = "segment_id bigint, last_update timestamp_ntz, last_seen bigint"
@@ -36,7 +36,7 @@ def start_latest_state(
     checkpoint: str,
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
-    available_now: bool = False,
+    trigger: Trigger = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Keep a table of each segment's newest speed and class.
 
@@ -52,7 +52,7 @@ def start_latest_state(
     def upsert(batch: MicroBatch) -> None:
         state.replace(newest_per_segment(batch.rows.unionByName(state.read())))
 
-    return start_query(rows, upsert, checkpoint, available_now)
+    return start_query(rows, upsert, checkpoint, trigger)
 
 
 def sighting_spells(sightings: DataFrame, remembered: DataFrame, memory: timedelta) -> DataFrame:
@@ -89,7 +89,7 @@ def start_new_readings(
     memory: timedelta = HOUR,
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
-    available_now: bool = False,
+    trigger: Trigger = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Append each sighting of a measurement that was not also seen within the `memory` before it.
 
@@ -112,7 +112,7 @@ def start_new_readings(
                 lambda: carried.hand_on(batch, kept.select(*MEASUREMENT_KEY, "last_seen")),
             )
 
-    return start_query(sightings, advance, checkpoint, available_now)
+    return start_query(sightings, advance, checkpoint, trigger)
 
 
 def register_problems(readings: DataFrame, register: DataFrame) -> DataFrame:
@@ -142,25 +142,24 @@ def start_register_check(
     database: str,
     table: str,
     checkpoint: str,
-    register: str,
-    available_now: bool = False,
+    register: DataFrame,
+    trigger: Trigger = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Divert readings that disagree with the register to a table, for someone to look at.
 
     A copy may come at any distance in time, so the table itself says what was diverted before, and
     the stream keeps no state. Only its files for the batch's publish times are read.
     """
-    entries = read_register(spark, register)
     readings = read_reading_stream(spark, source).where(has_segment())
     sink = AppendTable(spark, database, table, _DIVERTED)
 
     def divert(batch: MicroBatch) -> None:
-        with cached(register_problems(batch.rows, entries)) as problems:
+        with cached(register_problems(batch.rows, register)) as problems:
             earlier = sink.read_without(batch.load_id).where(published_with(problems))
             sink.append(problems.join(earlier, list(LINE_KEY), "left_anti"), batch.load_id)
 
     checked = readings.select(*ARRIVAL_ORDER, "segment_id", *_DESCRIPTION)
-    return start_query(checked, divert, checkpoint, available_now)
+    return start_query(checked, divert, checkpoint, trigger)
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,5 +179,5 @@ def stream_register_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings diverted while streaming the history past the register."""
     data = Dataset(spark, data_dir)
     sliced = readings_in_order(data, *_DESCRIPTION, *LINE_KEY)
-    diverted = replay(sliced, start_register_check, "diverted", register=data.path("road_segments"))
+    diverted = replay(sliced, start_register_check, "diverted", register=data.register())
     return diverted.drop("publish_time")

@@ -16,7 +16,7 @@ class Restarting:
         self.inbox, self.checkpoint = folder / "inbox", folder / "checkpoint"
         self.inbox.mkdir(parents=True)
         self._start = lambda: job(
-            spark, str(self.inbox), database, "out", str(self.checkpoint), available_now=True, **options
+            spark, str(self.inbox), database, "out", str(self.checkpoint), trigger="available-now", **options
         )
         self._read = lambda table: read_table(spark, database, table)
         self._schema = schema

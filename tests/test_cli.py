@@ -17,7 +17,7 @@ def topic(tmp_path):
 def test_options_reach_the_job(spark, database, topic, tmp_path):
     main(
         f"stream-ingest --source {topic} --database {database} --checkpoint {tmp_path}/checkpoint "
-        "--job-name north-side --clock 2024-03-18 --window 5m --heavy-max 18 --available-now".split()
+        "--job-name north-side --clock 2024-03-18 --window 5m --heavy-max 18 --trigger available-now".split()
     )
     table = read_table(spark, database, "north_side")
     assert values(table, "traffic", "processing_time") == [("heavy", CLOCK)]
@@ -33,10 +33,24 @@ def test_a_run_date_is_read_as_a_date(spark, database, topic, tmp_path):
     assert values(read_table(spark, database, "readings_runs")) == [(date(2024, 3, 17), 1, 0, 1, 1)]
 
 
-def test_a_job_over_rows_takes_a_path(spark, database, tmp_path):
-    history = write_rows(tmp_path, [reading(4, "12:00", 30)], schemas.READINGS)
-    main(f"upsert-register --readings {history} --database {database} --table register".split())
-    assert values(read_table(spark, database, "register"), "segment_id") == [4]
+def test_one_job_reads_the_table_of_another(spark, database, topic):
+    main(f"stage-readings --source {topic} --database {database} --table staged".split())
+    main(f"upsert-register --readings table://{database}.staged --database {database} --table roads".split())
+    assert values(read_table(spark, database, "roads"), "segment_id", "speed") == [(1, 18)]
+
+
+def test_saved_models_give_an_outlook_for_a_slot_not_yet_observed(spark, database, data_root, tmp_path):
+    history, models = data_root / "sf0.001" / "segment_readings.parquet", tmp_path / "models"
+    main(f"train-outlook --readings {history} --before 2024-03-17 --models {models}".split())
+    latest = [reading(1, "11:50", 4), reading(2, "11:50", 11), reading(3, "11:59", 40)]
+    readings = write_rows(tmp_path / "latest", [*latest, reading(4, "11:40", 9)], schemas.READINGS)
+    main(
+        f"write-outlook --readings {readings} --slot-start 2024-03-17T12:00 --models {models} "
+        f"--database {database} --table outlook".split()
+    )
+    jammed, slow, fast = read_table(spark, database, "outlook").orderBy("segment_id").collect()
+    assert jammed.predicted_speed < slow.predicted_speed < fast.predicted_speed
+    assert jammed.risk is None and slow.risk > fast.risk
 
 
 def test_a_named_query_writes_its_result(spark, data_root, tmp_path):

@@ -1,9 +1,12 @@
 """Every query with a fixed result against its SQL, on realistic and on awkward data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from roadflow.queries import named_queries
 from roadflow.specs import has_spec, spec_sql
+from tests.awkward import write_empty_tables
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = named_queries()
@@ -27,11 +30,39 @@ OPEN_RESULTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, tmp_path_factory):
+    empty_dir = write_empty_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The pending result of each selected case. Queries this small leave most cores idle, so several
+    run at once, each in a session of its own.
+    """
+
+    def run(name, folder):
+        return QUERIES[name](spark.newSession(), folders[folder]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["folder"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward"])
 @pytest.mark.parametrize("name", sorted(filter(has_spec, QUERIES)))
-def test_query_matches_its_sql(spark, data_dir, name):
-    expected = run_sql(spec_sql(name), data_dir)
+def test_query_matches_its_sql(results, folders, name, folder):
+    expected = run_sql(spec_sql(name), folders[folder])
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name, folder].result(), expected)
+
+
+@pytest.mark.parametrize("folder", ["empty"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_empty_tables_give_an_empty_result(results, name, folder):
+    assert results[name, folder].result().num_rows == 0
 
 
 def test_no_query_goes_unchecked():

@@ -73,7 +73,7 @@ def test_the_table_is_named_after_the_job_and_the_source_must_exist(spark, datab
     def start(source):
         checkpoint = str(tmp_path / "_checkpoint")
         return ingest.start_stream_ingest(
-            spark, source, database, None, checkpoint, available_now=True, job_name="road-feed-1"
+            spark, source, database, None, checkpoint, trigger="available-now", job_name="road-feed-1"
         )
 
     with pytest.raises(ValueError, match="source is required"):

@@ -2,7 +2,7 @@
 
 from roadflow import schemas
 from roadflow.streaming import alerts, metrics, tracking
-from tests.rows import CLOCK, instant, line, message, reading, road, values, write_rows
+from tests.rows import CLOCK, frame, instant, line, message, reading, road, values
 
 
 def test_class_counts_are_revised_until_their_window_expires(stream):
@@ -70,9 +70,9 @@ def test_every_sighting_renews_the_memory_and_old_ones_are_forgotten(spark, stre
     assert values(spark.read.parquet(str(remembered)), "segment_id") == [1]
 
 
-def test_a_reading_is_diverted_once_however_late_its_copy(stream, tmp_path, as_if_large):
+def test_a_reading_is_diverted_once_however_late_its_copy(spark, stream, as_if_large):
     entries = [road(1, (0.0, 0.0), (1.0, 1.0)), road(2, (0.0, 0.0), (1.0, 1.0), street=None)]
-    register = write_rows(tmp_path / "register", entries, schemas.REGISTER)
+    register = frame(spark, entries, schemas.REGISTER)
     job = stream(tracking.start_register_check, schemas.READINGS, register=register)
     unknown = reading(3, "2024-03-01 08:00", 5)
     job.send(unknown, unknown, reading(1, "12:00", 5), reading(2, "12:00", 5, street=None))
