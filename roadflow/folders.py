@@ -49,11 +49,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
-    def size(self) -> int:
-        """The number of bytes stored under the path."""
-        system, path = self._locate()
-        return system.getContentSummary(path).getLength()
-
     def make(self) -> Folder:
         system, path = self._locate()
         system.mkdirs(path)

@@ -52,14 +52,15 @@ class Field:
 
 
 def table_schema(fields: Sequence[Field]) -> StructType:
+    """The fields' schema. Each mode is also a comment, since the catalog forgets NOT NULL for Parquet."""
     names = [field.name.lower() for field in fields]
     if not names or len(set(names)) < len(names):
         raise ValueError("a field list needs at least one field and no name twice")
-    columns = (
-        f"`{field.name}` {field.column_type}{'' if field.mode == Mode.NULLABLE else ' NOT NULL'}"
-        for field in fields
-    )
-    return StructType.fromDDL(", ".join(columns))
+    schema = StructType.fromDDL(", ".join(f"`{field.name}` {field.column_type}" for field in fields))
+    for field, column in zip(fields, schema):
+        column.nullable = field.mode == Mode.NULLABLE
+        column.metadata = {"comment": str(field.mode)}
+    return schema
 
 
 def project_fields(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:

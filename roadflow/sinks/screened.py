@@ -64,7 +64,8 @@ class ScreenedSink:
         if taken & {REASON, LOAD_ID}:
             raise ValueError(f"the field names {REASON} and {LOAD_ID} are reserved")
         self._origin = [field for field in _ORIGIN if field.name not in taken]
-        self._quarantine_schema = table_schema([*fields, *self._origin])
+        optional = [Field(field.name, field.column_type, mode=Mode.NULLABLE) for field in fields]
+        self._quarantine_schema = table_schema([*optional, *self._origin])
         self.table = AppendTable(spark, database, table, table_schema(fields))
         self.quarantine = AppendTable(
             spark, database, quarantine_name(table), self._quarantine_schema

@@ -79,7 +79,8 @@ class _Table:
     ) -> None:
         self.spark = spark
         self.name = f"{_dotted(database)}.{_identifier(table)}"
-        self._types = _column_types(_struct(schema))
+        self._schema = _struct(schema)
+        self._types = _column_types(self._schema)
         self._partition = partition
         create_database(spark, database)
         described = spark.sql(f"DESCRIBE DATABASE {_dotted(database)}").collect()
@@ -95,12 +96,11 @@ class _Table:
             raise ValueError(f"columns do not match table {self.name}: {', '.join(differing)}")
 
     def _create(self) -> None:
-        columns = ", ".join(f"{_identifier(name)} {kind}" for name, kind in self._types.items())
         partitioning = f"PARTITIONED BY ({_identifier(self._partition)})" if self._partition else ""
         # The table starts on an empty folder so that it never shows an unfinished write.
         location = _literal((self.folder / "empty").make().path)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema.toDDL()}) "
             f"USING parquet {partitioning} LOCATION {location}"
         )
         for written in self.folder.finished():
@@ -116,13 +116,12 @@ class _Table:
         if self._partition is None:
             self.spark.sql(f"{alter} SET LOCATION {_literal(written.path)}")
             return
-        moves = {
-            f"PARTITION ({_identifier(self._partition)} = {_literal(name.partition('=')[2])})": (
-                f"LOCATION {_literal((written / name).path)}"
-            )
-            for name in written.names()
-            if name.startswith(f"{self._partition}=")
-        }
+        moves = {}
+        for name in written.names():
+            column, _, value = name.partition("=")
+            if column == self._partition:
+                partition = f"PARTITION ({_identifier(column)} = {_literal(value)})"
+                moves[partition] = f"LOCATION {_literal((written / name).path)}"
         if not moves:
             return
         additions = " ".join(f"{partition} {place}" for partition, place in moves.items())

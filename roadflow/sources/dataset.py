@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow import schemas
-from roadflow.folders import Folder
 from roadflow.sources.messages import spread
 
 # The named queries run under this fixed clock, so that they give the same result on any day.
@@ -30,10 +29,6 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
-    def size(self, table: str) -> int:
-        """The bytes that a table takes up in storage."""
-        return Folder(self.spark, self.path(table)).size()
-
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 

@@ -24,7 +24,7 @@ from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import LINE_KEY
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
 from roadflow.sources.messages import read_message_stream
-from roadflow.streaming.replay import messages_as_delivered, replay
+from roadflow.streaming.replay import count_readings, messages_as_delivered, replay
 from roadflow.streaming.runtime import EVERY_MINUTE, Trigger, start_appending
 from roadflow.streaming.windows import with_watermark
 
@@ -34,7 +34,7 @@ _KEY = ["window_end", "segment_id", "measured"]
 _ARRIVAL = ["published", *LINE_KEY]
 _HELD = [*_KEY, "speed", *_ARRIVAL]
 _FIRED = "window_end long, segment_id long, measured long, speed int, timing string, watermark long"
-_STORED_BYTES_PER_SHARD = 1 << 20
+_READINGS_PER_SHARD = 100_000
 
 
 def _millis(span: timedelta) -> int:
@@ -128,10 +128,10 @@ def start_live_panes(
     return start_appending(panes, database, table, checkpoint, trigger, fires_on_watermark=True)
 
 
-def stream_live_panes(spark: SparkSession, data_dir: str, days_per_batch: int = 4) -> DataFrame:
-    """The panes fired while the stored topic arrives as the arrival log delivered it."""
+def stream_live_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panes fired while the stored topic arrives as it was delivered, a day at a time."""
     data = Dataset(spark, data_dir)
-    by_size = math.ceil(data.size("feed_messages") / _STORED_BYTES_PER_SHARD)
+    by_size = math.ceil(count_readings(data, "feed_messages") / _READINGS_PER_SHARD)
     shards = max(4 * spark.sparkContext.defaultParallelism, by_size)
-    sliced = messages_as_delivered(data, days_per_batch)
+    sliced = messages_as_delivered(data)
     return replay(sliced, start_live_panes, "panes", shards=shards, clock=QUERY_CLOCK)

@@ -1,12 +1,13 @@
 """Feeding stored rows to a streaming job, to rebuild its tables or to try it on past traffic.
 
 The rows are staged in numbered *slices*. One slice at a time is moved into the folder that the job
-watches, and becomes one micro-batch, so the job holds no more state than it would when live.
+watches and becomes one micro-batch, so the job releases its state as it goes, as it would when live.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,65 +21,87 @@ from roadflow.session import temporary_settings, unset_settings
 from roadflow.sinks.tables import read_table, scratch_database
 from roadflow.sources.dataset import Dataset
 from roadflow.sources.files import restore_files
+from roadflow.streaming.runtime import BATCHES_WITHOUT_DATA
 
 _SLICE = "slice"
-# A core's share of a slice, in stored bytes. This much holds roughly half a million readings.
-_BYTES_PER_CORE = 4 << 20
+_READINGS_PER_CORE = 300_000
 _MAX_FILES_PER_SLICE = 128
+_FEW_SLICES = 4
+_ROW_GROUP_BYTES = 4 << 20
+
+# The tables that hold feed text, and the length of a typical line.
+_TEXT_COLUMNS = {"feed_messages": "payload", "snapshot_files": "file_text"}
+_BYTES_PER_LINE = 160
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 
+class Sliced(NamedTuple):
+    """Rows with their slice's number, and whether each slice is within `_READINGS_PER_CORE`."""
+
+    rows: DataFrame
+    is_small: bool
+
+
 def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def slice_in_order(data: Dataset, table: str, order: Sequence[str], *columns: str) -> DataFrame:
+def count_readings(data: Dataset, table: str) -> int:
+    """How many readings a table holds; for feed text, an estimate from its length."""
+    rows = data.read(table)
+    if table not in _TEXT_COLUMNS:
+        return rows.count()
+    return (rows.agg(F.sum(F.octet_length(_TEXT_COLUMNS[table]))).first()[0] or 0) // _BYTES_PER_LINE
+
+
+def slice_in_order(data: Dataset, table: str, order: Sequence[str], *columns: str) -> Sliced:
     """Cut a table, or some `columns` of it, into at least two slices of a bounded size per core."""
     cores = _cores(data.spark)
-    slices = max(2, math.ceil(data.size(table) / (cores * _BYTES_PER_CORE)))
+    slices = max(2, math.ceil(count_readings(data, table) / (cores * _READINGS_PER_CORE)))
     files = min(cores, _MAX_FILES_PER_SLICE)
     # The place in the stored file breaks ties, so that even a mass of equal rows is divided.
     rows = data.read(table).select(*(columns or ["*"]), F.col("_metadata.row_index").alias("_place"))
     ordered = rows.repartitionByRange(slices * files, *order, "_place").drop("_place")
-    return ordered.withColumn(_SLICE, whole_steps(F.spark_partition_id(), files))
+    return Sliced(ordered.withColumn(_SLICE, whole_steps(F.spark_partition_id(), files)), is_small=True)
 
 
-def messages_in_order(data: Dataset) -> DataFrame:
+def messages_in_order(data: Dataset) -> Sliced:
     """The stored topic, sliced for a replay in which nothing is late."""
     return slice_in_order(data, "feed_messages", ["publish_time", "message_id"])
 
 
-def readings_in_order(data: Dataset, *columns: str) -> DataFrame:
+def readings_in_order(data: Dataset, *columns: str) -> Sliced:
     """The history's segment ids, speeds and further `columns`, sliced in order of arrival."""
     columns = ("publish_time", "segment_id", "speed", *columns)
     order = [name for name in ARRIVAL_ORDER if name in columns]
     return slice_in_order(data, "segment_readings", order, *columns)
 
 
-def messages_as_delivered(data: Dataset, days: int = 1) -> DataFrame:
-    """The stored topic as the arrival log delivered it, in slices of whole UTC days.
+def messages_as_delivered(data: Dataset) -> Sliced:
+    """The stored topic as the arrival log delivered it, with one slice per UTC date of arrival.
 
-    A message comes again in every slice in which it was delivered, but within a slice only once.
+    A message comes again on every date on which it was delivered, but within a date only once.
     """
-    number = whole_steps(F.unix_micros("arrival_time"), micros(days * DAY)).alias(_SLICE)
-    deliveries = data.deliveries().groupBy("message_id", number).agg(
-        F.min("arrival_time").alias("arrival_time")
-    )
+    cores = _cores(data.spark)
+    day = whole_steps(F.unix_micros("arrival_time"), micros(DAY)).alias(_SLICE)
+    first_of_day = F.min("arrival_time").alias("arrival_time")
+    deliveries = data.deliveries().groupBy("message_id", day).agg(first_of_day)
     delivered = distinct_messages(data.read("feed_messages")).join(deliveries, "message_id")
-    return delivered.repartition(_cores(data.spark), "message_id")
+    is_small = count_readings(data, "feed_messages") <= cores * _READINGS_PER_CORE
+    return Sliced(delivered.repartition(cores, "message_id"), is_small)
 
 
 def as_parquet(sliced: DataFrame, folder: Folder) -> None:
     """Small row groups let every core read its share of a slice, however large the files."""
-    sliced.write.option("parquet.block.size", _BYTES_PER_CORE).partitionBy(_SLICE).parquet(folder.path)
+    sliced.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(_SLICE).parquet(folder.path)
 
 
 def as_snapshot_files(sliced: DataFrame, folder: Folder) -> None:
     restore_files(sliced, folder, F.concat_ws("=", F.lit(_SLICE), _SLICE))
 
 
-def _replay_settings(cores: int, largest_slice: int) -> dict[str, str]:
+def _replay_settings(cores: int, is_small: bool) -> dict[str, str]:
     """Settings for a stream whose batch size is known and whose checkpoint ends with the run."""
     settings = {
         "spark.sql.shuffle.partitions": str(cores),
@@ -89,35 +112,44 @@ def _replay_settings(cores: int, largest_slice: int) -> dict[str, str]:
         ),
     }
     # State on the heap is several times faster than in RocksDB, but only small batches may use it.
-    if largest_slice <= 2 * cores * _BYTES_PER_CORE:
+    if is_small:
         on_heap = f"{_STREAMING}.state.HDFSBackedStateStoreProvider"
         settings["spark.sql.streaming.stateStore.providerClass"] = on_heap
     return settings
 
 
 def replay(
-    sliced: DataFrame,
+    sliced: Sliced,
     job: Callable[..., StreamingQuery],
     table: str,
     stage: Callable[[DataFrame, Folder], None] = as_parquet,
     **arguments: object,
 ) -> DataFrame:
     """Run a `start_*` job over the slices, in a new scratch database, and return its table."""
-    spark = sliced.sparkSession
+    spark = sliced.rows.sparkSession
     work = scratch_folder(spark, "replay")
-    stage(sliced, work / "staged")
+    stage(sliced.rows, work / "staged")
     slices = [name for name in (work / "staged").names() if name.startswith(f"{_SLICE}=")]
+    slices.sort(key=lambda name: int(name.partition("=")[2]))
     database = scratch_database(spark, table)
     inbox, checkpoint = (work / "inbox").make().path, (work / "checkpoint").path
 
-    largest = max(((work / "staged" / name).size() for name in slices), default=0)
-    with temporary_settings(spark, unset_settings(spark, _replay_settings(_cores(spark), largest))):
-        query = job(spark, inbox, database, table, checkpoint, trigger=timedelta(0), **arguments)
-        try:
-            for name in sorted(slices, key=lambda name: int(name.partition("=")[2])):
-                work.move(f"staged/{name}", work / "inbox" / name)
-                query.processAllAvailable()
-        finally:
-            query.stop()
+    def feed(names: Sequence[str], settings: Mapping[str, str]) -> None:
+        with temporary_settings(spark, unset_settings(spark, settings)):
+            query = job(spark, inbox, database, table, checkpoint, trigger=timedelta(0), **arguments)
+            try:
+                for name in names:
+                    work.move(f"staged/{name}", work / "inbox" / name)
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+
+    settings = _replay_settings(_cores(spark), sliced.is_small)
+    if len(slices) > _FEW_SLICES:
+        # Timers can fire with the next slice instead of in a batch of their own, which halves the
+        # number of batches. Only the last slice has no next one, so the job is restarted for it.
+        feed(slices[:-1], settings | {BATCHES_WITHOUT_DATA: "false"})
+        slices = slices[-1:]
+    feed(slices, settings)
     work.remove()
     return read_table(spark, database, table)

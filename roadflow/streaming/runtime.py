@@ -17,6 +17,8 @@ Trigger = timedelta | Literal["available-now"]
 AVAILABLE_NOW = "available-now"
 EVERY_MINUTE = timedelta(minutes=1)
 
+BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 # State lives off the heap and is checkpointed as changes, unless the session says otherwise.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -65,12 +67,8 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=duration_text(trigger))
-    query_settings = {
-        **unset_settings(spark, _STATE_STORE),
-        **_ONE_WATERMARK,
-        "spark.sql.streaming.noDataMicroBatches.enabled": str(fires_on_watermark).lower(),
-        **(settings or {}),
-    }
+    defaults = {**_STATE_STORE, BATCHES_WITHOUT_DATA: str(fires_on_watermark).lower()}
+    query_settings = {**unset_settings(spark, defaults), **_ONE_WATERMARK, **(settings or {})}
     with temporary_settings(spark, query_settings):
         return writer.start(checkpointLocation=str(checkpoint))
 

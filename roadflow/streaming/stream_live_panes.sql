@@ -1,6 +1,6 @@
 WITH $parsed_messages,
 sliced AS (
-    SELECT DISTINCT message_id, publish_time, floor(epoch(arrival_time) / (4 * 86400)) AS slice
+    SELECT DISTINCT message_id, publish_time, floor(epoch(arrival_time) / 86400) AS slice
     FROM message_deliveries JOIN feed_messages USING (message_id)
 ),
 $delivery_slices,

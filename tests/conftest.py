@@ -12,10 +12,10 @@ from tests.streams import Restarting
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session that retries a failed task, in a daylight-saving zone on which no result may depend."""
     session = build_session(
         "roadflow-tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",

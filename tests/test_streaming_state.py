@@ -1,7 +1,12 @@
 """The stateful streams, stopped and restarted between batches."""
 
+import pytest
+
 from roadflow import schemas
-from roadflow.streaming import alerts, metrics, tracking
+from roadflow.sources.dataset import Dataset
+from roadflow.specs import spec_sql
+from roadflow.streaming import alerts, metrics, replay, tracking
+from tests.compare import assert_same_rows, run_sql
 from tests.rows import CLOCK, frame, instant, line, message, reading, road, values
 
 
@@ -104,3 +109,14 @@ def test_any_row_moves_time_on_and_reveals_a_silence(stream):
     table = job.send(reading(1, "18:00", 5))
     assert values(table, "segment_id", "last_heard") == [(1, instant("12:00")), (2, instant("12:15"))]
     assert job.state_rows() == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [alerts.stream_congestion_alerts, alerts.stream_silence_alerts, tracking.stream_new_readings],
+    ids=lambda query: query.__name__,
+)
+def test_results_do_not_depend_on_where_batches_are_cut(spark, awkward_dir, monkeypatch, query):
+    readings = replay.count_readings(Dataset(spark, awkward_dir), "segment_readings")
+    monkeypatch.setattr(replay, "_READINGS_PER_CORE", readings / spark.sparkContext.defaultParallelism / 7)
+    assert_same_rows(query(spark, awkward_dir), run_sql(spec_sql(query.__name__), awkward_dir))
