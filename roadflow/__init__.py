@@ -1,4 +1,4 @@
-"""Batch and streaming jobs for road-traffic telemetry on PySpark."""
+"""Batch and streaming jobs for road speed readings on PySpark."""
 
 import sys
 

@@ -58,13 +58,13 @@ def type_fields(
     # Filters do not move through a generator. Without this one, each later filter would be pushed
     # below the projections and would split and parse the line anew. The other fields are cast after
     # it, and so only if a job uses them.
-    judged = rows.withColumns({name: values[name] for name in _DECIDING}).select(
+    checked = rows.withColumns({name: values[name] for name in _DECIDING}).select(
         *rows.columns, F.inline(F.array(F.struct(reason.alias(REASON), *_DECIDING)))
     )
     values.update({name: F.col(name) for name in _DECIDING})
     sound = F.col(REASON).isNull()
     typed = [F.when(sound, value).alias(name) for name, value in values.items()]
-    return judged.select(*(name for name in rows.columns if name != fields), *typed, REASON)
+    return checked.select(*(name for name in rows.columns if name != fields), *typed, REASON)
 
 
 def parse_lines(lines: DataFrame, column: str = "line_text") -> DataFrame:

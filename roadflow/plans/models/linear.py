@@ -35,9 +35,7 @@ def _fit(
 ) -> LinearModel:
     vector = array_to_vector(F.array(*(value.cast("double") for value in features.values())))
     with cached(cases.select(vector.alias("features"), label.cast("double").alias("label"))) as rows:
-        count, total, varies = rows.agg(
-            F.count("*"), F.sum("label"), F.min("label") < F.max("label")
-        ).first()
+        count, total, varies = rows.agg(F.count("*"), F.sum("label"), F.min("label") < F.max("label")).first()
         if count <= len(features) or not varies:
             return _constant(count, total or 0.0, family)
         fitted = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3).fit(rows)

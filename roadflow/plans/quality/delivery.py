@@ -25,7 +25,7 @@ from roadflow.functions.times import (
 from roadflow.operators.dedup import distinct_by_key, distinct_messages
 from roadflow.operators.parsing import readings_in
 from roadflow.operators.screening import usable_readings
-from roadflow.operators.skew import with_running_total
+from roadflow.operators.skew import look_up, with_running_total
 from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import ARRIVAL_ORDER, LINE_KEY, MEASUREMENT_KEY
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
@@ -40,17 +40,16 @@ def timed_deliveries(
     a delivery that was on time. Only message ids and times are read, and only one row per hour of
     the log passes through a single task.
     """
+    folder = scratch_folder(messages.sparkSession, "deliveries")
     published = messages.select("message_id", "publish_time").distinct()
-    known = deliveries.distinct().join(published, "message_id")
-    known = save(known, scratch_folder(messages.sparkSession, "deliveries"))
+    known = save(deliveries.distinct().join(published, "message_id"), folder)
     batches = known.groupBy("arrival_time").agg(F.max("publish_time").alias("newest"))
     arrival = F.unix_micros("arrival_time")
-    watermarks = with_running_total(
-        batches, "watermark", "max", F.col("newest"), [], arrival, micros(HOUR)
-    )
+    running = with_running_total(batches, "watermark", "max", F.col("newest"), [], arrival, micros(HOUR))
+    watermarks = save(running.drop("newest"), folder)
     overdue = F.unix_micros("watermark") - F.unix_micros("window_start") - micros(window)
     return (
-        known.join(watermarks.drop("newest"), "arrival_time")
+        look_up(known, watermarks, ["arrival_time"], spread_by=["message_id"])
         .withColumn("window_start", floor_instant("publish_time", window))
         .withColumn("overdue", F.coalesce(overdue, F.lit(-1)))
         .drop("watermark")
@@ -59,13 +58,16 @@ def timed_deliveries(
 
 def assign_panes(timed: DataFrame, lateness: timedelta = DEFAULT_RULES.lateness) -> DataFrame:
     """The panes in which each message fires: 0 if on time, then 1, 2, ... for each late batch."""
-    on_time = timed.where(F.col("overdue") < 0).withColumn("pane", F.lit(0))
-    late = timed.where((F.col("overdue") >= 0) & (F.col("overdue") < micros(lateness)))
+    taken = timed.where(F.col("overdue") < micros(lateness))
     firing = ["window_start", "arrival_time"]
-    in_order = Window.partitionBy("window_start").orderBy("arrival_time")
-    firings = late.select(*firing).distinct().withColumn("pane", F.row_number().over(in_order))
-    fired = on_time.unionByName(late.join(firings, firing))
-    return fired.select("message_id", "window_start", "pane").distinct()
+    place = F.row_number().over(Window.partitionBy("window_start").orderBy("arrival_time"))
+    late_firings = taken.where(F.col("overdue") >= 0).select(*firing).distinct().withColumn("pane", place)
+    late_firings = save(late_firings, scratch_folder(timed.sparkSession, "firings"))
+    return (
+        look_up(taken, late_firings, firing, spread_by=["message_id"])
+        .select("message_id", "window_start", F.coalesce("pane", F.lit(0)).alias("pane"))
+        .distinct()
+    )
 
 
 def dedup_panes(

@@ -12,6 +12,12 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_STARTUP = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column takes longer than building the parser's columns.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default timestamp encoding has no statistics, so scans could not skip files by time.
@@ -32,8 +38,8 @@ _SHORT_LIVED_CACHE = {
 def build_session(
     name: str = "roadflow", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. `settings` and the cluster's own configuration win over the defaults."""
-    conf = SparkConf().setAppName(name).set("spark.ui.enabled", "false")
+    """Start a session. `settings` and the cluster's own SQL settings win over the defaults."""
+    conf = SparkConf().setAppName(name).setAll(list(_STARTUP.items()))
     if master:
         conf.setMaster(master)
     conf.setAll(list((settings or {}).items()))

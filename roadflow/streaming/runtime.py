@@ -27,7 +27,7 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# By default Spark judges lateness by the watermark of the batch before, for the sake of chained
+# By default Spark measures lateness against the watermark of the batch before, for the sake of chained
 # aggregations. No job here has those, and with one watermark the allowed lateness is exact.
 _ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
