@@ -21,7 +21,7 @@ from roadflow.plans.reports import speeds
 from roadflow.queries import named_queries
 from roadflow.rules import Rules
 from roadflow.session import build_session
-from roadflow.sinks.tables import DEFAULT_DATABASE
+from roadflow.sinks.tables import DEFAULT_DATABASE, superseded_folders
 from roadflow.sources.files import read_lines
 from roadflow.sources.messages import read_readings, read_register
 from roadflow.streaming import alerts, ingest, metrics, panes, tracking
@@ -66,6 +66,7 @@ JOBS: dict[str, Callable] = {
     "hourly-summary": speeds.write_hourly_summary,
     "train-outlook": forecast.train_outlook,
     "write-outlook": forecast.write_outlook,
+    "superseded-folders": superseded_folders,
     "acceptance-log": ingest.start_acceptance_log,
     "live-panes": panes.start_live_panes,
     "class-counts": metrics.start_class_counts,
@@ -154,5 +155,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = JOBS[command](**arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif result is not None:
-        print(result)
+    elif result:
+        print("\n".join(result) if isinstance(result, list) else result)

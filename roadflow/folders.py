@@ -6,16 +6,22 @@ import json
 import tempfile
 import uuid
 from contextlib import closing
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 _FINISHED = "_FINISHED"
+_NAME_TIME = "%Y%m%d_%H%M%S_%f"
 
 
 def unique_name() -> str:
     """A name that is never given twice and that sorts by the time at which it was given."""
-    return f"{datetime.now(UTC):%Y%m%d_%H%M%S_%f}_{uuid.uuid4().hex[:8]}"
+    return f"{datetime.now(UTC):{_NAME_TIME}}_{uuid.uuid4().hex[:8]}"
+
+
+def is_older(folder: Folder, age: timedelta) -> bool:
+    """Whether a folder got its `unique_name` more than `age` ago."""
+    return folder.path.rpartition("/")[2] < f"{datetime.now(UTC) - age:{_NAME_TIME}}"
 
 
 class Folder:

@@ -5,13 +5,13 @@ partitioned by run date, and the log `<table>_runs`. A date counts as loaded onl
 log, which is written last. Whatever an interrupted run left is ignored and then replaced.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow import schemas
-from roadflow.functions.times import floor_instant, utc_date
+from roadflow.functions.times import floor_instant, instant_at, utc_date
 from roadflow.operators.dedup import distinct_by_key, distinct_messages, published_with
 from roadflow.operators.parsing import readings_in
 from roadflow.operators.screening import usable_readings
@@ -29,6 +29,11 @@ _LOG = (
 )
 
 
+def _arrived_by(day: date) -> Column:
+    """The delivery came before the end of a UTC date, in a form that reaches a Parquet scan."""
+    return F.col("arrival_time") <= instant_at(datetime.combine(day, time.max))
+
+
 class DailyLoad:
     """The tables of the daily load, created if they are missing."""
 
@@ -55,10 +60,13 @@ class DailyLoad:
         last_run = self.log.read().orderBy(F.desc("run_date")).first()
         if last_run and run_date <= last_run.run_date:
             return
-        finished = F.col("run_date") <= last_run.run_date if last_run else F.lit(False)
+        finished, pending = F.lit(False), _arrived_by(run_date)
+        if last_run:
+            finished = F.col("run_date") <= last_run.run_date
+            pending &= ~_arrived_by(last_run.run_date)
         due = (
-            deliveries.select("message_id", utc_date("arrival_time").alias("run_date"))
-            .where(~finished & (F.col("run_date") <= run_date))
+            deliveries.where(pending)
+            .select("message_id", utc_date("arrival_time").alias("run_date"))
             .distinct()
             .join(messages.select("message_id", "publish_time").distinct(), "message_id")
         )

@@ -10,14 +10,15 @@ import re
 from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadflow.folders import Folder, OwnFolder, scratch_folder, unique_name
+from roadflow.folders import Folder, OwnFolder, is_older, scratch_folder, unique_name
 
 DEFAULT_DATABASE = "traffic"
 LOAD_ID = "load_id"
@@ -66,6 +67,11 @@ def scratch_database(spark: SparkSession, label: str) -> str:
     return create_database(spark, f"{label}_{unique_name()}", scratch_folder(spark, label).path)
 
 
+def _table_folder(spark: SparkSession, database: str, table: str) -> Folder:
+    described = spark.sql(f"DESCRIBE DATABASE {_dotted(database)}").collect()
+    return Folder(spark, dict(described)["Location"]) / table.lower()
+
+
 class _Table:
     """Opens `database.table`, creating it if it is missing and checking its columns if not."""
 
@@ -83,8 +89,7 @@ class _Table:
         self._types = _column_types(self._schema)
         self._partition = partition
         create_database(spark, database)
-        described = spark.sql(f"DESCRIBE DATABASE {_dotted(database)}").collect()
-        self.folder = Folder(spark, dict(described)["Location"]) / table.lower()
+        self.folder = _table_folder(spark, database, table)
         if spark.catalog.tableExists(self.name):
             self._check(_column_types(spark.table(self.name).schema), self._types)
         else:
@@ -264,5 +269,27 @@ class UpsertTable:
 
 
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """Any table that a job wrote, without the column that names its loads."""
-    return spark.table(f"{_dotted(database)}.{_identifier(table)}").drop(LOAD_ID)
+    """Any table as the last job left it, without the column that names its loads."""
+    name = f"{_dotted(database)}.{_identifier(table)}"
+    spark.catalog.refreshTable(name)
+    return spark.table(name).drop(LOAD_ID)
+
+
+def superseded_folders(
+    spark: SparkSession, database: str, table: str, older_than: timedelta = timedelta(days=1)
+) -> list[str]:
+    """List the folders of a table that hold data it no longer shows, for an operator to remove.
+
+    Writes begun within `older_than` are left out, since one of them may be about to be published.
+    """
+    in_use = {unquote(file).rpartition("/")[0] for file in read_table(spark, database, table).inputFiles()}
+    shown = {Folder(spark, path).qualified() for path in in_use}
+    superseded = []
+    for written in _table_folder(spark, database, table).finished():
+        if is_older(written, older_than):
+            partitions = [written / name for name in written.names() if "=" in name]
+            for folder in partitions or [written]:
+                has_data = any(name.endswith(".parquet") for name in folder.names())
+                if has_data and folder.qualified() not in shown:
+                    superseded.append(folder.path)
+    return superseded

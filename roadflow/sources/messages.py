@@ -60,7 +60,9 @@ def _read_stored(spark: SparkSession, reader: Reader, source: str, schema: str)
     if str(source).startswith("table://"):
         if isinstance(reader, DataStreamReader):
             raise ValueError("a stream reads a folder or a topic, not a table")
-        return spark.table(source.removeprefix("table://")).select(*StructType.fromDDL(schema).names)
+        name = source.removeprefix("table://")
+        spark.catalog.refreshTable(name)
+        return spark.table(name).select(*StructType.fromDDL(schema).names)
     return reader.schema(schema).parquet(require_source(spark, source), recursiveFileLookup=True)
 
 

@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,9 @@ from roadflow.sinks.tables import (
     ReplaceTable,
     UpsertTable,
     append_table,
+    create_database,
     read_table,
+    superseded_folders,
 )
 from tests.rows import values
 
@@ -81,6 +83,30 @@ def test_days_are_replaced_or_emptied_one_by_one(spark, database):
     assert values(table.read()) == [(TUESDAY, 3)]
 
 
+def test_only_data_that_a_table_no_longer_shows_is_listed_as_superseded(spark, tmp_path):
+    database = create_database(spark, "with_a_space", str(tmp_path / "a b"))
+    loads = AppendTable(spark, database, "loads", "id bigint")
+    versions = ReplaceTable(spark, database, "versions", "id bigint")
+    for number, load_id in enumerate("aba"):
+        loads.append(spark.range(number, number + 1), load_id)
+        versions.replace(spark.range(number, number + 1))
+
+    def superseded(table):
+        folders = superseded_folders(spark, database, table, older_than=timedelta(0))
+        return [values(spark.read.parquet(folder)) for folder in folders]
+
+    assert superseded("loads") == [[0]]
+    assert superseded("versions") == [[0], [1]]
+    assert superseded_folders(spark, database, "versions") == []
+
+
+def test_another_session_sees_a_replaced_table(spark, database):
+    table, reader = ReplaceTable(spark, database, "counter", "id bigint"), spark.newSession()
+    for number in range(2):
+        table.replace(spark.range(number, number + 1))
+        assert values(read_table(reader, database, "counter")) == [number]
+
+
 def test_the_newest_revision_of_each_key_shows(spark, database):
     first = spark.createDataFrame([("a", 1), (None, 1)], "key string, n int")
     table = UpsertTable(spark, database, "totals", first.schema, ["key"])
