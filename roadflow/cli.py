@@ -93,6 +93,7 @@ def duration(text: str) -> timedelta:
 
 
 def trigger(text: str) -> Trigger:
+    """A span between micro-batches, or "available-now"."""
     return text if text == AVAILABLE_NOW else duration(text)
 
 
@@ -123,6 +124,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, with an option for each parameter and each rule."""
     parser = argparse.ArgumentParser(prog="roadflow", description="Road-traffic jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for command, job in JOBS.items():
@@ -139,6 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name. A stream runs until it ends or is stopped."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("job")
     parameters = inspect.signature(JOBS[command]).parameters

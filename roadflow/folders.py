@@ -87,6 +87,7 @@ class OwnFolder(Folder):
     """A folder that this run made with `Folder.fresh`. Only these are ever removed."""
 
     def mark_finished(self) -> None:
+        """Note that the folder is completely written, for `Folder.finished` to find."""
         system, marker = (self / _FINISHED)._locate()
         system.create(marker).close()
 

@@ -49,6 +49,7 @@ def in_utc(moment: datetime) -> datetime:
 
 
 def instant_at(moment: datetime) -> Column:
+    """A fixed instant; a value without a zone is taken to be in UTC."""
     return F.lit(in_utc(moment).isoformat()).cast("timestamp")
 
 
@@ -73,10 +74,12 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 
 
 def clock_micros(reading: Column | str) -> Column:
+    """A clock reading as microseconds since the same clock read 1970-01-01 00:00."""
     return micros_between(F.expr(_EPOCH), reading)
 
 
 def clock_from_micros(count: Column) -> Column:
+    """The inverse of `clock_micros`."""
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * count
 
 
@@ -96,6 +99,7 @@ def shift_instant(instant: Column | str, span: timedelta) -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The date of an instant in UTC."""
     return F.date_from_unix_date(whole_steps(F.unix_micros(instant), micros(DAY)).cast("int"))
 
 

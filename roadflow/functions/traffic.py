@@ -38,6 +38,7 @@ def age_when_published() -> Column:
 
 
 def is_unset() -> Column:
+    """The feed never filled in the reading's segment id or its speed."""
     return ~has_segment() | (F.col("speed") == UNSET_SPEED)
 
 

@@ -44,6 +44,7 @@ class Field:
         return f"array<{self.type}>" if self.mode == Mode.REPEATED else self.type
 
     def column(self) -> Column:
+        """The field's value, cast to its type."""
         value = f"`{self.name}`" if self.value is None else self.value
         typed = (F.expr(value) if isinstance(value, str) else value).cast(self.column_type)
         if self.mode == Mode.REPEATED:

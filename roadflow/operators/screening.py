@@ -27,10 +27,12 @@ def refuse(rows: DataFrame, reason: Column) -> DataFrame:
 
 
 def accepted(rows: DataFrame) -> DataFrame:
+    """The rows that no check refused, without the column `reason`."""
     return rows.where(reason_of(rows).isNull()).drop(REASON)
 
 
 def refused(rows: DataFrame) -> DataFrame:
+    """The rows that a check refused, with their `reason`."""
     return rows.where(reason_of(rows).isNotNull())
 
 

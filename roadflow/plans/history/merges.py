@@ -126,6 +126,7 @@ def merge_archive(
 
 
 def daily_speed_rows(measurements: DataFrame) -> DataFrame:
+    """Measurements in the columns of the daily table."""
     update_date = clock_date("last_update").alias("update_date")
     return measurements.select(*MEASUREMENT_KEY, update_date, "speed", "street", "direction")
 

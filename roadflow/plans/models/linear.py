@@ -19,6 +19,8 @@ _RIDGE = 1e-4
 
 @dataclass(frozen=True)
 class LinearModel:
+    """Fitted weights by feature name. A feature without a weight is ignored."""
+
     intercept: float = 0.0
     weights: Mapping[str, float] = field(default_factory=dict)
 
@@ -52,6 +54,7 @@ def _constant(count: int, total: float, family: str) -> LinearModel:
 def fit_least_squares(
     cases: DataFrame, features: Mapping[str, Column], label: Column
 ) -> LinearModel:
+    """Fit by the normal equations, whose sums take one pass."""
     return _fit(cases, features, label, "gaussian")
 
 

@@ -60,6 +60,7 @@ def speed_conflicts(readings: DataFrame, window: timedelta = DEFAULT_RULES.windo
             F.min_by("speed", F.struct(*ARRIVAL_ORDER)).alias("first_speed"),
         )
     )
+    # A window now has one row per speed: the first carries its count, and a second shows a clash in it.
     speeds = windows.select("*", F.posexplode("speeds").alias("place", "speed"))
     return speeds.groupBy(*MEASUREMENT_KEY).agg(
         F.sum(F.when(F.col("place") == 0, F.col("readings"))).alias("readings"),

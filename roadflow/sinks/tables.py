@@ -25,6 +25,7 @@ LOAD_ID = "load_id"
 
 
 def default_table_name(job_name: str) -> str:
+    """The table of a job that was given none."""
     return job_name.replace("-", "_")
 
 
@@ -265,6 +266,7 @@ class UpsertTable:
         )
 
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Make these rows, at most one per key, the current ones for their keys."""
         self._revisions.append(rows.withColumn("revised_at", F.current_timestamp()), load_id)
 
 

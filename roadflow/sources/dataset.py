@@ -23,6 +23,8 @@ TABLES = {
 
 @dataclass(frozen=True)
 class Dataset:
+    """The tables of a data folder, each read with its declared schema."""
+
     spark: SparkSession
     folder: str
 

@@ -40,6 +40,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def topic_options(source: str) -> dict[str, str]:
+    """The Kafka reader's options for `kafka://host:port/topic`."""
     address = urlsplit(source)
     topic = address.path.strip("/")
     if not address.netloc or not topic:

@@ -98,6 +98,7 @@ def as_parquet(sliced: DataFrame, folder: Folder) -> None:
 
 
 def as_snapshot_files(sliced: DataFrame, folder: Folder) -> None:
+    """Stage each row as the snapshot file that it was."""
     restore_files(sliced, folder, F.concat_ws("=", F.lit(_SLICE), _SLICE))
 
 

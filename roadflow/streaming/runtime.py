@@ -100,6 +100,7 @@ class CarriedState:
         self._own: dict[int, OwnFolder] = {}
 
     def before(self, batch: MicroBatch) -> DataFrame:
+        """The state that the batch before handed on; the first batch starts with none."""
         if batch.number == 0:
             return empty_frame(self._spark, self._schema)
         attempts = self._folder.finished(prefix=f"{batch.number - 1}_")
@@ -108,6 +109,7 @@ class CarriedState:
         return self._spark.read.schema(self._schema).parquet(attempts[-1].path)
 
     def hand_on(self, batch: MicroBatch, state: DataFrame) -> None:
+        """Store the state after a batch, and remove this run's copy that no retry can need any more."""
         written = self._own[batch.number] = self._folder.fresh(f"{batch.number}_")
         state.write.mode("append").parquet(written.path)
         written.mark_finished()
