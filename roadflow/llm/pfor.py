@@ -63,7 +63,9 @@ def pack(values: np.ndarray, percentile: float) -> tuple[bytes, np.ndarray]:
         planes[:, bit] = np.packbits(octets & (1 << bit % 8), bitorder="little").reshape(-1, _PLANE)
 
     masks = _part_masks(heads)
-    lists = [outliers % BLOCK, *((high[outliers] >> 8 * byte) & 0xFF for byte in range(len(masks) - 3))]
+    patches, patch_bytes = high[outliers], np.repeat(heads["high_bytes"], heads["exceptions"])
+    runs = ((patches[patch_bytes > byte] >> 8 * byte) & 0xFF for byte in range(heads["high_bytes"].max()))
+    lists = [outliers % BLOCK, *runs]
     fixed = [heads.view(np.uint8).reshape(masks[0].shape), planes.reshape(masks[1].shape)]
     mask = np.hstack(masks)
     return np.hstack([*fixed, *map(_padded, lists, masks[2:])])[mask].tobytes(), mask.sum(axis=1)
