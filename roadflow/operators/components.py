@@ -96,7 +96,8 @@ def connected_groups(segments: DataFrame) -> DataFrame:
     parts = save(map_patches(segments, _find_parts, schema, ["layer"]), folder)
 
     group_id, group_size = F.col("part"), F.col("part_size")
-    names = _contract(_links_between(parts), folder)
+    steps = folder.fresh()
+    names = _contract(_links_between(parts), steps)
     if names is not None:
         heads = parts.where(F.col("segment_id") == F.col("part")).select("layer", "part", "part_size")
         named = save(heads.join(names.withColumnRenamed("node", "part"), ["layer", "part"]), folder)
@@ -104,6 +105,7 @@ def connected_groups(segments: DataFrame) -> DataFrame:
         merged = with_group_totals(named, ["layer", "name"], ["part"], totals)
         parts = parts.join(merged.select("layer", "part", *totals), ["layer", "part"], "left")
         group_id, group_size = F.coalesce("least", group_id), F.coalesce("size", group_size)
+    steps.remove()
     return parts.select(
         "layer", "segment_id", group_id.alias("group_id"), group_size.alias("group_size")
     )

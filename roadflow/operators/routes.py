@@ -42,29 +42,59 @@ def _settle_patch(patch: pd.DataFrame) -> pd.DataFrame:
     return patch.assign(remaining=remaining)
 
 
-def _improvements(state: DataFrame) -> DataFrame:
+def _name_and_settle(patch: pd.DataFrame) -> pd.DataFrame:
+    return _settle_patch(patch).assign(patch=patch["segment_id"].min())
+
+
+def _border(state: DataFrame, folder: Folder) -> DataFrame:
+    """The segments that touch a junction which another patch touches too."""
+    points = state.withColumn("junction", F.explode(F.array(junction("start"), junction("end"))))
+    shared = (
+        points.groupBy("junction")
+        .agg((F.min("patch") != F.max("patch")).alias("is_shared"))
+        .where("is_shared")
+    )
+    touching = look_up(points, save(shared, folder), ["junction"], ["segment_id"]).where("is_shared")
+    return touching.select(*state.columns).distinct()
+
+
+def _improvements(border: DataFrame) -> DataFrame:
     """The segments that have a cheaper way on through a segment of another patch."""
     best = (
-        state.where(F.col("remaining") < _UNREACHED)
+        border.where(F.col("remaining") < _UNREACHED)
         .groupBy(junction("start").alias("junction"))
         .agg(F.min("remaining").alias("ahead"))
     )
-    ends = state.select("segment_id", "cost", "remaining", junction("end").alias("junction"))
+    ends = border.select("segment_id", "patch", "cost", "remaining", junction("end").alias("junction"))
     offer = F.col("cost") + F.col("ahead")
     return (
         look_up(ends, best, ["junction"], ["segment_id"])
         .where(offer < F.col("remaining"))
-        .select("segment_id", offer.alias("offer"))
+        .select("segment_id", "patch", offer.alias("offer"))
+    )
+
+
+def _settled_again(state: DataFrame, offers: DataFrame, patches: set[int]) -> DataFrame:
+    """Some patches of the first pass, settled anew with the best offers that they have had."""
+    offer = F.col("offer")
+    return (
+        state.where(F.col("patch").isin(patches))
+        .join(offers.drop("patch"), "segment_id", "left")
+        .withColumns({"remaining": F.coalesce(offer, "remaining"), "changed": offer.isNotNull()})
+        .drop("offer")
+        .groupBy("patch")
+        .applyInPandas(_settle_patch, state.schema)
     )
 
 
 def cost_to_nearest(segments: DataFrame) -> DataFrame:
     """`remaining`: the least cost, a segment's own included, of reaching one that `is_target`.
 
-    It is 0 for a target and null where none can be reached. Each pass settles every patch, so there
-    is one pass for each time that the cheapest route crosses into another patch.
+    It is 0 for a target and null where none can be reached. The map is cut into patches and settled
+    once. After that, a pass for each crossing of the cheapest routes looks only at the patches' borders,
+    and settles again only the patches that got a cheaper way out.
     """
-    scratch = scratch_folder(segments.sparkSession, "routes")
+    folder = scratch_folder(segments.sparkSession, "routes")
     is_target = F.coalesce("is_target", F.lit(False))
     state = segments.select(
         "segment_id",
@@ -72,24 +102,27 @@ def cost_to_nearest(segments: DataFrame) -> DataFrame:
         "cost",
         F.when(is_target, 0.0).otherwise(_UNREACHED).alias("remaining"),
         is_target.alias("changed"),
+        F.col("segment_id").alias("patch"),
     )
-    earlier = None
+    state = save(map_patches(state, _name_and_settle, state.schema), folder)
+    border, offered, revisited, earlier = _border(state, folder), None, set(), None
     while True:
-        folder = scratch.fresh()
-        state = save(map_patches(state, _settle_patch, state.schema), folder)
+        step = folder.fresh()
+        border = save(border, step)
+        offers = save(_improvements(border), step)
+        changed = set(offers.agg(F.collect_set("patch")).first()[0])
+        if not changed:
+            break
+        revisited |= changed
+        offers = offers if offered is None else offered.union(offers)
+        offered = save(offers.groupBy("segment_id", "patch").agg(F.min("offer").alias("offer")), step)
         if earlier:
             earlier.remove()
-        offers = save(_improvements(state), folder)
-        if offers.isEmpty():
-            reached = F.nullif("remaining", F.lit(_UNREACHED))
-            return state.select("segment_id", reached.alias("remaining"))
-        offer = F.col("offer")
-        state = (
-            state.join(offers, "segment_id", "left")
-            .withColumns({"remaining": F.coalesce(offer, "remaining"), "changed": offer.isNotNull()})
-            .drop("offer")
-        )
-        earlier = folder
+        renewed = _settled_again(state, offered, changed).join(border, "segment_id", "left_semi")
+        border, earlier = border.where(~F.col("patch").isin(changed)).unionByName(renewed), step
+    if revisited:
+        state = state.where(~F.col("patch").isin(revisited)).union(_settled_again(state, offered, revisited))
+    return state.select("segment_id", F.nullif("remaining", F.lit(_UNREACHED)).alias("remaining"))
 
 
 def _junction_paths(legs: DataFrame, limit: float, folder: Folder) -> DataFrame:
@@ -112,7 +145,7 @@ def _junction_paths(legs: DataFrame, limit: float, folder: Folder) -> DataFrame:
         .join(points.select(target, "lead_out"), "target")
         .select(*ends, "cost", F.lit(1).cast("bigint").alias("hops"))
     )
-    longest = 1
+    longest, earlier = 1, None
     while True:
         cheapest = (
             candidates.where(fits & (F.col("origin") != F.col("target")))
@@ -120,7 +153,10 @@ def _junction_paths(legs: DataFrame, limit: float, folder: Folder) -> DataFrame:
             .agg(F.min(F.struct("cost", "hops")).alias("best"))
             .select(*ends, "best.*")
         )
-        paths = save(cheapest, folder)
+        step = folder.fresh()
+        paths = save(cheapest, step)
+        if earlier:
+            earlier.remove()
         heads = paths.where(F.col("hops") == longest).drop("lead_out")
         if heads.isEmpty():
             staying = points.select(origin, "lead_in", target, "lead_out", F.lit(0.0).alias("cost"))
@@ -129,7 +165,7 @@ def _junction_paths(legs: DataFrame, limit: float, folder: Folder) -> DataFrame:
         tails = paths.drop("lead_in").withColumnRenamed("origin", "via")
         cost, hops = F.col("head_cost") + F.col("cost"), F.col("head_hops") + F.col("hops")
         candidates = paths.union(heads.join(tails, "via").select(*ends, cost, hops))
-        longest *= 2
+        longest, earlier = 2 * longest, step
 
 
 def routes_below(segments: DataFrame, limit: float) -> DataFrame:

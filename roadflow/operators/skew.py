@@ -19,10 +19,12 @@ class Measure(NamedTuple):
     combine: Callable[[str], Column]
 
 
-def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add `_salt`. It is a hash, not a random number, so a retried task sends rows the same way."""
-    parts = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts))
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, str]:
+    """Add a salt under a free name. It is a hash, so a retried task sends rows the same way."""
+    parts, salt = 4 * rows.sparkSession.sparkContext.defaultParallelism, "_salt"
+    while salt in map(str.lower, rows.columns):
+        salt += "_"
+    return rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), parts)), salt
 
 
 def with_group_totals(
@@ -32,14 +34,14 @@ def with_group_totals(
 
     Groups are split by `spread_by`. Only the parts' subtotals meet in one task.
     """
-    salted = _salted(rows, spread_by)
+    salted, salt = _salted(rows, spread_by)
     group = Window.partitionBy(*key)
     parts = (
-        salted.groupBy(*key, "_salt")
+        salted.groupBy(*key, salt)
         .agg(*(total.part.alias(name) for name, total in totals.items()))
         .withColumns({name: total.combine(name).over(group) for name, total in totals.items()})
     )
-    return salted.join(parts, [*key, "_salt"], "left").drop("_salt")
+    return salted.join(parts, [*key, salt], "left").drop(salt)
 
 
 def look_up(
@@ -52,9 +54,9 @@ def look_up(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), "left")
-    salted = _salted(rows, spread_by)
-    needed = salted.select(*key, "_salt").distinct().join(table, list(key))
-    return salted.join(needed, [*key, "_salt"], "left").drop("_salt")
+    salted, salt = _salted(rows, spread_by)
+    needed = salted.select(*key, salt).distinct().join(table, list(key))
+    return salted.join(needed, [*key, salt], "left").drop(salt)
 
 
 _RUNNING = {

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from roadflow.folders import save, scratch_folder
 from roadflow.functions.geo import junction
-from roadflow.functions.times import QUARTER_HOUR, seconds_between
+from roadflow.functions.times import QUARTER_HOUR, floor_clock, seconds_between
 from roadflow.functions.traffic import is_heavy
 from roadflow.operators.dedup import observations
-from roadflow.operators.series import CONTINUITY, with_neighbours
+from roadflow.operators.series import BLOCK, CONTINUITY, with_neighbours
 from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import MEASUREMENT_KEY
 from roadflow.sources.dataset import Dataset
@@ -27,18 +27,22 @@ def spillback(onsets: DataFrame, register: DataFrame, within: timedelta = QUARTE
     """For each segment and each that feeds it: how often, and how soon, a new jam spread upstream.
 
     Each onset is placed as a probe in the time series of its feeders and takes the next onset there,
-    so the onsets of two busy segments are never paired with each other.
+    so the onsets of two busy segments are never paired with each other. Neighbours are paired in the
+    register, and onsets meet those pairs one block of time at a time, which splits a busy segment.
     """
-    onsets = save(onsets, scratch_folder(onsets.sparkSession, "onsets"))
-    starts = register.select("segment_id", junction("start").alias("junction"))
-    feeders = register.select("segment_id", junction("end").alias("junction"))
-    probes = (
-        onsets.join(starts, "segment_id")
-        .withColumnRenamed("segment_id", "downstream_id")
-        .join(feeders, "junction")
+    folder = scratch_folder(onsets.sparkSession, "onsets")
+    onsets = save(onsets, folder)
+    block = floor_clock("last_update", BLOCK).alias("block")
+    jams = onsets.select(F.col("segment_id").alias("downstream_id"), "last_update", block)
+    blocks = save(jams.select("downstream_id", "block").distinct(), folder)
+    pairs = (
+        register.select(F.col("segment_id").alias("downstream_id"), junction("start").alias("junction"))
+        .join(blocks, "downstream_id", "left_semi")
+        .join(register.select("segment_id", junction("end").alias("junction")), "junction")
         .where(F.col("segment_id") != F.col("downstream_id"))
-        .drop("junction")
     )
+    probes = jams.join(blocks.join(pairs, "downstream_id"), ["downstream_id", "block"])
+    probes = probes.drop("junction", "block")
     is_probe = F.col("downstream_id").isNotNull()
     series = probes.unionByName(onsets, allowMissingColumns=True)
     return (

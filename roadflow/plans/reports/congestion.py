@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadflow.folders import save, scratch_folder
 from roadflow.functions.times import (
     DAY,
     MICROS_PER_SECOND,
@@ -162,6 +163,7 @@ def notice_speeds(observed: DataFrame) -> DataFrame:
     per_segment = observed.groupBy("segment_id", notice).agg(
         F.count("*").alias("count"), F.sum("speed").alias("speed_sum")
     )
+    per_segment = save(per_segment, scratch_folder(observed.sparkSession, "notices"))
     count, unnoticed = F.col("count"), F.col("notice") == ""
     baseline = Measure(F.max(F.when(unnoticed, F.col("speed_sum") / count)), F.max)
     return (
