@@ -7,24 +7,26 @@ import argparse
 import dataclasses
 import inspect
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from typing import Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.plans.history import derived, merges
+from roadflow.plans.history import consolidation, derived, merges, retention
 from roadflow.plans.ingest import incremental, landing, staging, traffic
 from roadflow.plans.models import forecast
+from roadflow.plans.network import matching
 from roadflow.plans.reports import speeds
 from roadflow.queries import named_queries
 from roadflow.rules import Rules
 from roadflow.session import build_session
-from roadflow.sinks.tables import DEFAULT_DATABASE, superseded_folders
-from roadflow.sources.files import read_lines
-from roadflow.sources.messages import read_readings, read_register
-from roadflow.streaming import alerts, ingest, metrics, panes, tracking
+from roadflow.sinks.catalog import DEFAULT_DATABASE
+from roadflow.sinks.upkeep import keep_up, superseded_folders
+from roadflow.sources.files import read_files, read_lines
+from roadflow.sources.messages import Intake, read_messages, read_readings, read_register
+from roadflow.streaming import alerts, ingest, metrics, panes, takeover, tracking
 from roadflow.streaming.runtime import AVAILABLE_NOW, Trigger
 
 
@@ -44,6 +46,8 @@ JOBS: dict[str, Callable] = {
     "query": run_query,
     "stream-ingest": ingest.start_stream_ingest,
     "folder-ingest": ingest.start_folder_ingest,
+    "take-over": takeover.start_takeover,
+    "create-dated-table": traffic.create_dated_table,
     "batch-ingest": traffic.run_batch_ingest,
     "text-backfill": traffic.run_text_backfill,
     "load-readings": traffic.load_readings,
@@ -61,14 +65,19 @@ JOBS: dict[str, Callable] = {
     "load-daily-speeds": merges.load_daily_speeds,
     "reload-day": merges.reload_day,
     "compact-history": derived.compact_history,
+    "consolidate": consolidation.consolidate,
+    "rescue-unset-ids": matching.rescue_unset_ids,
+    "store-readings": retention.store_readings,
     "attribute-versions": derived.write_attribute_versions,
     "reclassify": derived.reclassify,
     "hourly-summary": speeds.write_hourly_summary,
     "train-outlook": forecast.train_outlook,
     "write-outlook": forecast.write_outlook,
+    "keep-up": keep_up,
     "superseded-folders": superseded_folders,
     "acceptance-log": ingest.start_acceptance_log,
     "live-panes": panes.start_live_panes,
+    "finish-live-panes": panes.finish_live_panes,
     "class-counts": metrics.start_class_counts,
     "sliding-speed": metrics.start_sliding_speed,
     "reject-rate": metrics.start_reject_rate,
@@ -80,7 +89,15 @@ JOBS: dict[str, Callable] = {
 }
 
 # A DataFrame parameter is given as a path, which is read according to the parameter's name.
-_READERS = {"readings": read_readings, "register": read_register, "archive": read_lines}
+_READERS = {
+    "messages": read_messages,
+    "files": read_files,
+    "archive": read_lines,
+    "readings": read_readings,
+    "register": read_register,
+}
+# These parameters are given field by field.
+_GROUPS = {"rules": Rules, "intake": Intake}
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -97,7 +114,16 @@ def trigger(text: str) -> Trigger:
     return text if text == AVAILABLE_NOW else duration(text)
 
 
+class _AddPair(argparse.Action):
+    def __call__(self, parser, namespace, text, option_string=None) -> None:
+        key, equals, value = text.partition("=")
+        if not equals:
+            parser.error(f"{option_string} takes KEY=VALUE")
+        setattr(namespace, self.dest, {**(getattr(namespace, self.dest) or {}), key: value})
+
+
 _OPTION_STYLES = {
+    Mapping[str, str]: {"action": _AddPair, "metavar": "KEY=VALUE"},
     Trigger: {"type": trigger, "metavar": f"SPAN|{AVAILABLE_NOW}"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
@@ -109,7 +135,7 @@ _OPTION_STYLES = {
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
     if type(None) in get_args(kind):
-        kind, default = get_args(kind)[0], None
+        kind, default = get_args(kind)[0], None if default is inspect.Parameter.empty else default
     if name == "database":
         default = DEFAULT_DATABASE
     if get_origin(kind) is Literal:
@@ -132,9 +158,9 @@ def build_parser() -> argparse.ArgumentParser:
         options = commands.add_parser(command, help=text.splitlines()[0], description=text)
         kinds = get_type_hints(job)
         for name, parameter in inspect.signature(job).parameters.items():
-            if name == "rules":
-                for rule in dataclasses.fields(Rules):
-                    _add_option(options, rule.name, rule.type, rule.default)
+            if name in _GROUPS:
+                for field in dataclasses.fields(_GROUPS[name]):
+                    _add_option(options, field.name, field.type, field.default)
             elif name != "spark":
                 _add_option(options, name, kinds[name], parameter.default)
     return parser
@@ -145,9 +171,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("job")
     parameters = inspect.signature(JOBS[command]).parameters
-    if "rules" in parameters:
-        chosen = {rule.name: arguments.pop(rule.name) for rule in dataclasses.fields(Rules)}
-        arguments["rules"] = Rules(**chosen)
+    for name in _GROUPS.keys() & parameters.keys():
+        chosen = {field.name: arguments.pop(field.name) for field in dataclasses.fields(_GROUPS[name])}
+        arguments[name] = _GROUPS[name](**chosen)
 
     spark = build_session(arguments.get("job_name", f"roadflow-{command}"))
     for name in _READERS.keys() & arguments.keys():
@@ -158,5 +184,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = JOBS[command](**arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif result:
+    elif isinstance(result, dict):
+        print("\n".join(f"{key} {value}" for key, value in result.items()))
+    elif isinstance(result, str | list):
         print("\n".join(result) if isinstance(result, list) else result)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 _FINISHED = "_FINISHED"
+_HIDDEN = ("_", ".")
 _NAME_TIME = "%Y%m%d_%H%M%S_%f"
 
 
@@ -21,7 +23,7 @@ def unique_name() -> str:
 
 def is_older(folder: Folder, age: timedelta) -> bool:
     """Whether a folder got its `unique_name` more than `age` ago."""
-    return folder.path.rpartition("/")[2] < f"{datetime.now(UTC) - age:{_NAME_TIME}}"
+    return folder.name < f"{datetime.now(UTC) - age:{_NAME_TIME}}"
 
 
 class Folder:
@@ -30,6 +32,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -55,6 +58,55 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def data_files(self, recursive: bool = False) -> list[str]:
+        """The relative paths of the files that Spark would read: all but those named `_*` or `.*`."""
+        system, path = self._locate()
+        files = []
+        for entry in system.listStatus(path) if system.exists(path) else []:
+            name = entry.getPath().getName()
+            if name.startswith(_HIDDEN):
+                continue
+            if entry.isFile():
+                files.append(name)
+            elif recursive:
+                files += [f"{name}/{inner}" for inner in (self / name).data_files(recursive)]
+        return sorted(files)
+
+    def empty_files(self) -> Iterator[tuple[str, int]]:
+        """The path and modification time, in milliseconds, of each visible file of length 0, at any depth.
+
+        Entries are fetched as they are needed, so a folder of any size can be gone through.
+        """
+        system, path = self._locate()
+        entries = system.listStatusIterator(path)
+        while entries.hasNext():
+            entry = entries.next()
+            is_file = entry.isFile()
+            if (is_file and entry.getLen()) or entry.getPath().getName().startswith(_HIDDEN):
+                continue
+            if is_file:
+                yield entry.getPath().toString(), entry.getModificationTime()
+            else:
+                yield from Folder(self.spark, entry.getPath().toString()).empty_files()
+
+    def _copy_to(self, target: Folder) -> None:
+        tools, settings = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil"), self.spark._jsc
+        tools.copy(*self._locate(), *target._locate(), False, settings.hadoopConfiguration())
+
+    def move_to(self, target: Folder) -> None:
+        """Give this file or folder a path that does not exist yet. Another file system gets a copy."""
+        (system, path), (other_system, other_path) = self._locate(), target._locate()
+        if not system.equals(other_system):
+            self._copy_to(target)
+        elif not system.rename(path, other_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def copy_into(self, folder: Folder) -> None:
+        """Copy this file into a folder, where it shows only once it is whole."""
+        hidden = folder / f"_{unique_name()}"
+        self._copy_to(hidden)
+        hidden.move_to(folder / self.name)
+
     def make(self) -> Folder:
         system, path = self._locate()
         system.mkdirs(path)
@@ -77,6 +129,17 @@ class Folder:
         folder.make()
         return folder
 
+    @contextmanager
+    def writing(self, prefix: str = "") -> Iterator[OwnFolder]:
+        """A new folder inside this one. It is marked as finished if the block ends well, else removed."""
+        written = self.fresh(prefix)
+        try:
+            yield written
+        except Exception:
+            written.remove()
+            raise
+        written.mark_finished()
+
     def finished(self, prefix: str = "") -> list[Folder]:
         """The folders inside that were marked as completely written, oldest first."""
         folders = (self / name for name in self.names() if name.startswith(prefix))
@@ -91,12 +154,6 @@ class OwnFolder(Folder):
         system, marker = (self / _FINISHED)._locate()
         system.create(marker).close()
 
-    def move(self, name: str, target: Folder) -> None:
-        """Move one of this folder's entries to a path that does not exist yet."""
-        system, source = (self / name)._locate()
-        if not system.rename(source, target._locate()[1]):
-            raise OSError(f"could not move {self.path}/{name} to {target.path}")
-
     def remove(self) -> None:
         system, path = self._locate()
         system.delete(path, True)

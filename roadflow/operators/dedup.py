@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import duration_text, floor_instant, micros, shift_instant
+from roadflow.functions.times import duration_text, floor_instant, micros, shift_instant, utc_date
 from roadflow.functions.traffic import is_measured
 from roadflow.operators.screening import REASON
 from roadflow.rules import DEFAULT_RULES
@@ -14,14 +14,14 @@ from roadflow.schemas import ARRIVAL_ORDER, LINE_KEY, MEASUREMENT_KEY
 
 
 def distinct_by_key(
-    rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]
+    rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str] = ()
 ) -> DataFrame:
-    """Keep one whole row per key: the first in `order`.
+    """Keep one whole row per key: the first in `order`, or any one without an order.
 
     Spark plans this as a group limit on both sides of the shuffle. Each map task sends at most one
     row per key, so a key that holds a third of the input costs no more than any other.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*(order or key)))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
@@ -55,16 +55,22 @@ def assign_window(rows: DataFrame, size: timedelta = DEFAULT_RULES.window) -> Da
 
 
 def published_with(rows: DataFrame, size: timedelta = DEFAULT_RULES.window) -> Column:
-    """A filter for the span of windows in which `rows` were published; working it out runs a job.
+    """A filter for the windows in which `rows` were published; working it out runs a job.
 
-    A repeat of one of the rows can lie only there, so a scan for repeats may skip all other files.
+    A repeat of one of the rows can lie only there, so a scan for repeats may skip all other files. The
+    filter has one span of windows per run of consecutive dates, so a stray old row adds only its own.
     """
     window = F.unix_micros(floor_instant("publish_time", size))
-    first, last = rows.agg(F.min(window), F.max(window)).first()
-    if first is None:
-        return F.lit(False)
-    bounds = (F.timestamp_micros(F.lit(at)) for at in (first, last + micros(size) - 1))
-    return F.col("publish_time").between(*bounds)
+    dates = rows.groupBy(utc_date("publish_time")).agg(F.min(window), F.max(window))
+    spans, previous = [], None
+    for day, first, last in sorted(dates.dropna().collect()):
+        spans.append((spans.pop()[0] if previous and (day - previous).days == 1 else first, last))
+        previous = day
+    wanted = F.lit(False)
+    for first, last in spans:
+        bounds = (F.timestamp_micros(F.lit(at)) for at in (first, last + micros(size) - 1))
+        wanted |= F.col("publish_time").between(*bounds)
+    return wanted
 
 
 def refused_line(rows: DataFrame, identity: Sequence[str] = LINE_KEY) -> Column:

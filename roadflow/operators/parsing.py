@@ -1,6 +1,7 @@
 """From feed text to typed readings. Nothing here shuffles, and all of it works on streams."""
 
 import operator
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,9 @@ from roadflow.functions import text
 from roadflow.operators.screening import REASON, accepted
 from roadflow.schemas import FEED_COLUMNS, FEED_FIELDS
 
+# The reasons for which a line is malformed.
+MALFORMED = ("too_few_fields", "bad_timestamp", "bad_number")
+
 # The fields that can be spelled well and still be invalid. They are also the ones jobs filter on.
 _DECIDING = ("last_update", "speed", "segment_id")
 
@@ -31,6 +35,32 @@ def skip_header(lines: DataFrame) -> DataFrame:
     return lines.where(~text.is_header(F.col("line_text")))
 
 
+def _typed_values(fields: Column) -> dict[str, Column]:
+    values = {name: F.get(fields, at).try_cast(kind) for at, (name, _, kind) in enumerate(FEED_FIELDS)}
+    # An id is stored in 64 bits but must fit in 32.
+    values["segment_id"] = values["segment_id"].try_cast("int").cast("bigint")
+    return values
+
+
+def _value_fault(fields: Column, values: Mapping[str, Column], well_spelled: Column | None) -> Column:
+    """What is wrong with a line's field texts, given the `values` of the deciding ones; else null."""
+
+    def misspelled(*kinds: str) -> Column:
+        checked = ((f.type, F.get(fields, at)) for at, f in enumerate(FEED_FIELDS) if f.type in kinds)
+        all_pass = reduce(operator.and_, (text.is_spelled_as(*pair) for pair in checked))
+        return ~all_pass if well_spelled is None else ~(well_spelled | all_pass)
+
+    out_of_range = values["speed"].isNull() | values["segment_id"].isNull()
+    return F.coalesce(
+        F.when(values["last_update"].isNull() | misspelled("timestamp_ntz"), "bad_timestamp"),
+        F.when(out_of_range | misspelled("int", "bigint", "float", "double"), "bad_number"),
+    )
+
+
+def _positional_fields(line: Column, regular: Column) -> Column:
+    return F.split(F.when(regular, text.strip_quotes(line)).otherwise(text.clean_line(line)), ",")
+
+
 def type_fields(
     rows: DataFrame, fields: str, layout_fault: Column, well_spelled: Column | None = None
 ) -> DataFrame:
@@ -39,29 +69,16 @@ def type_fields(
     `layout_fault` names what is wrong with a line before its values are looked at, or is null.
     Spellings go unchecked in rows known to be `well_spelled`. A refused line has only nulls.
     """
-    texts = {name: F.get(fields, position) for position, name in enumerate(FEED_COLUMNS)}
-    values = {name: texts[name].try_cast(kind) for name, _, kind in FEED_FIELDS}
-    # An id is stored in 64 bits but must fit in 32.
-    values["segment_id"] = texts["segment_id"].try_cast("int").cast("bigint")
-
-    def misspelled(*kinds: str) -> Column:
-        checks = (text.is_spelled_as(f.type, texts[f.name]) for f in FEED_FIELDS if f.type in kinds)
-        all_pass = reduce(operator.and_, checks)
-        return ~all_pass if well_spelled is None else ~(well_spelled | all_pass)
-
-    out_of_range = F.col("speed").isNull() | F.col("segment_id").isNull()
-    reason = F.coalesce(
-        layout_fault,
-        F.when(F.col("last_update").isNull() | misspelled("timestamp_ntz"), "bad_timestamp"),
-        F.when(out_of_range | misspelled("int", "bigint", "float", "double"), "bad_number"),
-    )
+    values = _typed_values(F.col(fields))
+    deciding = {name: F.col(name) for name in _DECIDING}
+    reason = F.coalesce(layout_fault, _value_fault(F.col(fields), deciding, well_spelled))
     # Filters do not move through a generator. Without this one, each later filter would be pushed
     # below the projections and would split and parse the line anew. The other fields are cast after
     # it, and so only if a job uses them.
     checked = rows.withColumns({name: values[name] for name in _DECIDING}).select(
         *rows.columns, F.inline(F.array(F.struct(reason.alias(REASON), *_DECIDING)))
     )
-    values.update({name: F.col(name) for name in _DECIDING})
+    values.update(deciding)
     sound = F.col(REASON).isNull()
     typed = [F.when(sound, value).alias(name) for name, value in values.items()]
     return checked.select(*(name for name in rows.columns if name != fields), *typed, REASON)
@@ -74,9 +91,8 @@ def parse_lines(lines: DataFrame, column: str = "line_text") -> DataFrame:
     eight checks of single fields, which would take as long as everything else together.
     """
     line, regular = F.col(column), F.col("_regular")
-    cleaned = F.when(regular, text.strip_quotes(line)).otherwise(text.clean_line(line))
     split = lines.withColumn("_regular", text.is_regular(line))
-    split = split.withColumn("_fields", F.split(cleaned, ","))
+    split = split.withColumn("_fields", _positional_fields(line, regular))
     too_short = F.when(F.size("_fields") < len(FEED_COLUMNS), "too_few_fields")
     return type_fields(split, "_fields", too_short, regular).drop("_regular")
 
@@ -91,6 +107,25 @@ def readings_in(rows: DataFrame, column: str = "payload") -> DataFrame:
     return accepted(parse_text(rows, column))
 
 
+def count_lines(messages: DataFrame) -> DataFrame:
+    """Add each payload's numbers of `readings` and `malformed` lines, without making a row per line."""
+
+    def is_reading(line: Column) -> Column:
+        fields = line["fields"]
+        fault = _value_fault(fields, _typed_values(fields), line["regular"])
+        return (F.size(fields) >= len(FEED_COLUMNS)) & fault.isNull()
+
+    def count(lines: Column) -> Column:
+        marked = F.transform(lines, lambda x: F.struct(x.alias("text"), text.is_regular(x).alias("regular")))
+        split = F.transform(marked, lambda x: x.withField("fields", _positional_fields(x.text, x.regular)))
+        readings = F.size(F.filter(split, is_reading))
+        return F.struct(readings.alias("readings"), (F.size(lines) - readings).alias("malformed"))
+
+    pieces = text.split_text(F.coalesce("payload", F.lit("")))
+    lines = F.filter(pieces, lambda piece: (piece != "") & ~text.is_header(piece))
+    return messages.select("*", F.inline(F.transform(F.array(lines), count)))
+
+
 def label_pieces(messages: DataFrame) -> DataFrame:
     """Parse every piece of every payload and give its `kind`: blank, header, malformed or reading.
 

@@ -15,7 +15,8 @@ from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import MEASUREMENT_KEY, REGISTER_COLUMNS
 from roadflow.session import run_together
 from roadflow.sinks.screened import quarantine_name
-from roadflow.sinks.tables import AppendTable, DailyTable, ReplaceTable, read_table, scratch_database
+from roadflow.sinks.catalog import read_table, scratch_database
+from roadflow.sinks.tables import Table
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
 
 _MEASUREMENT_COLUMNS = (*REGISTER_COLUMNS, "comments")
@@ -25,20 +26,20 @@ _DAILY_SPEEDS = (
 )
 
 
-def open_register(spark: SparkSession, database: str, table: str) -> ReplaceTable:
+def open_register(spark: SparkSession, database: str, table: str) -> Table:
     """The register. `outcome` says what the last merge did with each entry."""
-    return ReplaceTable(spark, database, table, f"{schemas.REGISTER}, outcome string")
+    return Table(spark, database, table, f"{schemas.REGISTER}, outcome string")
 
 
-def open_history(spark: SparkSession, database: str, table: str) -> AppendTable:
+def open_history(spark: SparkSession, database: str, table: str) -> Table:
     """The history with one row per measurement. `origin` says where each came from."""
     columns = f"{schemas.REGISTER}, comments string, origin string"
-    return AppendTable(spark, database, table, columns)
+    return Table(spark, database, table, columns)
 
 
-def open_daily_speeds(spark: SparkSession, database: str, table: str) -> DailyTable:
+def open_daily_speeds(spark: SparkSession, database: str, table: str) -> Table:
     """The speeds with one row per measurement, partitioned by the date of the measurement."""
-    return DailyTable(spark, database, table, _DAILY_SPEEDS, by="update_date")
+    return Table(spark, database, table, _DAILY_SPEEDS, by=["update_date"])
 
 
 def load_register(register: DataFrame, database: str, table: str) -> None:
@@ -117,7 +118,7 @@ def merge_archive(
     )
     parsed = parse_text(archive, "line_text").select("file_name", "line_text", REASON)
     malformed = refused(parsed).distinct()
-    quarantine = AppendTable(spark, database, quarantine_name(table), malformed.schema)
+    quarantine = Table(spark, database, quarantine_name(table), malformed.schema)
     run_together(
         spark,
         lambda: history.append_missing(found, MEASUREMENT_KEY),
@@ -140,7 +141,7 @@ def load_daily_speeds(
 ) -> None:
     """Write the speeds of typed readings to the daily table, replacing the dates that they cover."""
     rows = daily_speed_rows(first_per_measurement(usable_readings(readings, clock, rules)))
-    open_daily_speeds(readings.sparkSession, database, table).replace_days(rows)
+    open_daily_speeds(readings.sparkSession, database, table).replace(rows)
 
 
 def reload_day(
@@ -156,7 +157,7 @@ def reload_day(
     mentions_day = strip_quotes(F.col("line_text")).contains(day.isoformat())
     rows = daily_speed_rows(archive_measurements(archive.where(mentions_day), clock, rules))
     speeds = open_daily_speeds(archive.sparkSession, database, table)
-    speeds.replace_days(rows.where(F.col("update_date") == day), [day])
+    speeds.replace(rows.where(F.col("update_date") == day), [day])
 
 
 def register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,26 @@
 """The daily load, which takes each message once however late or often it is delivered.
 
-It keeps three tables: the readings and `<table>_messages`, the record of loaded messages, both
-partitioned by run date, and the log `<table>_runs`. A date counts as loaded only once it is in the
-log, which is written last. Whatever an interrupted run left is ignored and then replaced.
+It keeps three tables, all partitioned by run date: the readings, `<table>_messages`, the record of loaded
+messages, and the log `<table>_runs`. A run looks only at what earlier dates stored and replaces its own
+date in all three, the log last. So it can be repeated, whether it was finished or interrupted.
 """
 
 from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow import schemas
-from roadflow.functions.times import floor_instant, instant_at, utc_date
+from roadflow.folders import Folder, save, scratch_folder
+from roadflow.functions.times import DAY, floor_instant, instant_at, utc_date
 from roadflow.operators.dedup import distinct_by_key, distinct_messages, published_with
 from roadflow.operators.parsing import readings_in
 from roadflow.operators.screening import usable_readings
 from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import ARRIVAL_ORDER, MEASUREMENT_KEY
-from roadflow.session import cached, run_together
-from roadflow.sinks.tables import AppendTable, DailyTable, scratch_database
+from roadflow.session import run_together
+from roadflow.sinks.catalog import scratch_database
+from roadflow.sinks.tables import Table
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
 from roadflow.sources.messages import read_deliveries, read_messages
 
@@ -29,9 +31,25 @@ _LOG = (
 )
 
 
-def _arrived_by(day: date) -> Column:
-    """The delivery came before the end of a UTC date, in a form that reaches a Parquet scan."""
-    return F.col("arrival_time") <= instant_at(datetime.combine(day, time.max))
+def _since(column: str, day: date) -> Column:
+    """The instant is on or after a UTC date, in a form that reaches a Parquet scan."""
+    return F.col(column) >= instant_at(datetime.combine(day, time.min))
+
+
+def delivered_on(messages: DataFrame, deliveries: DataFrame, day: date, folder: Folder) -> DataFrame:
+    """The `message_id` and `publish_time` of the stored messages that were delivered on a date.
+
+    Nearly all were published since the day before. Only the ids left over are looked for in the rest of
+    the topic, and as they are saved first, Spark can see that they are few and filter the scan by them.
+    """
+    that_day = _since("arrival_time", day) & ~_since("arrival_time", day + DAY)
+    ids = deliveries.where(that_day).select("message_id").distinct()
+    stored, is_recent = messages.select("message_id", "publish_time"), _since("publish_time", day - DAY)
+    is_recent &= ~_since("publish_time", day + DAY)
+    recent = stored.where(is_recent).distinct()
+    left_over = save(ids.join(recent, "message_id", "left_anti"), folder)
+    others = stored.where(~is_recent).join(left_over, "message_id", "left_semi").distinct()
+    return recent.join(ids, "message_id", "left_semi").union(others)
 
 
 class DailyLoad:
@@ -45,49 +63,49 @@ class DailyLoad:
         clock: datetime | None = None,
         rules: Rules = DEFAULT_RULES,
     ) -> None:
-        self._clock = clock
-        self._rules = rules
-        columns = f"{schemas.READINGS}, run_date date"
-        self.readings = DailyTable(spark, database, table, columns, by="run_date")
-        self.ledger = DailyTable(spark, database, f"{table}_messages", _LEDGER, by="run_date")
-        self.log = AppendTable(spark, database, f"{table}_runs", _LOG)
+        self._spark, self._clock, self._rules = spark, clock, rules
+        self.readings = Table(spark, database, table, f"{schemas.READINGS}, run_date date", by=["run_date"])
+        self.ledger = Table(spark, database, f"{table}_messages", _LEDGER, by=["run_date"])
+        self.log = Table(spark, database, f"{table}_runs", _LOG, by=["run_date"])
 
     def run(self, messages: DataFrame, deliveries: DataFrame, run_date: date) -> None:
-        """Load what was delivered on a finished UTC date, and on earlier dates not yet loaded.
+        """Make one run for each UTC date up to `run_date` that has deliveries, from the last logged one on.
 
-        A backlog is loaded in one pass, with the same rows and log entries as one run per date.
+        That date is run again because it may not have been over. The dates before it were.
         """
-        last_run = self.log.read().orderBy(F.desc("run_date")).first()
-        if last_run and run_date <= last_run.run_date:
-            return
-        finished, pending = F.lit(False), _arrived_by(run_date)
-        if last_run:
-            finished = F.col("run_date") <= last_run.run_date
-            pending &= ~_arrived_by(last_run.run_date)
-        due = (
-            deliveries.where(pending)
-            .select("message_id", utc_date("arrival_time").alias("run_date"))
-            .distinct()
-            .join(messages.select("message_id", "publish_time").distinct(), "message_id")
+        due = deliveries.where(~_since("arrival_time", run_date + DAY))
+        table_rows = 0
+        if last := self.log.read().orderBy(F.desc("run_date")).first():
+            due = due.where(_since("arrival_time", last.run_date))
+            table_rows = last.table_rows - last.rows_appended
+        for day in sorted(due.agg(F.collect_set(utc_date("arrival_time"))).first()[0]):
+            table_rows += self._run_date(messages, deliveries, day, table_rows)
+
+    def _run_date(self, messages: DataFrame, deliveries: DataFrame, day: date, rows_before: int) -> int:
+        """Load one date, log it unless it delivered no stored message, and return the rows appended."""
+        work = scratch_folder(self._spark, "daily_load")
+        delivered = save(delivered_on(messages, deliveries, day, work), work)
+        in_reach = published_with(delivered, self._rules.window)
+        earlier, today = in_reach & (F.col("run_date") < day), F.col("run_date") == day
+        new = delivered.join(self.ledger.read().where(earlier), "message_id", "left_anti")
+        payloads = distinct_messages(messages.where(in_reach)).join(new, "message_id", "left_semi")
+
+        def store(table: Table, rows: DataFrame) -> int:
+            table.replace(rows.withColumn("run_date", F.lit(day)), emptied=[day])
+            return table.read().where(today).count()
+
+        appended, loaded, seen = run_together(
+            self._spark,
+            lambda: store(self.readings, self._unseen(payloads, self.readings.read().where(earlier))),
+            lambda: store(self.ledger, new),
+            delivered.count,
         )
-        with cached(due):
-            in_reach = published_with(due, self._rules.window)
-            new = (
-                due.groupBy("message_id", "publish_time")
-                .agg(F.min("run_date").alias("run_date"))
-                .join(self.ledger.read().where(finished & in_reach), "message_id", "left_anti")
-            )
-            payloads = distinct_messages(
-                messages.where(in_reach).join(new.drop("publish_time"), "message_id")
-            )
-            rows = self._unseen(payloads, self.readings.read().where(finished & in_reach))
-            days = due.agg(F.collect_set("run_date")).first()[0]
-            run_together(
-                messages.sparkSession,
-                lambda: self.readings.replace_days(rows, days),
-                lambda: self.ledger.replace_days(new, days),
-            )
-            self.log.append(self._entries(due, ~finished, last_run.table_rows if last_run else 0))
+        if seen:
+            figures = map(F.lit, (day, loaded, seen - loaded, appended, rows_before + appended))
+            schema = self.log.read().schema
+            self.log.replace(self._spark.range(1).select(*figures).toDF(*schema.names).to(schema))
+        work.remove()
+        return appended
 
     def _unseen(self, payloads: DataFrame, stored: DataFrame) -> DataFrame:
         """One usable reading for each window and measurement that is not stored yet."""
@@ -95,33 +113,11 @@ class DailyLoad:
         key = ["window_start", *MEASUREMENT_KEY]
         usable = usable_readings(readings_in(payloads), self._clock, self._rules)
         return (
-            distinct_by_key(usable.select("*", window), key, ["run_date", *ARRIVAL_ORDER])
+            distinct_by_key(usable.select("*", window), key, ARRIVAL_ORDER)
             .join(stored.select(window, *MEASUREMENT_KEY), key, "left_anti")
             .drop("window_start", "line_text")
         )
 
-    def _entries(self, due: DataFrame, just_loaded: Column, rows_before: int) -> DataFrame:
-        """The log entries of the due dates, counted from what was really written."""
-
-        def per_date(rows: DataFrame, name: str) -> DataFrame:
-            return rows.where(just_loaded).groupBy("run_date").agg(F.count("*").alias(name))
-
-        counts = (
-            per_date(due, "delivered")
-            .join(per_date(self.ledger.read(), "new_messages"), "run_date", "left")
-            .join(per_date(self.readings.read(), "rows_appended"), "run_date", "left")
-            .fillna(0)
-        )
-        # This window sees one row per date.
-        so_far = F.sum("rows_appended").over(Window.orderBy("run_date"))
-        return counts.select(
-            "run_date",
-            "new_messages",
-            (F.col("delivered") - F.col("new_messages")).alias("skipped_messages"),
-            "rows_appended",
-            (so_far + rows_before).alias("table_rows"),
-        )
-
 
 def run_incremental_ingest(
     spark: SparkSession,
@@ -139,12 +135,9 @@ def run_incremental_ingest(
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run log after loading every delivery date: first half of the backlog, then the rest."""
+    """The run log after one run for every date with deliveries."""
     data = Dataset(spark, data_dir)
     load = DailyLoad(spark, scratch_database(spark, "incremental_ingest"), "readings", QUERY_CLOCK)
-    arrival_date = utc_date("arrival_time")
-    first, last = data.deliveries().agg(F.min(arrival_date), F.max(arrival_date)).first()
-    if first is not None:
-        for run_date in (first + (last - first) // 2, last):
-            load.run(data.read("feed_messages"), data.deliveries(), run_date)
+    if last := data.deliveries().agg(F.max(utc_date("arrival_time"))).first()[0]:
+        load.run(data.read("feed_messages"), data.deliveries(), last)
     return load.log.read()

@@ -6,22 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow import schemas
-from roadflow.folders import scratch_folder
+from roadflow.folders import save, scratch_folder
 from roadflow.operators.dedup import distinct_by_key
 from roadflow.operators.fields import Field
 from roadflow.operators.layouts import label_records, parse_by_header
 from roadflow.operators.screening import without_accepted_text
 from roadflow.plans.ingest.staging import feed_fields
 from roadflow.sinks.screened import OnInvalid, ScreenedSink
-from roadflow.sinks.tables import AppendTable, read_table, scratch_database
+from roadflow.sinks.catalog import read_table, scratch_database
+from roadflow.sinks.tables import Table
 from roadflow.sources.dataset import Dataset
-from roadflow.sources.files import (
-    fetch_files,
-    list_files,
-    read_files,
-    restore_files,
-    snapshot_messages,
-)
+from roadflow.sources.files import read_files, read_landing_folder, restore_files, snapshot_messages
 
 _ORIGIN = (Field("file_name", "string"), Field("line_no", "int"))
 
@@ -29,16 +24,21 @@ _ORIGIN = (Field("file_name", "string"), Field("line_no", "int"))
 def run_snapshot_publisher(spark: SparkSession, folder: str, database: str, table: str) -> str:
     """Publish each landed file, even an empty one, as one message.
 
-    A file's name is its message's id. Names are compared with the table before any file is opened,
-    so a later run reads and publishes only new files. Returns the folder of the table, which the
-    ingest jobs take as their source.
+    A file's name is its message's id. Names are compared with the table before any file is opened, and
+    files older than all new ones stay closed. Returns the folder of the table, which the ingest jobs take
+    as their source.
     """
-    landed = list_files(spark, folder)
-    messages = AppendTable(spark, database, table, schemas.MESSAGES)
+    work = scratch_folder(spark, "publisher")
+    landed = read_landing_folder(spark, folder, work)
+    messages = Table(spark, database, table, schemas.MESSAGES)
     published = messages.read().select(F.col("message_id").alias("file_name"))
     first_of_name = distinct_by_key(landed, ["file_name"], ["modified_time", "path"])
-    new = first_of_name.join(published, "file_name", "left_anti")
-    messages.append(snapshot_messages(fetch_files(new, folder)))
+    new = save(first_of_name.join(published, "file_name", "left_anti").select("path", "stored_time"), work)
+    oldest = new.agg(F.min(F.unix_micros("stored_time"))).first()[0]
+    if oldest is not None:
+        recent = landed.where(F.col("stored_time") >= F.timestamp_micros(F.lit(oldest)))
+        messages.append(snapshot_messages(recent.join(new, "path", "left_semi")))
+    work.remove()
     return messages.folder.path
 
 
@@ -72,10 +72,11 @@ def run_header_mapped_load(
     Files that lack a needed column, empty ones included, and lines that do not fit their file's
     header are quarantined.
     """
-    empty = list_files(spark, folder).where(F.col("length") == 0)
-    files = read_files(spark, folder).union(empty.select("file_name", "modified_time", F.lit("")))
+    work = scratch_folder(spark, "mapped_load")
+    files = read_landing_folder(spark, folder, work).drop("path", "stored_time")
     sink = ScreenedSink(spark, database, table, [*_ORIGIN, *feed_fields()], on_invalid)
     sink.write(without_accepted_text(parse_by_header(files)))
+    work.remove()
 
 
 def _from_landed_files(

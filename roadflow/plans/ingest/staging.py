@@ -16,7 +16,8 @@ from roadflow.plans.ingest.traffic import enrich, traffic_fields
 from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import FEED_FIELDS, LINE_KEY, MEASUREMENT_KEY
 from roadflow.sinks.screened import OnInvalid, ScreenedSink, check_policy
-from roadflow.sinks.tables import append_table, read_table, scratch_database
+from roadflow.sinks.catalog import read_table, scratch_database
+from roadflow.sinks.tables import append_table
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
 from roadflow.sources.messages import read_messages
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.folders import scratch_folder
-from roadflow.functions.times import floor_clock, instant_at
+from roadflow.functions.times import clock_date, floor_clock, instant_at, utc_date
 from roadflow.operators.dedup import dedup_readings, distinct_by_key, refused_line
 from roadflow.operators.fields import Field, Mode, project_fields
-from roadflow.operators.parsing import parse_lines, parse_text, skip_header
+from roadflow.operators.parsing import MALFORMED, parse_lines, parse_text, skip_header
 from roadflow.operators.screening import (
     accepted,
     classify_traffic,
@@ -20,7 +20,7 @@ from roadflow.operators.screening import (
 from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import MEASUREMENT_KEY
 from roadflow.sinks.screened import OnInvalid, ScreenedSink
-from roadflow.sinks.tables import read_table, scratch_database
+from roadflow.sinks.catalog import read_table, scratch_database, table_name
 from roadflow.sinks.text import write_comment_lines
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
 from roadflow.sources.files import read_lines, restore_archive
@@ -50,6 +50,28 @@ def traffic_fields() -> list[Field]:
     ]
 
 
+def traffic_sink(
+    spark: SparkSession, database: str, table: str, on_invalid: OnInvalid = "quarantine", dated: bool = False
+) -> ScreenedSink:
+    """The traffic table and its quarantine. Malformed lines are common, and never stop a load.
+
+    A `dated` table has one more column, `publish_date`, by which it is partitioned, so that scans can skip
+    dates and `keep_up` can compact them. An existing one is recognised. Archived text, which has no
+    publish time, goes under the date of its measurement.
+    """
+    name = table_name(database, table)
+    dated = dated or (spark.catalog.tableExists(name) and "publish_date" in spark.table(name).columns)
+    day = F.coalesce(utc_date("publish_time"), clock_date("last_update"))
+    partitioning = [Field("publish_date", "date", day, Mode.NULLABLE)] if dated else []
+    fields, by = [*traffic_fields(), *partitioning], [field.name for field in partitioning]
+    return ScreenedSink(spark, database, table, fields, on_invalid, tolerated=MALFORMED, by=by)
+
+
+def create_dated_table(spark: SparkSession, database: str, table: str) -> None:
+    """Create a traffic table that is partitioned by `publish_date`, for a stream that will run for long."""
+    traffic_sink(spark, database, table, dated=True)
+
+
 def screen_messages(
     messages: DataFrame, clock: datetime | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -89,10 +111,10 @@ def run_batch_ingest(
     """Append the readings of stored snapshot messages to the traffic table.
 
     Malformed lines and unset values go to the table's quarantine. A run that is repeated under the
-    same `load_id` replaces its earlier rows; without one, it adds them again.
+    same `load_id` adds nothing; without one, it adds its rows again.
     """
     screened = screen_messages(read_messages(spark, source), clock, rules)
-    sink = ScreenedSink(spark, database, table, traffic_fields(), on_invalid)
+    sink = traffic_sink(spark, database, table, on_invalid)
     sink.write(enrich(dedup_readings(screened, rules.window), clock, rules), load_id)
 
 
@@ -115,7 +137,7 @@ def run_text_backfill(
     screened = screen_readings(parse_lines(lines), clock, rules).drop("segment_length")
     key = [*MEASUREMENT_KEY, refused_line(screened, ["file_name", "line_text"])]
     kept = distinct_by_key(screened, key, ["line_text"])
-    sink = ScreenedSink(spark, database, table, traffic_fields(), on_invalid)
+    sink = traffic_sink(spark, database, table, on_invalid)
     sink.write(enrich(without_accepted_text(kept), clock, rules), load_id)
 
 
@@ -133,7 +155,7 @@ def load_readings(
     Required values are checked after deduplication, so no repeat steps in for a refused reading.
     """
     screened = screen_readings(readings.drop("segment_length"), clock, rules)
-    sink = ScreenedSink(readings.sparkSession, database, table, traffic_fields(), on_invalid)
+    sink = traffic_sink(readings.sparkSession, database, table, on_invalid)
     sink.write(enrich(dedup_readings(screened, rules.window), clock, rules), load_id)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from roadflow.folders import save, scratch_folder
 from roadflow.operators.dedup import observations
-from roadflow.sinks.tables import replace_table, scratch_database
+from roadflow.sinks.catalog import scratch_database
+from roadflow.sinks.tables import replace_table
 from roadflow.sources.dataset import Dataset
 
 # The hours of each part of the day.

@@ -10,7 +10,8 @@ from roadflow.functions.times import HOUR, MICROS_PER_SECOND, floor_instant, utc
 from roadflow.functions.traffic import age_when_published, is_measured
 from roadflow.operators.screening import usable_readings
 from roadflow.schemas import MEASUREMENT_KEY
-from roadflow.sinks.tables import DailyTable, scratch_database
+from roadflow.sinks.catalog import scratch_database
+from roadflow.sinks.tables import Table
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
 
 # 2**14 registers take 8 to 16 KB and have a standard error of 0.8%, a sixth of the promised 5%.
@@ -58,8 +59,8 @@ def store_daily_sketches(readings: DataFrame, database: str, table: str) -> Data
         F.hll_sketch_agg("segment_id", _LOG_REGISTERS).alias("segments"),
         F.hll_sketch_agg(F.xxhash64(*MEASUREMENT_KEY), _LOG_REGISTERS).alias("measurements"),
     )
-    stored = DailyTable(readings.sparkSession, database, table, summaries.schema, by="publish_date")
-    stored.replace_days(summaries)
+    stored = Table(readings.sparkSession, database, table, summaries.schema, by=["publish_date"])
+    stored.replace(summaries)
     return stored.read()
 
 

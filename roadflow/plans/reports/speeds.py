@@ -22,7 +22,8 @@ from roadflow.operators.dedup import distinct_by_key, observations
 from roadflow.operators.series import CONTINUITY
 from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import ARRIVAL_ORDER, COORDINATES
-from roadflow.sinks.tables import read_table, replace_table, scratch_database
+from roadflow.sinks.catalog import read_table, scratch_database
+from roadflow.sinks.tables import replace_table
 from roadflow.sources.dataset import Dataset
 
 

@@ -55,5 +55,6 @@ REGISTER = ", ".join(f"{name} {kind}" for name, kind in _REGISTER_TYPES.items())
 READINGS = f"{REGISTER}, comments string, message_id string, publish_time timestamp, line_no int"
 MESSAGES = "message_id string, publish_time timestamp, payload string"
 DELIVERIES = "message_id string, arrival_time timestamp"
+DELIVERED = f"{MESSAGES}, arrival_time timestamp"
 SNAPSHOT_FILES = "file_name string, modified_time timestamp, file_text string"
 ARCHIVE_LINES = "file_name string, line_text string"

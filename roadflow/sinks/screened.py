@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadflow.operators.fields import Field, Mode, enforce_schema, project_fields, table_schema
 from roadflow.operators.screening import REASON, refused
 from roadflow.session import temporary_settings
-from roadflow.sinks.tables import LOAD_ID, AppendTable, checked_load_id
+from roadflow.sinks.tables import ROWS, ROWS_FOLDER, SIDE, Table
 
 OnInvalid = Literal["quarantine", "fail"]
 
@@ -24,7 +24,7 @@ _ORIGIN = (
 )
 
 # With room for both sides' files to be open at once, a task need not sort its rows to write them.
-_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "5"}
 
 
 class RefusedRowError(ValueError):
@@ -48,7 +48,11 @@ def quarantine_name(table: str) -> str:
 
 
 class ScreenedSink:
-    """A table defined by a field list, and its quarantine, which adds each row's origin and reason."""
+    """A table defined by a field list, and its quarantine, which adds each row's origin and reason.
+
+    Rows refused for one of the `tolerated` reasons are quarantined even under the policy "fail". A missing
+    table is created with the partition columns `by`.
+    """
 
     def __init__(
         self,
@@ -57,19 +61,23 @@ class ScreenedSink:
         table: str,
         fields: Sequence[Field],
         on_invalid: OnInvalid = "quarantine",
+        tolerated: Sequence[str] = (),
+        by: Sequence[str] = (),
     ) -> None:
-        self._on_invalid = _known_policy(on_invalid)
+        self._on_invalid, self._tolerated = _known_policy(on_invalid), list(tolerated)
         self._fields = fields
         taken = {field.name for field in fields}
-        if taken & {REASON, LOAD_ID}:
-            raise ValueError(f"the field names {REASON} and {LOAD_ID} are reserved")
+        if taken & {REASON, SIDE}:
+            raise ValueError(f"the field names {REASON} and {SIDE} are reserved")
         self._origin = [field for field in _ORIGIN if field.name not in taken]
         optional = [Field(field.name, field.column_type, mode=Mode.NULLABLE) for field in fields]
         self._quarantine_schema = table_schema([*optional, *self._origin])
-        self.table = AppendTable(spark, database, table, table_schema(fields))
-        self.quarantine = AppendTable(
-            spark, database, quarantine_name(table), self._quarantine_schema
+        self.table = Table(spark, database, table, table_schema(fields), by)
+        self.quarantine = Table(
+            spark, database, quarantine_name(table), self._quarantine_schema, self.table.partitioning
         )
+        if self.quarantine.partitioning != self.table.partitioning:
+            raise ValueError(f"{self.quarantine.name} must be partitioned like {self.table.name}")
 
     def write(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Append one load. Rows that lack a required value join those that were refused before.
@@ -77,19 +85,16 @@ class ScreenedSink:
         A single job sorts the rows into two folders, and the folder of refused rows is then moved
         to the quarantine. So the input is neither computed twice nor cached.
         """
-        load_id = checked_load_id(load_id)
-        absent = {field.name: F.lit(None) for field in self._origin if field.name not in rows.columns}
+        absent = {f.name: F.lit(None).cast(f.type) for f in self._origin if f.name not in rows.columns}
         screened = enforce_schema(rows.withColumns(absent), self._fields)
-        side = F.when(F.col(REASON).isNull(), load_id).otherwise(f"{load_id}.refused")
-        sorted_out = project_fields(screened, [*self._fields, *self._origin]).withColumn(LOAD_ID, side)
+        side = F.when(F.col(REASON).isNull(), ROWS).otherwise("refused")
+        sorted_out = project_fields(screened, [*self._fields, *self._origin]).withColumn(SIDE, side)
 
-        partition = f"{LOAD_ID}={load_id}"
-        with self.table.writing() as kept, self.quarantine.writing() as set_aside:
+        with self.table.loading(load_id) as kept, self.quarantine.loading(load_id) as set_aside:
             with temporary_settings(rows.sparkSession, _WRITE_UNSORTED):
-                sorted_out.write.mode("append").partitionBy(LOAD_ID).parquet(kept.path)
-            (kept / partition).make()
-            (kept / f"{partition}.refused").make()
-            kept.move(f"{partition}.refused", set_aside / partition)
+                sorted_out.write.mode("append").partitionBy(SIDE, *self.table.partitioning).parquet(kept.path)
+            (kept / f"{SIDE}=refused").make().move_to(set_aside / ROWS_FOLDER)
             if self._on_invalid == "fail":
                 reader = rows.sparkSession.read.schema(self._quarantine_schema)
-                check_policy(reader.parquet((set_aside / partition).path), "fail")
+                objections = reader.parquet((set_aside / ROWS_FOLDER).path)
+                check_policy(objections.where(~F.col(REASON).isin(self._tolerated)), "fail")

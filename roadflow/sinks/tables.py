@@ -1,297 +1,206 @@
-"""Parquet tables in the session catalog whose writes are all-or-nothing.
+"""Writing to ordinary Parquet tables so that a failed or repeated write does no harm.
 
-Every write goes to a new folder, and only when that is complete does `ALTER TABLE` point the table,
-or one of its partitions, at it. An interrupted job therefore leaves the table as it was, readers
-never see half a write, and streams and batch jobs can share a table. A catalog that has forgotten a
-table, as the in-memory one does between sessions, gets it back from the finished folders.
+Rows are first written to a hidden folder. An append then moves the finished files into the table, and a
+replacement points the table, or some of its partitions, at them. Tables have exactly their declared
+columns, whoever created them. Those created here are managed, so `DROP TABLE` ends them, while a catalog
+that has merely forgotten one, as the in-memory catalog does between sessions, finds its files again.
 """
 
 import re
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import date, timedelta
-from urllib.parse import unquote
+from datetime import UTC, datetime, timedelta
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadflow.folders import Folder, OwnFolder, is_older, scratch_folder, unique_name
+from roadflow.folders import Folder, OwnFolder, is_older
+from roadflow.session import cached
+from roadflow.sinks import catalog
+from roadflow.sinks.catalog import identifier, literal, partition_clause
 
-DEFAULT_DATABASE = "traffic"
-LOAD_ID = "load_id"
-
-
-def default_table_name(job_name: str) -> str:
-    """The table of a job that was given none."""
-    return job_name.replace("-", "_")
-
-
-def checked_load_id(load_id: str | None) -> str:
-    """The id itself if it can name a folder, or a new one for None."""
-    if load_id is not None and not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
-        raise ValueError(f"a load id may hold only letters, digits, _, . and -: {load_id!r}")
-    return load_id or unique_name()
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _dotted(name: str) -> str:
-    return ".".join(map(_identifier, name.split(".")))
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else StructType(schema.fields[:])
+# The subfolder of a write that holds its rows. It is named like a partition, so that one job can fill it
+# and a sibling for another table at once.
+SIDE, ROWS = "_side", "rows"
+ROWS_FOLDER = f"{SIDE}={ROWS}"
+KEEP_VERSIONS = timedelta(hours=1)
 
 
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
-def create_database(spark: SparkSession, database: str, location: str | None = None) -> str:
-    """Create a database, or `catalog.database`, unless it exists, and return its name."""
-    place = f" LOCATION {_literal(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_dotted(database)}{place}")
-    return database
-
-
-def scratch_database(spark: SparkSession, label: str) -> str:
-    """A new, empty database in the shared scratch space."""
-    return create_database(spark, f"{label}_{unique_name()}", scratch_folder(spark, label).path)
+class Table:
+    """Opens `database.table`. With a `schema`, it is created, partitioned `by`, if missing, or else checked.
 
-
-def _table_folder(spark: SparkSession, database: str, table: str) -> Folder:
-    described = spark.sql(f"DESCRIBE DATABASE {_dotted(database)}").collect()
-    return Folder(spark, dict(described)["Location"]) / table.lower()
-
-
-class _Table:
-    """Opens `database.table`, creating it if it is missing and checking its columns if not."""
+    Of the versions that this object replaces, it removes its own once readers have had `keep` to finish.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         database: str,
         table: str,
-        schema: StructType | str,
-        partition: str | None = None,
+        schema: StructType | str | None = None,
+        by: Sequence[str] = (),
+        keep: timedelta = KEEP_VERSIONS,
     ) -> None:
-        self.spark = spark
-        self.name = f"{_dotted(database)}.{_identifier(table)}"
-        self._schema = _struct(schema)
-        self._types = _column_types(self._schema)
-        self._partition = partition
-        create_database(spark, database)
-        self.folder = _table_folder(spark, database, table)
-        if spark.catalog.tableExists(self.name):
-            self._check(_column_types(spark.table(self.name).schema), self._types)
-        else:
-            self._create()
-
-    def _check(self, found: dict[str, str], expected: dict[str, str]) -> None:
-        if found != expected:
-            differing = sorted({name for name, _ in found.items() ^ expected.items()})
+        self.spark, self.name, self._keep = spark, catalog.table_name(database, table), keep
+        self._receipts: dict[str, OwnFolder] = {}
+        self._shown: dict[str, OwnFolder] = {}
+        self._retired: deque[tuple[datetime, OwnFolder]] = deque()
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        is_new = schema is not None and not spark.catalog.tableExists(self.name)
+        if is_new:
+            catalog.create_database(spark, database)
+            partitioning = f"PARTITIONED BY ({', '.join(map(identifier, by))})" if by else ""
+            spark.sql(f"CREATE TABLE {self.name} ({schema.toDDL()}) USING parquet {partitioning}")
+        details = catalog.describe(spark, self.name)
+        if "parquet" not in f"{details.get('provider')} {details.get('serde_library')}".lower():
+            raise ValueError(f"{self.name} is not a Parquet table")
+        if "num_buckets" in details or (Folder(spark, details["location"]) / "_spark_metadata").exists():
+            raise ValueError(f"{self.name} is bucketed or has a file sink's log, so it cannot take new files")
+        found = spark.table(self.name).schema
+        self._types = _column_types(schema or found)
+        self._check(found)
+        self.partitioning: list[str] = details.get("partition_columns", [])
+        if by and list(by) != self.partitioning:
+            raise ValueError(f"{self.name} is not partitioned by {', '.join(by)}")
+        # Spark creates a managed table only in an empty folder, so its files go to a neighbouring one.
+        home = details["location"] + ".data" if is_new else details["location"].partition("/_versions/")[0]
+        self.folder = Folder(spark, home)
+        if is_new:
+            self._point({"": self.folder.make()})
+            self._point({path: folder for layer in self.layers() for path, folder in layer.items()})
+
+    def _check(self, schema: StructType) -> None:
+        if differing := sorted({name for name, _ in _column_types(schema).items() ^ self._types.items()}):
             raise ValueError(f"columns do not match table {self.name}: {', '.join(differing)}")
 
-    def _create(self) -> None:
-        partitioning = f"PARTITIONED BY ({_identifier(self._partition)})" if self._partition else ""
-        # The table starts on an empty folder so that it never shows an unfinished write.
-        location = _literal((self.folder / "empty").make().path)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema.toDDL()}) "
-            f"USING parquet {partitioning} LOCATION {location}"
-        )
-        for written in self.folder.finished():
-            self._publish(written)
-
     def _conform(self, rows: DataFrame) -> DataFrame:
-        expected = {name: kind for name, kind in self._types.items() if name != LOAD_ID}
-        self._check(_column_types(rows.schema), expected)
-        return rows.select(*map(_identifier, expected))
-
-    def _publish(self, written: Folder) -> None:
-        alter = f"ALTER TABLE {self.name}"
-        if self._partition is None:
-            self.spark.sql(f"{alter} SET LOCATION {_literal(written.path)}")
-            return
-        moves = {}
-        for name in written.names():
-            column, _, value = name.partition("=")
-            if column == self._partition:
-                partition = f"PARTITION ({_identifier(column)} = {_literal(value)})"
-                moves[partition] = f"LOCATION {_literal((written / name).path)}"
-        if not moves:
-            return
-        additions = " ".join(f"{partition} {place}" for partition, place in moves.items())
-        try:
-            self.spark.sql(f"{alter} ADD {additions}")
-        except AnalysisException as error:
-            if error.getCondition() != "PARTITIONS_ALREADY_EXIST":
-                raise
-            self.spark.sql(f"{alter} ADD IF NOT EXISTS {additions}")
-            for partition, place in moves.items():
-                self.spark.sql(f"{alter} {partition} SET {place}")
-
-    @contextmanager
-    def writing(self) -> Iterator[OwnFolder]:
-        """A new folder to fill. It is published if the block ends well and removed if not."""
-        written = self.folder.fresh()
-        try:
-            yield written
-        except Exception:
-            written.remove()
-            raise
-        written.mark_finished()
-        self._publish(written)
+        self._check(rows.schema)
+        return rows.select(*map(identifier, self._types))
+
+    def _partitions_in(self, folder: Folder) -> dict[str, Folder]:
+        paths = [""]
+        for column in self.partitioning:
+            inside = ((path, name) for path in paths for name in (folder / path).names())
+            paths = [f"{path}/{name}".lstrip("/") for path, name in inside if name.startswith(f"{column}=")]
+        return {path: folder / path for path in paths}
+
+    def _point(self, folders: Mapping[str, Folder]) -> None:
+        places = {path: f"LOCATION {literal(folder.path)}" for path, folder in folders.items()}
+        known = {"", *self.partitions()}
+        if new := [f"{partition_clause(path)} {places[path]}" for path in places.keys() - known]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(new)}")
+        for path in places.keys() & known:
+            self.spark.sql(f"ALTER TABLE {self.name} {partition_clause(path)} SET {places[path]}")
+
+    def partitions(self) -> list[str]:
+        """The paths, such as `day=2024-03-04`, of the table's partitions."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if self.partitioning else []
+        return [row[0] for row in listed]
+
+    def location(self, partition: str = "") -> Folder:
+        return Folder(self.spark, catalog.describe(self.spark, self.name, partition)["location"])
+
+    def layers(self, older_than: timedelta = timedelta(0)) -> list[dict[str, Folder]]:
+        """The folder of each partition as it was first written, and then in each finished replacement."""
+        versions = (v for v in (self.folder / "_versions").finished() if is_older(v, older_than))
+        return [self._partitions_in(top) for top in (self.folder, *(v / ROWS for v in versions))]
 
     def read(self) -> DataFrame:
-        """The table's declared columns."""
-        declared = [_identifier(name) for name in self._types if name != LOAD_ID]
-        return self.spark.table(self.name).select(*declared)
+        return self._conform(self.spark.table(self.name))
 
+    @contextmanager
+    def loading(self, load_id: str | None = None) -> Iterator[OwnFolder]:
+        """A new folder whose `ROWS_FOLDER` is appended if the block ends well.
 
-class AppendTable(_Table):
-    """A table that grows by loads. Each load is a partition, named in the column `load_id`."""
-
-    def __init__(
-        self, spark: SparkSession, database: str, table: str, schema: StructType | str
-    ) -> None:
-        super().__init__(spark, database, table, _struct(schema).add(LOAD_ID, "string"), LOAD_ID)
-
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add rows. A load repeated under the same id takes the place of its earlier attempt."""
-        with self.writing() as written:
-            partition = written / f"{LOAD_ID}={checked_load_id(load_id)}"
-            self._conform(rows).write.parquet(partition.path)
-
-    def read_without(self, load_id: str) -> DataFrame:
-        """The table as a load sees it: without what an earlier attempt at that load wrote."""
-        return self.spark.table(self.name).where(F.col(LOAD_ID) != load_id).drop(LOAD_ID)
+        The first finished attempt at a `load_id` is the one that counts, and its folder stays as a receipt:
+        later attempts only complete its move. An id `<series>@<step>` ends the series' earlier receipt.
+        """
+        if load_id is not None and not re.fullmatch(r"[\w.-]+(@\w+)?", load_id, re.ASCII):
+            raise ValueError(f"a load id may hold only letters, digits, _, . and -: {load_id!r}")
+        loads, prefix = self.folder / "_loads", f"{load_id or ''}+"
+        with loads.writing(prefix) as staged:
+            yield staged
+        first = loads.finished(prefix)[0] if load_id else staged
+        written = self._partitions_in(first / ROWS_FOLDER)
+        self._point({path: self.folder / path for path in written.keys() - {"", *self.partitions()}})
+        for path, folder in written.items():
+            target = self.location(path).make()
+            for file in folder.data_files(recursive=True):
+                (folder / file).move_to(target / re.sub("[/=]", "-", file))
+        self.spark.catalog.refreshTable(self.name)
+
+        if load_id is None or first.path != staged.path:
+            staged.remove()
+        elif "@" in load_id:
+            series = load_id.partition("@")[0]
+            if earlier := self._receipts.get(series):
+                earlier.remove()
+            self._receipts[series] = staged
+
+    def append(self, rows: DataFrame, load_id: str | None = None, apart: Column | None = None) -> None:
+        """Add rows, once per `load_id`. Rows that differ in `apart` never share a file."""
+        extra = {} if apart is None else {"part": apart}
+        writer = self._conform(rows).withColumns(extra).write.partitionBy(*self.partitioning, *extra)
+        with self.loading(load_id) as staged:
+            writer.parquet((staged / ROWS_FOLDER).path)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key the table lacks. Only the table's key columns are read."""
         self.append(rows.join(self.read().select(*key), list(key), "left_anti"))
 
-
-def append_table(rows: DataFrame, database: str, table: str) -> AppendTable:
+    @contextmanager
+    def replacing(self) -> Iterator[Folder]:
+        """A new folder. If the block ends well, each partition in it takes the place of the table's."""
+        with (self.folder / "_versions").writing() as version:
+            yield version / ROWS
+        written = self._partitions_in(version / ROWS)
+        self._point(written)
+        self.spark.catalog.refreshTable(self.name)
+
+        before, now = {version, *self._shown.values()}, datetime.now(UTC)
+        self._shown |= dict.fromkeys(written, version)
+        self._retired.extend((now, folder) for folder in before - set(self._shown.values()))
+        while self._retired and now - self._retired[0][0] >= self._keep:
+            self._retired.popleft()[1].remove()
+
+    def replace(self, rows: DataFrame, emptied: Sequence[object] = ()) -> None:
+        """Replace the whole table or, if it is partitioned, the partitions that occur in `rows`.
+
+        The rows may be computed from the table itself. The partitions with the values in `emptied` are
+        replaced even if they get no rows.
+        """
+        rows = self._conform(rows)
+        if self.partitioning:
+            # Rebalancing gives each partition few files, yet splits one that is too large for a task.
+            rows = rows.hint("rebalance", *self.partitioning)
+        with self.replacing() as folder:
+            rows.write.partitionBy(*self.partitioning).parquet(folder.path)
+            for value in emptied:
+                (folder / f"{self.partitioning[0]}={value}").make()
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the partitions in which `rows` fall, and no others, by `combine(their rows, rows)`."""
+        [column] = self.partitioning
+        with cached(rows):
+            if touched := rows.agg(F.collect_set(column)).first()[0]:
+                self.replace(combine(self.read().where(F.col(column).isin(touched)), rows))
+
+
+def append_table(rows: DataFrame, database: str, table: str) -> Table:
     """Append rows to a table, first creating it with their schema if it is missing."""
-    target = AppendTable(rows.sparkSession, database, table, rows.schema)
+    target = Table(rows.sparkSession, database, table, rows.schema)
     target.append(rows)
     return target
 
 
-class DailyTable(_Table):
-    """A table partitioned by a date column, in which whole days are replaced."""
-
-    def __init__(
-        self, spark: SparkSession, database: str, table: str, schema: StructType | str, by: str
-    ) -> None:
-        super().__init__(spark, database, table, schema, by)
-
-    def replace_days(self, rows: DataFrame, days: Sequence[date] = ()) -> None:
-        """Replace every day that occurs in `rows`; those of `days` without rows become empty."""
-        # Rebalancing gives each day few files, yet splits a day that is too large for one task.
-        balanced = self._conform(rows).hint("rebalance", self._partition)
-        with self.writing() as written:
-            balanced.write.mode("append").partitionBy(self._partition).parquet(written.path)
-            for day in days:
-                (written / f"{self._partition}={day.isoformat()}").make()
-
-
-class ReplaceTable(_Table):
-    """A table that is replaced as a whole, by rows that may be computed from the table itself."""
-
-    KEPT_VERSIONS = 3
-
-    def __init__(
-        self, spark: SparkSession, database: str, table: str, schema: StructType | str
-    ) -> None:
-        super().__init__(spark, database, table, schema)
-        self._own_versions: deque[OwnFolder] = deque()
-
-    def replace(self, rows: DataFrame) -> None:
-        """Publish a new version.
-
-        Of the versions written through this object, the last few stay for readers that are still
-        on them. Versions from earlier runs are never removed.
-        """
-        with self.writing() as written:
-            self._conform(rows).write.mode("append").parquet(written.path)
-        self._own_versions.append(written)
-        if len(self._own_versions) > self.KEPT_VERSIONS:
-            self._own_versions.popleft().remove()
-
-
-def replace_table(rows: DataFrame, database: str, table: str) -> ReplaceTable:
+def replace_table(rows: DataFrame, database: str, table: str) -> Table:
     """Make rows the content of a table, first creating it with their schema if it is missing."""
-    target = ReplaceTable(rows.sparkSession, database, table, rows.schema)
+    target = Table(rows.sparkSession, database, table, rows.schema)
     target.replace(rows)
     return target
-
-
-class UpsertTable:
-    """Rows that are revised by key, such as the running totals of a stream's open windows.
-
-    Revisions are appended to `<table>_revisions`, so a write costs only what changed, and the view
-    `<table>` shows the newest one for each key.
-    """
-
-    def __init__(
-        self, spark: SparkSession, database: str, table: str, schema: StructType, key: Sequence[str]
-    ) -> None:
-        self.spark = spark
-        self.name = f"{_dotted(database)}.{_identifier(table)}"
-        stamped = _struct(schema).add("revised_at", "timestamp")
-        self._revisions = AppendTable(spark, database, f"{table}_revisions", stamped)
-        spark.sql(
-            f"""
-            CREATE VIEW IF NOT EXISTS {self.name} AS
-            SELECT {", ".join(map(_identifier, schema.names))}
-            FROM (
-                SELECT *, row_number() OVER (
-                    PARTITION BY {", ".join(map(_identifier, key))} ORDER BY revised_at DESC
-                ) AS recency
-                FROM {self._revisions.name}
-            )
-            WHERE recency = 1
-            """
-        )
-
-    def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Make these rows, at most one per key, the current ones for their keys."""
-        self._revisions.append(rows.withColumn("revised_at", F.current_timestamp()), load_id)
-
-
-def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """Any table as the last job left it, without the column that names its loads."""
-    name = f"{_dotted(database)}.{_identifier(table)}"
-    spark.catalog.refreshTable(name)
-    return spark.table(name).drop(LOAD_ID)
-
-
-def superseded_folders(
-    spark: SparkSession, database: str, table: str, older_than: timedelta = timedelta(days=1)
-) -> list[str]:
-    """List the folders of a table that hold data it no longer shows, for an operator to remove.
-
-    Writes begun within `older_than` are left out, since one of them may be about to be published.
-    """
-    in_use = {unquote(file).rpartition("/")[0] for file in read_table(spark, database, table).inputFiles()}
-    shown = {Folder(spark, path).qualified() for path in in_use}
-    superseded = []
-    for written in _table_folder(spark, database, table).finished():
-        if is_older(written, older_than):
-            partitions = [written / name for name in written.names() if "=" in name]
-            for folder in partitions or [written]:
-                has_data = any(name.endswith(".parquet") for name in folder.names())
-                if has_data and folder.qualified() not in shown:
-                    superseded.append(folder.path)
-    return superseded

@@ -2,12 +2,14 @@
 
 A snapshot file's landing time is its modification time. Object stores do not let a copy keep that,
 so restored files are named `landed@<microseconds>@<escaped name>`, and the readers take the time
-and the original name from such a stamp wherever they find one.
+and the original name from such a stamp wherever they find one. An escaped name can outgrow what a file
+system allows, so a long one goes on in subfolders whose names begin with `@`.
 """
 
 import os
 import posixpath
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,51 +19,63 @@ from pyspark.sql import functions as F
 
 from roadflow.folders import Folder
 from roadflow.functions.text import BYTE_ORDER_MARK, with_line_feeds
-from roadflow.sources.messages import Reader, require_source
+from roadflow.sources.messages import DEFAULT_INTAKE, Intake, Reader, require_source
 
-_STAMP = r"\Alanded@(-?\d{1,18})@(.*)\z"
+_STAMP = r"/landed@(-?\d{1,18})@([^/]*(?:/@[^/]*)*)\z"
+_NAME_PART = 200
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_ENTRIES = "path string, modified_micros bigint, length bigint, is_folder boolean"
-_BYTES_PER_BATCH = 16 << 20
+_EMPTY_FILES_AT_ONCE = 100_000
 
 
-def _identity(path: Column, modified_time: Column) -> list[Column]:
-    """A file's name and landing time, from its stamp if it has one."""
-    name = F.substring_index(path, "/", -1)
-    stamped = name.rlike(_STAMP)
-    stamp_time = F.timestamp_micros(F.regexp_extract(name, _STAMP, 1).try_cast("bigint"))
-    stamp_name = F.try_url_decode(F.regexp_extract(name, _STAMP, 2))
-    return [
-        F.coalesce(F.when(stamped, stamp_name), name).alias("file_name"),
-        F.coalesce(F.when(stamped, stamp_time), modified_time).alias("modified_time"),
-    ]
+def _scan(spark: SparkSession, reader: Reader, source: str) -> DataFrame:
+    return reader.load(require_source(spark, source), "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
 
 
-def _as_text(content: Column) -> Column:
-    """A file cut off inside a character must not stop a job, so bad bytes become U+FFFD."""
-    return F.make_valid_utf8(content.cast("string")).alias("file_text")
+def _described(files: DataFrame) -> DataFrame:
+    """Each file's name and landing time, from its stamp if it has one, its text, `path` and `stored_time`.
 
-
-def _read_whole(spark: SparkSession, reader: Reader, source: str) -> DataFrame:
-    files = reader.load(
-        require_source(spark, source), "binaryFile", _BINARY_FILES, recursiveFileLookup=True
-    )
+    A file cut off inside a character must not stop a job, so bad bytes become U+FFFD.
+    """
+    path = F.col("path")
+    stamp_time = F.timestamp_micros(F.regexp_extract(path, _STAMP, 1).try_cast("bigint"))
+    stamp_name = F.try_url_decode(F.replace(F.regexp_extract(path, _STAMP, 2), F.lit("/@")))
+    name = F.coalesce(F.when(path.rlike(_STAMP), stamp_name), F.substring_index(path, "/", -1))
     return files.select(
-        *_identity(F.col("path"), F.col("modificationTime")), _as_text(F.col("content"))
+        name.alias("file_name"),
+        F.coalesce(stamp_time, "modificationTime").alias("modified_time"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+        path,
+        F.col("modificationTime").alias("stored_time"),
     )
 
 
 def read_files(spark: SparkSession, source: str) -> DataFrame:
     """`file_name`, `modified_time` and `file_text` of the files in a folder or matching a pattern.
 
-    Spark's scans pass over files of length zero. `list_files` finds those too.
+    Spark's scans pass over files of length zero. `read_landing_folder` finds those too.
     """
-    return _read_whole(spark, spark.read, source)
+    return _described(_scan(spark, spark.read, source)).drop("path", "stored_time")
 
 
-def read_file_stream(spark: SparkSession, source: str) -> DataFrame:
+def read_file_stream(spark: SparkSession, source: str, intake: Intake = DEFAULT_INTAKE) -> DataFrame:
     """`read_files` as a stream that picks up each new file once."""
-    return _read_whole(spark, spark.readStream, source)
+    return _described(_scan(spark, intake.reader(spark), source)).drop("path", "stored_time")
+
+
+def read_landing_folder(spark: SparkSession, folder: str, scratch: Folder) -> DataFrame:
+    """`read_files` with the empty files, and with each file's `path` and `stored_time` on the file system.
+
+    A file is opened only if its text is used and its `stored_time` passes the filters. Names that begin
+    with `_` or `.` are hidden, which lets a poller write under such a name and rename the file when it is
+    whole. The empty files are noted in `scratch`, a bounded number at a time.
+    """
+    filled, noted = _scan(spark, spark.read, folder), scratch.fresh()
+    found = Folder(spark, folder).empty_files()
+    while some := list(islice(found, _EMPTY_FILES_AT_ONCE)):
+        entries = pa.table(list(map(list, zip(*some))), names=["path", "millis"])
+        spark.createDataFrame(entries).coalesce(1).write.mode("append").parquet(noted.path)
+    empty = spark.read.schema("path string, millis bigint").parquet(noted.path)
+    return _described(filled.union(empty.select("path", F.timestamp_millis("millis"), F.lit(0), F.lit(b""))))
 
 
 def snapshot_messages(files: DataFrame) -> DataFrame:
@@ -91,69 +105,10 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name`, `modified_time`, `length` and `path` of every file under a folder.
-
-    The subfolders are listed in parallel. As in Spark's own scans, names that begin with `_` or `.`
-    are hidden, which lets a poller write under such a name and rename the file when it is whole.
-    """
-    root = Folder(spark, require_source(spark, folder)).qualified()
-
-    def entries(path: str | None, recursive: bool) -> Iterator[pa.RecordBatch]:
-        system, top = _open(root)
-        found = [
-            {
-                "path": entry.path,
-                "modified_micros": (entry.mtime_ns or 0) // 1_000_000 * 1_000,
-                "length": entry.size or 0,
-                "is_folder": not entry.is_file,
-            }
-            for entry in system.get_file_info(fs.FileSelector(path or top, recursive=recursive))
-            if not any(part.startswith(("_", ".")) for part in entry.path[len(top) :].split("/"))
-        ]
-        if found:
-            yield pa.RecordBatch.from_pylist(found)
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch
-            for path in batch.filter(batch["is_folder"])["path"].to_pylist():
-                yield from entries(path, recursive=True)
-
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(lambda _: entries(None, recursive=False), _ENTRIES)
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(descend, _ENTRIES)
-        .where(~F.col("is_folder"))
-        .select(*_identity(F.col("path"), F.timestamp_micros("modified_micros")), "length", "path")
-    )
-
-
-def fetch_files(listing: DataFrame, folder: str) -> DataFrame:
-    """Read the files left in a filtered `list_files` result, and no others."""
-    spark = listing.sparkSession
-    root = Folder(spark, folder).qualified()
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, _ = _open(root)
-        for batch in batches:
-            contents, held = [], 0
-            for position, path in enumerate(batch["path"].to_pylist(), start=1):
-                with system.open_input_stream(path, compression=None) as stream:
-                    contents.append(stream.readall())
-                held += len(contents[-1])
-                if held >= _BYTES_PER_BATCH or position == batch.num_rows:
-                    done = batch.slice(position - len(contents), len(contents))
-                    yield done.append_column("content", pa.array(contents, pa.binary()))
-                    contents, held = [], 0
-
-    return (
-        listing.select("file_name", "modified_time", "path")
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(fetch, "file_name string, modified_time timestamp, path string, content binary")
-        .select("file_name", "modified_time", _as_text(F.col("content")))
-    )
+def _stamped_path(name: str, landed: int) -> str:
+    escaped = quote(name, safe="")
+    parts = (escaped[start : start + _NAME_PART] for start in range(0, len(escaped), _NAME_PART))
+    return f"landed@{landed}@{'/@'.join(parts)}"
 
 
 def restore_files(files: DataFrame, folder: Folder, subfolder: Column | None = None) -> None:
@@ -171,11 +126,11 @@ def restore_files(files: DataFrame, folder: Folder, subfolder: Column | None = N
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, top = _open(root)
         for batch in batches:
-            for name in batch["subfolder"].unique().to_pylist():
-                system.create_dir(posixpath.join(top, name))
-            for row in batch.to_pylist():
-                stamped = f"landed@{row['landed']}@{quote(row['file_name'], safe='')}"
-                path = posixpath.join(top, row["subfolder"], stamped)
+            rows = batch.to_pylist()
+            paths = [f"{top}/{r['subfolder']}/{_stamped_path(r['file_name'], r['landed'])}" for r in rows]
+            for parent in set(map(posixpath.dirname, paths)):
+                system.create_dir(parent)
+            for row, path in zip(rows, paths):
                 with system.open_output_stream(path, compression=None) as stream:
                     stream.write(row["content"])
                 if isinstance(system, fs.LocalFileSystem):

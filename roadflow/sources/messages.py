@@ -5,6 +5,8 @@ another job's table as `table://database.name`. Messages can come from a topic,
 `kafka://host:port/topic`, if Spark's Kafka connector is on the class path.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -20,6 +22,31 @@ Reader = DataFrameReader | DataStreamReader
 
 _SMALL_SPLIT_BYTES = 2 << 20
 
+# By default Spark passes over files that are a week older than the newest, and over a topic's backlog.
+_MISS_NOTHING = {"maxFileAge": "365000d", "startingOffsets": "earliest"}
+
+
+@dataclass(frozen=True)
+class Intake:
+    """How a stream takes in its source.
+
+    Attributes:
+        batch_limit: The most files, or messages of a topic, in a micro-batch; None for no limit. The
+            rest wait their turn, oldest first, and none is skipped.
+        source_options: Further options for Spark's reader, such as credentials or `startingOffsets`.
+    """
+
+    batch_limit: int | None = 10_000
+    source_options: Mapping[str, str] | None = None
+
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        limits = ("maxFilesPerTrigger", "maxOffsetsPerTrigger") if self.batch_limit else ()
+        options = _MISS_NOTHING | dict.fromkeys(limits, self.batch_limit) | dict(self.source_options or {})
+        return spark.readStream.options(**options)
+
+
+DEFAULT_INTAKE = Intake()
+
 
 def require_source(spark: SparkSession, source: str | None) -> str:
     """Refuse a source that is not given or not there, before a job creates anything."""
@@ -73,20 +100,19 @@ def _read_messages(spark: SparkSession, reader: Reader, source: str) -> DataFram
     return _read_stored(spark, reader, source, schemas.MESSAGES)
 
 
-def read_messages(spark: SparkSession, source: str) -> DataFrame:
+def read_messages(spark: SparkSession, source: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """The messages (`message_id`, `publish_time`, `payload`) that a source holds now."""
-    return spread(_read_messages(spark, spark.read, source))
+    return spread(_read_messages(spark, spark.read.options(**(options or {})), source))
 
 
-def read_message_stream(spark: SparkSession, source: str) -> DataFrame:
+def read_message_stream(spark: SparkSession, source: str, intake: Intake = DEFAULT_INTAKE) -> DataFrame:
     """The messages of a source as an unbounded stream."""
-    return _read_messages(spark, spark.readStream, source)
+    return _read_messages(spark, intake.reader(spark), source)
 
 
-def read_delivered_stream(spark: SparkSession, source: str) -> DataFrame:
+def read_delivered_stream(spark: SparkSession, source: str, intake: Intake = DEFAULT_INTAKE) -> DataFrame:
     """A stream of messages that also carry the `arrival_time` of their delivery."""
-    schema = f"{schemas.MESSAGES}, arrival_time timestamp"
-    return _read_stored(spark, spark.readStream, source, schema)
+    return _read_stored(spark, intake.reader(spark), source, schemas.DELIVERED)
 
 
 def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
@@ -104,6 +130,6 @@ def read_readings(spark: SparkSession, source: str) -> DataFrame:
     return _read_stored(spark, spark.read, source, schemas.READINGS)
 
 
-def read_reading_stream(spark: SparkSession, source: str) -> DataFrame:
+def read_reading_stream(spark: SparkSession, source: str, intake: Intake = DEFAULT_INTAKE) -> DataFrame:
     """The typed readings of a source as an unbounded stream."""
-    return _read_stored(spark, spark.readStream, source, schemas.READINGS)
+    return _read_stored(spark, intake.reader(spark), source, schemas.READINGS)

@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.functions.times import QUARTER_HOUR, clock_micros, duration_text, micros
+from roadflow.functions.times import QUARTER_HOUR, clock_micros, floor_to, micros
 from roadflow.functions.traffic import is_heavy, is_measured, is_medium
 from roadflow.operators.dedup import first_per_measurement
 from roadflow.operators.series import BLOCK, find_runs
@@ -14,25 +14,21 @@ from roadflow.operators.skew import Measure, with_running_total
 from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import ARRIVAL_ORDER, LINE_KEY, MEASUREMENT_KEY
 from roadflow.session import cached, run_together
-from roadflow.sinks.tables import AppendTable
+from roadflow.sinks.tables import Table
 from roadflow.sources.dataset import Dataset
-from roadflow.sources.messages import read_reading_stream
+from roadflow.sources.messages import DEFAULT_INTAKE, Intake, read_reading_stream
 from roadflow.streaming.replay import readings_in_order, replay
-from roadflow.streaming.runtime import (
-    EVERY_MINUTE,
-    CarriedState,
-    MicroBatch,
-    Trigger,
-    start_appending,
-    start_query,
-)
-from roadflow.streaming.windows import where_after_watermark, with_watermark
+from roadflow.streaming.runtime import EVERY_MINUTE, CarriedState, MicroBatch, Trigger, start_query
 
 _ALERTS = (
     "segment_id bigint, last_update timestamp_ntz, alert string, speed int, publish_time timestamp"
 )
 # Per segment: its newest measurement time so far, and the speed that last set its alert's state.
 _STANDING = "segment_id bigint, last_update timestamp_ntz, speed int"
+_SILENCES = "segment_id bigint, last_heard timestamp, alert_time timestamp"
+# Spells, in microseconds, in which a segment was heard with no silence between. Those without a segment
+# only move the stream's time on.
+_HEARD = "segment_id bigint, first bigint, last bigint"
 
 
 def _advancing(measurements: DataFrame) -> DataFrame:
@@ -81,14 +77,15 @@ def start_congestion_alerts(
     checkpoint: str,
     rules: Rules = DEFAULT_RULES,
     trigger: Trigger = EVERY_MINUTE,
+    intake: Intake = DEFAULT_INTAKE,
 ) -> StreamingQuery:
     """Raise an alert when a segment turns heavy, and clear it only once traffic flows freely.
 
     A reading counts only if it was measured later than all that arrived before it. The standing
     state joins each batch as a reading without a publish time, which therefore arrived first.
     """
-    measured = read_reading_stream(spark, source).where(is_measured())
-    sink = AppendTable(spark, database, table, _ALERTS)
+    measured = read_reading_stream(spark, source, intake).where(is_measured())
+    sink = Table(spark, database, table, _ALERTS)
     carried = CarriedState(spark, checkpoint, _STANDING)
 
     def advance(batch: MicroBatch) -> None:
@@ -114,32 +111,51 @@ def start_silence_alerts(
     table: str,
     checkpoint: str,
     longer_than: timedelta = QUARTER_HOUR,
-    grace: timedelta = timedelta(milliseconds=1),
+    grace: timedelta = timedelta(0),
     trigger: Trigger = EVERY_MINUTE,
+    intake: Intake = DEFAULT_INTAKE,
 ) -> StreamingQuery:
     """Alert once when a segment has brought no measured speed for `longer_than`.
 
-    A silence is the end of a session window, which fires as soon as any row takes the stream's time
-    `grace` beyond it. The default is one tick of a watermark; a stream that arrives out of order
-    needs more. Sessions are merged before the shuffle, so a busy segment sends only a few rows.
+    The alert comes as soon as any row takes the stream's time more than `grace` beyond that. A stream that
+    arrives out of order needs some grace. Spark's watermarks count only milliseconds, so the job carries
+    its own times. Rows are reduced to spells before the shuffle, so a busy segment sends only a few.
     """
-    timed = with_watermark(read_reading_stream(spark, source), grace)
-    silences = (
-        where_after_watermark(timed, is_measured())
-        .groupBy("segment_id", F.session_window("publish_time", duration_text(longer_than)))
-        .agg(F.max("publish_time").alias("last_heard"))
-        .select("segment_id", "last_heard", F.col("session_window.end").alias("alert_time"))
-    )
-    merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return start_appending(
-        silences,
-        database,
-        table,
-        checkpoint,
-        trigger,
-        fires_on_watermark=True,
-        settings=merge_early,
+    published = F.unix_micros("publish_time")
+    heard = read_reading_stream(spark, source, intake).select(
+        F.when(is_measured(), F.col("segment_id")), published, published
     )
+    sink = Table(spark, database, table, _SILENCES)
+    carried = CarriedState(spark, checkpoint, _HEARD)
+    silent_from = F.col("last") + micros(longer_than)
+
+    def is_over(spells: DataFrame) -> Column:
+        now = spells.agg(F.max("last")).first()[0]
+        return F.lit(False) if now is None else silent_from < now - micros(grace)
+
+    def advance(batch: MicroBatch) -> None:
+        earlier = carried.before(batch)
+        merged = (
+            batch.rows.where(~is_over(earlier))
+            .unionByName(earlier)
+            .groupBy("segment_id", floor_to(F.col("first"), micros(longer_than)).alias("span"))
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .withColumn("next", F.lead("first").over(Window.partitionBy("segment_id").orderBy("span")))
+        )
+        with cached(merged) as spells:
+            over, unbroken = is_over(spells), F.coalesce(F.col("next") > silent_from, F.lit(True))
+            silences = spells.where(over & unbroken & F.col("segment_id").isNotNull()).select(
+                "segment_id",
+                F.timestamp_micros("last").alias("last_heard"),
+                F.timestamp_micros(silent_from).alias("alert_time"),
+            )
+            run_together(
+                spark,
+                lambda: sink.append(silences, batch.load_id),
+                lambda: carried.hand_on(batch, spells.where(~over).select(*earlier.columns)),
+            )
+
+    return start_query(heard.toDF("segment_id", "first", "last"), advance, checkpoint, trigger)
 
 
 def stream_congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

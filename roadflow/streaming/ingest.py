@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.functions.times import utc_date
 from roadflow.operators.parsing import readings_in
 from roadflow.operators.screening import usable_readings
-from roadflow.plans.ingest.traffic import enrich, screen_messages, traffic_fields
+from roadflow.plans.ingest.traffic import enrich, screen_messages, traffic_sink
 from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import MEASUREMENT_KEY
-from roadflow.sinks.screened import ScreenedSink
-from roadflow.sinks.tables import default_table_name
+from roadflow.sinks.screened import OnInvalid
+from roadflow.sinks.catalog import default_table_name
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
 from roadflow.sources.files import read_file_stream, snapshot_messages
-from roadflow.sources.messages import read_delivered_stream, read_message_stream
+from roadflow.sources.messages import DEFAULT_INTAKE, Intake, read_delivered_stream, read_message_stream
 from roadflow.streaming.replay import (
     as_snapshot_files,
     messages_as_delivered,
@@ -36,14 +36,16 @@ def traffic_stream(
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
     trigger: Trigger = EVERY_MINUTE,
+    on_invalid: OnInvalid = "quarantine",
 ) -> StreamingQuery:
     """Carry any stream of messages through to the traffic table and its quarantine.
 
-    Without a `clock`, each micro-batch uses the time at which it was first planned.
+    Without a `clock`, each micro-batch uses the time at which it was first planned. Under the policy
+    "fail", an unset id or speed stops the stream before its batch is written.
     """
     screened = screen_messages(drop_late(messages, rules.window, rules.lateness), clock, rules)
     rows = enrich(dedup_stream(screened).drop("window"), clock, rules)
-    sink = ScreenedSink(messages.sparkSession, database, table, traffic_fields())
+    sink = traffic_sink(messages.sparkSession, database, table, on_invalid)
     return start_query(
         rows, lambda batch: sink.write(batch.rows, batch.load_id), checkpoint, trigger
     )
@@ -58,15 +60,17 @@ def start_stream_ingest(
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
     trigger: Trigger = EVERY_MINUTE,
+    intake: Intake = DEFAULT_INTAKE,
+    on_invalid: OnInvalid = "quarantine",
     job_name: str = "traffic-ingest",
 ) -> StreamingQuery:
     """Turn snapshot messages into rows of the traffic table as they arrive.
 
     Without a `table`, the table is named after the job.
     """
-    messages = read_message_stream(spark, source)
+    messages = read_message_stream(spark, source, intake)
     table = table or default_table_name(job_name)
-    return traffic_stream(messages, database, table, checkpoint, clock, rules, trigger)
+    return traffic_stream(messages, database, table, checkpoint, clock, rules, trigger, on_invalid)
 
 
 def start_folder_ingest(
@@ -78,10 +82,12 @@ def start_folder_ingest(
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
     trigger: Trigger = EVERY_MINUTE,
+    intake: Intake = DEFAULT_INTAKE,
+    on_invalid: OnInvalid = "quarantine",
 ) -> StreamingQuery:
     """Watch a landing folder and load each new snapshot file as a message of its landing time."""
-    messages = snapshot_messages(read_file_stream(spark, folder))
-    return traffic_stream(messages, database, table, checkpoint, clock, rules, trigger)
+    messages = snapshot_messages(read_file_stream(spark, folder, intake))
+    return traffic_stream(messages, database, table, checkpoint, clock, rules, trigger, on_invalid)
 
 
 def start_acceptance_log(
@@ -93,12 +99,13 @@ def start_acceptance_log(
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
     trigger: Trigger = EVERY_MINUTE,
+    intake: Intake = DEFAULT_INTAKE,
 ) -> StreamingQuery:
     """Log which measurements the window and lateness in `rules` let through, and on what date.
 
     The source holds delivered messages: each with its `arrival_time`, as often as it was delivered.
     """
-    delivered = drop_late(read_delivered_stream(spark, source), rules.window, rules.lateness)
+    delivered = drop_late(read_delivered_stream(spark, source, intake), rules.window, rules.lateness)
     keys = usable_readings(readings_in(delivered), clock, rules).select(
         "window", *MEASUREMENT_KEY, utc_date("arrival_time").alias("arrival_date")
     )
@@ -117,7 +124,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic table after the stored snapshot files have landed in a watched folder."""
     sliced = slice_in_order(Dataset(spark, data_dir), "snapshot_files", ["modified_time"])
-    return replay(sliced, start_folder_ingest, "traffic", as_snapshot_files, clock=QUERY_CLOCK)
+    return replay(sliced, start_folder_ingest, "traffic", stage=as_snapshot_files, clock=QUERY_CLOCK)
 
 
 def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:

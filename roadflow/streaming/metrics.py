@@ -1,7 +1,8 @@
 """Live figures per window of publish time.
 
 They run in update mode, so a window shows in its table with its first row and is revised until it
-expires, `rules.lateness` after its end. Then the stream forgets it.
+expires, `rules.lateness` after its end. Then the stream forgets it. The tables are partitioned by
+`epoch_hour`, the hours from 1970 to the window's start, and a batch rewrites only the hours that it revises.
 """
 
 from collections.abc import Sequence
@@ -11,18 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.functions.times import duration_text
+from roadflow.functions.times import HOUR, duration_text, micros, whole_steps
 from roadflow.functions.traffic import is_measured
-from roadflow.operators.parsing import label_pieces
+from roadflow.operators.dedup import distinct_by_key
+from roadflow.operators.parsing import count_lines
 from roadflow.operators.screening import classify_traffic, usable_readings
 from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import ARRIVAL_ORDER, MEASUREMENT_KEY
-from roadflow.sinks.tables import UpsertTable
+from roadflow.sinks.tables import Table
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
-from roadflow.sources.messages import read_message_stream, read_reading_stream
+from roadflow.sources.messages import DEFAULT_INTAKE, Intake, read_message_stream, read_reading_stream
 from roadflow.streaming.replay import messages_in_order, readings_in_order, replay
 from roadflow.streaming.runtime import EVERY_MINUTE, Trigger, start_query
-from roadflow.streaming.windows import drop_late, with_watermark
+from roadflow.streaming.windows import drop_late, drop_repeats, with_watermark
+
+EPOCH_HOUR = "epoch_hour"
 
 
 def _keep_current(
@@ -34,12 +38,15 @@ def _keep_current(
     trigger: Trigger,
 ) -> StreamingQuery:
     """Upsert the totals of each `window` and `key` into a table, under `window_start`."""
-    rows = totals.withColumn("window", F.col("window.start"))
-    rows = rows.withColumnRenamed("window", "window_start")
-    sink = UpsertTable(totals.sparkSession, database, table, rows.schema, ["window_start", *key])
-    return start_query(
-        rows, lambda batch: sink.upsert(batch.rows, batch.load_id), checkpoint, trigger, "update"
-    )
+    rows = totals.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
+    rows = rows.withColumn(EPOCH_HOUR, whole_steps(F.unix_micros("window_start"), micros(HOUR)))
+    sink = Table(totals.sparkSession, database, table, rows.schema, by=[EPOCH_HOUR])
+
+    def revise(stored: DataFrame, revised: DataFrame) -> DataFrame:
+        both = revised.withColumn("_age", F.lit(0)).unionByName(stored.withColumn("_age", F.lit(1)))
+        return distinct_by_key(both, ["window_start", *key], ["_age"]).drop("_age")
+
+    return start_query(rows, lambda batch: sink.merge(batch.rows, revise), checkpoint, trigger, "update")
 
 
 def start_class_counts(
@@ -51,13 +58,14 @@ def start_class_counts(
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
     trigger: Trigger = EVERY_MINUTE,
+    intake: Intake = DEFAULT_INTAKE,
 ) -> StreamingQuery:
     """Count the distinct measurements of each congestion class in every window."""
-    usable = usable_readings(read_reading_stream(spark, source), clock, rules)
+    usable = usable_readings(read_reading_stream(spark, source, intake), clock, rules)
     counts = (
         drop_late(classify_traffic(usable, rules), rules.window, rules.lateness)
         .select("window", "traffic", *MEASUREMENT_KEY)
-        .dropDuplicates()
+        .transform(drop_repeats, ["window", "traffic", *MEASUREMENT_KEY])
         .groupBy("window", "traffic")
         .agg(F.count("*").alias("readings"))
     )
@@ -74,13 +82,18 @@ def start_sliding_speed(
     every: timedelta = timedelta(minutes=5),
     rules: Rules = DEFAULT_RULES,
     trigger: Trigger = EVERY_MINUTE,
+    intake: Intake = DEFAULT_INTAKE,
 ) -> StreamingQuery:
-    """Keep a moving mean and minimum speed for every street and direction."""
+    """Keep a moving mean and minimum speed for every street and direction.
+
+    A row lies in several windows, so here lateness counts from its own publish time: one that is more than
+    `rules.lateness` behind is left out of all its windows alike, rather than out of only some.
+    """
     corridor = ["street", "direction"]
-    measured = read_reading_stream(spark, source).where(is_measured())
+    measured = read_reading_stream(spark, source, intake).where(is_measured())
     speeds = (
         with_watermark(measured.select(*ARRIVAL_ORDER, *corridor, "speed"), rules.lateness)
-        .dropDuplicates(list(ARRIVAL_ORDER))
+        .transform(drop_repeats, ARRIVAL_ORDER)
         .groupBy(F.window("publish_time", duration_text(length), duration_text(every)), *corridor)
         .agg(
             F.count("*").alias("readings"),
@@ -101,23 +114,23 @@ def start_reject_rate(
     one_in: int = 20,
     rules: Rules = DEFAULT_RULES,
     trigger: Trigger = EVERY_MINUTE,
+    intake: Intake = DEFAULT_INTAKE,
 ) -> StreamingQuery:
     """Count the feed's messages and lines per spell, and raise an alarm for bad spells.
 
     A spell is bad if it has no readings, or if more than `one_in` so many lines are malformed.
     """
-    messages = drop_late(read_message_stream(spark, source), spell, rules.lateness)
-    distinct = messages.dropDuplicates(["window", "message_id"])
-    pieces = label_pieces(distinct.withColumn("is_empty", F.coalesce("payload", F.lit("")) == ""))
-    opens_message = F.col("line_no") == 0
+    messages = drop_late(read_message_stream(spark, source, intake), spell, rules.lateness)
+    counted = count_lines(messages).withColumn("is_empty", F.coalesce("payload", F.lit("")) == "")
     readings, malformed = F.col("readings"), F.col("malformed")
     rates = (
-        pieces.groupBy("window")
+        drop_repeats(counted.drop("payload"), ["window", "message_id"])
+        .groupBy("window")
         .agg(
-            F.count_if(opens_message).alias("messages"),
-            F.count_if(opens_message & F.col("is_empty")).alias("empty_messages"),
-            F.count_if(F.col("kind") == "reading").alias("readings"),
-            F.count_if(F.col("kind") == "malformed").alias("malformed"),
+            F.count("*").alias("messages"),
+            F.count_if("is_empty").alias("empty_messages"),
+            F.sum(readings).alias("readings"),
+            F.sum(malformed).alias("malformed"),
         )
         .withColumn("alarm", (readings == 0) | (malformed * one_in > readings + malformed))
     )
@@ -127,16 +140,17 @@ def start_reject_rate(
 def stream_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute class counts after streaming the history through."""
     sliced = readings_in_order(Dataset(spark, data_dir), "last_update")
-    return replay(sliced, start_class_counts, "class_counts", clock=QUERY_CLOCK)
+    return replay(sliced, start_class_counts, "class_counts", clock=QUERY_CLOCK).drop(EPOCH_HOUR)
 
 
 def stream_sliding_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving 15-minute speeds after streaming the history through."""
     columns = ("message_id", "line_no", "street", "direction")
     sliced = readings_in_order(Dataset(spark, data_dir), *columns)
-    return replay(sliced, start_sliding_speed, "sliding_speed")
+    return replay(sliced, start_sliding_speed, "sliding_speed").drop(EPOCH_HOUR)
 
 
 def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute reject figures after streaming the stored topic through."""
-    return replay(messages_in_order(Dataset(spark, data_dir)), start_reject_rate, "reject_rate")
+    sliced = messages_in_order(Dataset(spark, data_dir))
+    return replay(sliced, start_reject_rate, "reject_rate").drop(EPOCH_HOUR)

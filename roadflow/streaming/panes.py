@@ -1,111 +1,109 @@
-"""Windows that fire in panes: once when they end, then again for each batch of late rows.
+"""Windows that fire in panes: once when they end, then again for each pull that brings late rows.
 
-The source's watermark is the greatest publish time of the batches before. A pane is deduplicated by
-itself and then forgotten, so a late repeat is written again. Spark's built-in windows fire either
-once or with every row, which is why this job has a state function of its own.
+Deliveries with one arrival time are a *pull*, and its watermark is the greatest publish time of earlier
+pulls. A pane is deduplicated by itself and then forgotten, so a late repeat is written again.
+
+A micro-batch may hold many pulls or a part of one, so Spark's own watermark, which moves between batches,
+will not do. The job carries over the deliveries that it cannot fire yet: those on time for an open window,
+and the newest pull, which may go on in the next batch. They include the one with the greatest publish time
+so far, and so they also carry the watermark.
 """
 
-import math
-from collections.abc import Iterator
-from datetime import datetime, timedelta
-from functools import partial
+from datetime import datetime
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roadflow.functions.times import clock_from_micros, clock_micros, floor_to
-from roadflow.operators.parsing import readings_in
-from roadflow.operators.screening import usable_readings
+from roadflow import schemas
+from roadflow.functions.times import HOUR, floor_instant, micros, shift_instant
+from roadflow.operators.dedup import distinct_by_key, distinct_messages, refused_line
+from roadflow.operators.fields import Field, Mode, project_fields, table_schema
+from roadflow.operators.screening import accepted
+from roadflow.operators.skew import look_up, with_running_total
+from roadflow.plans.ingest.traffic import enrich, screen_messages, traffic_fields, traffic_sink
 from roadflow.rules import DEFAULT_RULES, Rules
-from roadflow.schemas import LINE_KEY
+from roadflow.schemas import ARRIVAL_ORDER, MEASUREMENT_KEY
+from roadflow.session import cached, run_together
+from roadflow.sinks.screened import OnInvalid
+from roadflow.sinks.tables import Table
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
-from roadflow.sources.messages import read_message_stream
-from roadflow.streaming.replay import count_readings, messages_as_delivered, replay
-from roadflow.streaming.runtime import EVERY_MINUTE, Trigger, start_appending
-from roadflow.streaming.windows import with_watermark
-
-# Inside the state function `window_end` and `watermark` are milliseconds, as Spark's timers are;
-# `measured` and `published` are microseconds.
-_KEY = ["window_end", "segment_id", "measured"]
-_ARRIVAL = ["published", *LINE_KEY]
-_HELD = [*_KEY, "speed", *_ARRIVAL]
-_FIRED = "window_end long, segment_id long, measured long, speed int, timing string, watermark long"
-_READINGS_PER_SHARD = 100_000
-
-
-def _millis(span: timedelta) -> int:
-    return span // timedelta(milliseconds=1)
-
-
-def _first_per_key(kept: pd.DataFrame | None, more: pd.DataFrame) -> pd.DataFrame:
-    return pd.concat([kept, more]).sort_values(_ARRIVAL).drop_duplicates(_KEY)
-
-
-def _fire_shard(
-    lateness: int, delay: int, _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Fire the shard's windows that have ended, hold on-time rows and pass late ones on."""
-    watermark = state.getCurrentWatermarkMs() + delay
-    held = late = None
-    if state.exists:
-        held = pa.ipc.deserialize_pandas(state.get[0])
-        ended = held["window_end"] <= watermark
-        yield held.loc[ended, [*_KEY, "speed"]].assign(timing="on_time", watermark=watermark)
-        held = held[~ended]
-
-    for batch in batches:
-        if len(batch):
-            overdue = watermark - batch["window_end"]
-            held = _first_per_key(held, batch.loc[overdue < 0, _HELD])
-            late = _first_per_key(late, batch.loc[(overdue >= 0) & (overdue < lateness), _HELD])
-    if late is not None:
-        yield late[[*_KEY, "speed"]].assign(timing="late", watermark=watermark)
-
-    if held is None or held.empty:
-        state.remove()
-    else:
-        state.update((pa.ipc.serialize_pandas(held, preserve_index=False).to_pybytes(),))
-        # A timer goes off when Spark's watermark is strictly beyond it.
-        state.setTimeoutTimestamp(int(held["window_end"].min()) - delay - 1)
-
-
-def fire_panes(
-    messages: DataFrame, shards: int, clock: datetime | None = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The rows of each firing, with their `timing` and the source's `watermark` at that moment.
-
-    State is kept per shard of (window, segment, measurement time). That spreads a busy segment or
-    a busy minute over all shards, and lets each call work on a whole frame of rows.
-    """
-    # Spark drops rows behind its own watermark, so that must trail by a window and the lateness.
-    delay, size = rules.window + rules.lateness, _millis(rules.window)
-    usable = usable_readings(readings_in(with_watermark(messages, delay)), clock, rules)
-    keyed = usable.withColumns(
-        {
-            "window_end": floor_to(F.unix_millis("publish_time"), size) + size,
-            "measured": clock_micros("last_update"),
-            "published": F.unix_micros("publish_time"),
-        }
-    ).select(F.pmod(F.xxhash64(*_KEY), shards).alias("shard"), "publish_time", *_HELD)
-    fired = keyed.groupBy("shard").applyInPandasWithState(
-        partial(_fire_shard, _millis(rules.lateness), _millis(delay)),
-        outputStructType=_FIRED,
-        stateStructType="held binary",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    return fired.select(
-        F.timestamp_millis(F.col("window_end") - size).alias("window_start"),
-        "timing",
-        F.timestamp_millis("watermark").alias("watermark"),
-        "segment_id",
-        clock_from_micros(F.col("measured")).alias("last_update"),
-        "speed",
-    )
+from roadflow.sources.messages import DEFAULT_INTAKE, Intake, read_delivered_stream
+from roadflow.streaming.replay import Replay, count_readings, slice_rows
+from roadflow.streaming.runtime import EVERY_MINUTE, CarriedState, MicroBatch, Trigger, start_query
+
+
+def pane_log_name(table: str) -> str:
+    return f"{table}_panes"
+
+
+def _watermarks(deliveries: DataFrame) -> DataFrame:
+    """The `watermark` of each pull; null for the first."""
+    pulls = deliveries.groupBy("arrival_time").agg(F.max("publish_time").alias("newest"))
+    arrival = F.unix_micros("arrival_time")
+    running = with_running_total(pulls, "watermark", "max", F.col("newest"), [], arrival, micros(HOUR))
+    return running.drop("newest")
+
+
+class _Panes:
+    """The tables and the carried deliveries of one job."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: str,
+        table: str,
+        checkpoint: str,
+        clock: datetime | None,
+        rules: Rules,
+        on_invalid: OnInvalid,
+    ) -> None:
+        self._spark, self._clock, self._rules = spark, clock, rules
+        self._traffic = traffic_sink(spark, database, table, on_invalid)
+        pane = [Field("window_start", "timestamp"), Field("late_arrival", "timestamp", mode=Mode.NULLABLE)]
+        self._log_fields = [*pane, *traffic_fields()]
+        self._log = Table(spark, database, pane_log_name(table), table_schema(self._log_fields))
+        self._carried = CarriedState(spark, checkpoint, schemas.DELIVERED)
+
+    def _write(self, fired: DataFrame, load_id: str) -> None:
+        pane = ["window_start", "late_arrival"]
+        screened = screen_messages(fired, self._clock, self._rules)
+        first = distinct_by_key(screened, [*pane, *MEASUREMENT_KEY, refused_line(screened)], ARRIVAL_ORDER)
+        with cached(enrich(first, self._clock, self._rules)) as rows:
+            self._traffic.write(rows, load_id)
+            self._log.append(project_fields(accepted(rows), self._log_fields), load_id)
+
+    def _fire(self, batch: MicroBatch, deliveries: DataFrame, is_end: bool) -> None:
+        with cached(_watermarks(deliveries)) as pulls:
+            newest = pulls.agg(F.max(F.unix_micros("arrival_time")), F.max(F.unix_micros("watermark")))
+            last_pull, now = (F.timestamp_micros(F.lit(at).cast("bigint")) for at in newest.first())
+            start = floor_instant("publish_time", self._rules.window)
+            end = shift_instant(start, self._rules.window)
+            is_late = F.coalesce(F.col("watermark") >= end, F.lit(False))
+            is_expired = is_late & (F.col("watermark") >= shift_instant(end, self._rules.lateness))
+            timed = look_up(deliveries, pulls, ["arrival_time"], ["message_id"]).where(~is_expired)
+            is_due = F.coalesce((F.col("arrival_time") < last_pull) & (now >= end), F.lit(False))
+
+            pane = {"window_start": start, "late_arrival": F.when(is_late, F.col("arrival_time"))}
+            fired, held = timed.where(is_due | F.lit(is_end)).withColumns(pane), timed.where(~is_due)
+            held = held.select(*deliveries.columns)
+            if is_end:
+                # Without their payloads the deliveries cannot fire again, but they keep the watermark.
+                self._write(fired, batch.load_id)
+                self._carried.hand_on(batch, held.withColumn("payload", F.lit("")))
+            else:
+                run_together(
+                    self._spark,
+                    lambda: self._write(fired, batch.load_id),
+                    lambda: self._carried.hand_on(batch, held),
+                )
+
+    def advance(self, batch: MicroBatch) -> None:
+        self._fire(batch, batch.rows.unionByName(self._carried.before(batch)), is_end=False)
+
+    def finish(self) -> None:
+        if rest := self._carried.remainder():
+            self._fire(rest, rest.rows, is_end=True)
 
 
 def start_live_panes(
@@ -114,24 +112,45 @@ def start_live_panes(
     database: str,
     table: str,
     checkpoint: str,
-    shards: int = 1024,
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
     trigger: Trigger = EVERY_MINUTE,
+    intake: Intake = DEFAULT_INTAKE,
+    on_invalid: OnInvalid = "quarantine",
 ) -> StreamingQuery:
-    """Append each window's readings when the watermark passes its end, and late ones as they come.
+    """Append a window's traffic rows when the watermark reaches its end, and late ones pull by pull.
 
-    The newest window stays open until a later message arrives. `shards` must not change for the
-    life of a checkpoint; choose it so that a shard holds at most some 100,000 open readings.
+    The source holds delivered messages in the order of their `arrival_time`. `<table>_panes` gets the same
+    rows with their `window_start` and, if they were late, their `late_arrival`.
     """
-    panes = fire_panes(read_message_stream(spark, source), shards, clock, rules)
-    return start_appending(panes, database, table, checkpoint, trigger, fires_on_watermark=True)
+    delivered = read_delivered_stream(spark, source, intake)
+    panes = _Panes(spark, database, table, checkpoint, clock, rules, on_invalid)
+    return start_query(delivered, panes.advance, checkpoint, trigger)
+
+
+def finish_live_panes(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    checkpoint: str,
+    clock: datetime | None = None,
+    rules: Rules = DEFAULT_RULES,
+    on_invalid: OnInvalid = "quarantine",
+) -> None:
+    """Fire the panes that are still open after a bounded stream has ended. Doing so again adds nothing."""
+    _Panes(spark, database, table, checkpoint, clock, rules, on_invalid).finish()
 
 
 def stream_live_panes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panes fired while the stored topic arrives as it was delivered, a day at a time."""
+    """The panes fired while the stored topic arrives as it was delivered, or else as it was published."""
     data = Dataset(spark, data_dir)
-    by_size = math.ceil(count_readings(data, "feed_messages") / _READINGS_PER_SHARD)
-    shards = max(4 * spark.sparkContext.defaultParallelism, by_size)
-    sliced = messages_as_delivered(data)
-    return replay(sliced, start_live_panes, "panes", shards=shards, clock=QUERY_CLOCK)
+    delivered = (
+        distinct_messages(data.read("feed_messages"))
+        .join(data.deliveries().distinct(), "message_id", "left")
+        .withColumn("arrival_time", F.coalesce("arrival_time", "publish_time"))
+    )
+    sliced = slice_rows(delivered, count_readings(data, "feed_messages"), ["arrival_time", "message_id"])
+    run = Replay(spark, "traffic")
+    run.feed(sliced, start_live_panes, clock=QUERY_CLOCK)
+    finish_live_panes(spark, run.database, run.table, run.checkpoint, QUERY_CLOCK)
+    return run.result(pane_log_name(run.table))

@@ -5,9 +5,8 @@ watches and becomes one micro-batch, so the job releases its state as it goes, a
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,30 +17,20 @@ from roadflow.functions.times import DAY, micros, whole_steps
 from roadflow.operators.dedup import distinct_messages
 from roadflow.schemas import ARRIVAL_ORDER
 from roadflow.session import temporary_settings, unset_settings
-from roadflow.sinks.tables import read_table, scratch_database
+from roadflow.sinks.catalog import read_table, scratch_database
 from roadflow.sources.dataset import Dataset
 from roadflow.sources.files import restore_files
-from roadflow.streaming.runtime import BATCHES_WITHOUT_DATA
+from roadflow.sources.messages import Intake
 
 _SLICE = "slice"
 _READINGS_PER_CORE = 300_000
 _MAX_FILES_PER_SLICE = 128
-_FEW_SLICES = 4
 _ROW_GROUP_BYTES = 4 << 20
 
 # The tables that hold feed text, and the length of a typical line.
 _TEXT_COLUMNS = {"feed_messages": "payload", "snapshot_files": "file_text"}
 _BYTES_PER_LINE = 160
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-
-class Sliced(NamedTuple):
-    """Rows with their slice's number, and whether each slice is within `_READINGS_PER_CORE`."""
-
-    rows: DataFrame
-    is_small: bool
-
 
 def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
@@ -55,30 +44,35 @@ def count_readings(data: Dataset, table: str) -> int:
     return (rows.agg(F.sum(F.octet_length(_TEXT_COLUMNS[table]))).first()[0] or 0) // _BYTES_PER_LINE
 
 
-def slice_in_order(data: Dataset, table: str, order: Sequence[str], *columns: str) -> Sliced:
-    """Cut a table, or some `columns` of it, into at least two slices of a bounded size per core."""
-    cores = _cores(data.spark)
-    slices = max(2, math.ceil(count_readings(data, table) / (cores * _READINGS_PER_CORE)))
+def slice_rows(rows: DataFrame, readings: int, order: Sequence[str]) -> DataFrame:
+    """Cut rows that hold so many `readings` into at least two slices of a bounded size per core."""
+    cores = _cores(rows.sparkSession)
+    slices = max(2, math.ceil(readings / (cores * _READINGS_PER_CORE)))
     files = min(cores, _MAX_FILES_PER_SLICE)
+    ordered = rows.repartitionByRange(slices * files, *order)
+    return ordered.withColumn(_SLICE, whole_steps(F.spark_partition_id(), files))
+
+
+def slice_in_order(data: Dataset, table: str, order: Sequence[str], *columns: str) -> DataFrame:
+    """Slice a stored table, or some `columns` of it."""
     # The place in the stored file breaks ties, so that even a mass of equal rows is divided.
     rows = data.read(table).select(*(columns or ["*"]), F.col("_metadata.row_index").alias("_place"))
-    ordered = rows.repartitionByRange(slices * files, *order, "_place").drop("_place")
-    return Sliced(ordered.withColumn(_SLICE, whole_steps(F.spark_partition_id(), files)), is_small=True)
+    return slice_rows(rows, count_readings(data, table), [*order, "_place"]).drop("_place")
 
 
-def messages_in_order(data: Dataset) -> Sliced:
+def messages_in_order(data: Dataset) -> DataFrame:
     """The stored topic, sliced for a replay in which nothing is late."""
     return slice_in_order(data, "feed_messages", ["publish_time", "message_id"])
 
 
-def readings_in_order(data: Dataset, *columns: str) -> Sliced:
+def readings_in_order(data: Dataset, *columns: str) -> DataFrame:
     """The history's segment ids, speeds and further `columns`, sliced in order of arrival."""
     columns = ("publish_time", "segment_id", "speed", *columns)
     order = [name for name in ARRIVAL_ORDER if name in columns]
     return slice_in_order(data, "segment_readings", order, *columns)
 
 
-def messages_as_delivered(data: Dataset) -> Sliced:
+def messages_as_delivered(data: Dataset) -> DataFrame:
     """The stored topic as the arrival log delivered it, with one slice per UTC date of arrival.
 
     A message comes again on every date on which it was delivered, but within a date only once.
@@ -88,8 +82,7 @@ def messages_as_delivered(data: Dataset) -> Sliced:
     first_of_day = F.min("arrival_time").alias("arrival_time")
     deliveries = data.deliveries().groupBy("message_id", day).agg(first_of_day)
     delivered = distinct_messages(data.read("feed_messages")).join(deliveries, "message_id")
-    is_small = count_readings(data, "feed_messages") <= cores * _READINGS_PER_CORE
-    return Sliced(delivered.repartition(cores, "message_id"), is_small)
+    return delivered.repartition(cores, "message_id")
 
 
 def as_parquet(sliced: DataFrame, folder: Folder) -> None:
@@ -102,55 +95,48 @@ def as_snapshot_files(sliced: DataFrame, folder: Folder) -> None:
     restore_files(sliced, folder, F.concat_ws("=", F.lit(_SLICE), _SLICE))
 
 
-def _replay_settings(cores: int, is_small: bool) -> dict[str, str]:
-    """Settings for a stream whose batch size is known and whose checkpoint ends with the run."""
-    settings = {
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-        ),
-    }
-    # State on the heap is several times faster than in RocksDB, but only small batches may use it.
-    if is_small:
-        on_heap = f"{_STREAMING}.state.HDFSBackedStateStoreProvider"
-        settings["spark.sql.streaming.stateStore.providerClass"] = on_heap
-    return settings
-
-
-def replay(
-    sliced: Sliced,
-    job: Callable[..., StreamingQuery],
-    table: str,
-    stage: Callable[[DataFrame, Folder], None] = as_parquet,
-    **arguments: object,
-) -> DataFrame:
-    """Run a `start_*` job over the slices, in a new scratch database, and return its table."""
-    spark = sliced.rows.sparkSession
-    work = scratch_folder(spark, "replay")
-    stage(sliced.rows, work / "staged")
-    slices = [name for name in (work / "staged").names() if name.startswith(f"{_SLICE}=")]
-    slices.sort(key=lambda name: int(name.partition("=")[2]))
-    database = scratch_database(spark, table)
-    inbox, checkpoint = (work / "inbox").make().path, (work / "checkpoint").path
-
-    def feed(names: Sequence[str], settings: Mapping[str, str]) -> None:
-        with temporary_settings(spark, unset_settings(spark, settings)):
-            query = job(spark, inbox, database, table, checkpoint, trigger=timedelta(0), **arguments)
+class Replay:
+    """A new scratch database, watched folder and checkpoint for one run of a job."""
+
+    def __init__(self, spark: SparkSession, table: str) -> None:
+        self._spark, self._work = spark, scratch_folder(spark, "replay")
+        self.database, self.table = scratch_database(spark, table), table
+        self.inbox, self.checkpoint = (self._work / "inbox").make().path, (self._work / "checkpoint").path
+
+    def feed(
+        self,
+        sliced: DataFrame,
+        job: Callable[..., StreamingQuery],
+        stage: Callable[[DataFrame, Folder], None] = as_parquet,
+        **arguments: object,
+    ) -> None:
+        """Run a `start_*` job over the slices, with the state store and checkpoints of a live one."""
+        spark, staged = self._spark, self._work / "staged"
+        stage(sliced, staged)
+        slices = [name for name in staged.names() if name.startswith(f"{_SLICE}=")]
+        slices.sort(key=lambda name: int(name.partition("=")[2]))
+        # Slices are sized by the number of cores, and must not be cut again.
+        arguments |= {"trigger": timedelta(0), "intake": Intake(batch_limit=None)}
+        partitions = unset_settings(spark, {"spark.sql.shuffle.partitions": str(_cores(spark))})
+        with temporary_settings(spark, partitions):
+            query = job(spark, self.inbox, self.database, self.table, self.checkpoint, **arguments)
             try:
-                for name in names:
-                    work.move(f"staged/{name}", work / "inbox" / name)
+                for name in slices:
+                    (staged / name).move_to(self._work / "inbox" / name)
                     query.processAllAvailable()
             finally:
                 query.stop()
 
-    settings = _replay_settings(_cores(spark), sliced.is_small)
-    if len(slices) > _FEW_SLICES:
-        # Timers can fire with the next slice instead of in a batch of their own, which halves the
-        # number of batches. Only the last slice has no next one, so the job is restarted for it.
-        feed(slices[:-1], settings | {BATCHES_WITHOUT_DATA: "false"})
-        slices = slices[-1:]
-    feed(slices, settings)
-    work.remove()
-    return read_table(spark, database, table)
+    def result(self, table: str | None = None) -> DataFrame:
+        """End the run and return the job's table, or another that it wrote."""
+        self._work.remove()
+        return read_table(self._spark, self.database, table or self.table)
+
+
+def replay(
+    sliced: DataFrame, job: Callable[..., StreamingQuery], table: str, **arguments: object
+) -> DataFrame:
+    """Feed the slices to a job and return its table. `arguments` are those of `Replay.feed`."""
+    run = Replay(sliced.sparkSession, table)
+    run.feed(sliced, job, **arguments)
+    return run.result()

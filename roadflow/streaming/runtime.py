@@ -1,6 +1,6 @@
 """Starting a stream whose micro-batches are written exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import timedelta
 from typing import Literal, NamedTuple
 
@@ -10,17 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.folders import Folder, OwnFolder
 from roadflow.functions.times import duration_text
 from roadflow.session import empty_frame, temporary_settings, unset_settings
-from roadflow.sinks.tables import AppendTable
+from roadflow.sinks.tables import Table
 
 # The time between micro-batches, or "available-now" to work off what has arrived and then stop.
 Trigger = timedelta | Literal["available-now"]
 AVAILABLE_NOW = "available-now"
 EVERY_MINUTE = timedelta(minutes=1)
 
-BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
-
-# State lives off the heap and is checkpointed as changes, unless the session says otherwise.
+# Unless the session says otherwise, state lives off the heap, is checkpointed as changes, and is released
+# with the next batch that has data.
 _STATE_STORE = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -46,43 +46,35 @@ def start_query(
     checkpoint: str,
     trigger: Trigger = EVERY_MINUTE,
     mode: str = "append",
-    fires_on_watermark: bool = False,
-    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch to `write`, which must store it under its `load_id`.
-
-    Only a job that `fires_on_watermark` gets extra batches without data when the watermark moves.
-    The others release their expired state with the next batch that has data.
-    """
+    """Hand each micro-batch to `write`, which must store it under its `load_id`."""
     if not checkpoint:
         raise ValueError("a checkpoint folder is required")
     spark = stream.sparkSession
 
     def write_batch(rows: DataFrame, number: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(MicroBatch(rows, number, f"{query_id}_{number:010d}"))
+        write(MicroBatch(rows, number, f"{query_id}@{number}"))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
     if trigger == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=duration_text(trigger))
-    defaults = {**_STATE_STORE, BATCHES_WITHOUT_DATA: str(fires_on_watermark).lower()}
-    query_settings = {**unset_settings(spark, defaults), **_ONE_WATERMARK, **(settings or {})}
-    with temporary_settings(spark, query_settings):
+    with temporary_settings(spark, unset_settings(spark, _STATE_STORE) | _ONE_WATERMARK):
         return writer.start(checkpointLocation=str(checkpoint))
 
 
 def start_appending(
-    stream: DataFrame, database: str, table: str, checkpoint: str, trigger: Trigger, **options
+    stream: DataFrame, database: str, table: str, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Append a stream to a table, created if missing. `options` are those of `start_query`."""
-    sink = AppendTable(stream.sparkSession, database, table, stream.schema)
+    """Append a stream to a table, created if missing."""
+    sink = Table(stream.sparkSession, database, table, stream.schema)
 
     def append(batch: MicroBatch) -> None:
         sink.append(batch.rows, batch.load_id)
 
-    return start_query(stream, append, checkpoint, trigger, **options)
+    return start_query(stream, append, checkpoint, trigger)
 
 
 class CarriedState:
@@ -95,23 +87,38 @@ class CarriedState:
 
     def __init__(self, spark: SparkSession, checkpoint: str, schema: str) -> None:
         self._spark = spark
-        self._folder = Folder(spark, checkpoint) / "carried"
+        self._checkpoint = Folder(spark, checkpoint)
+        self._folder = self._checkpoint / "carried"
         self._schema = schema
         self._own: dict[int, OwnFolder] = {}
 
-    def before(self, batch: MicroBatch) -> DataFrame:
-        """The state that the batch before handed on; the first batch starts with none."""
-        if batch.number == 0:
-            return empty_frame(self._spark, self._schema)
-        attempts = self._folder.finished(prefix=f"{batch.number - 1}_")
+    def _after(self, number: int) -> DataFrame:
+        attempts = self._folder.finished(prefix=f"{number}_")
         if not attempts:
-            raise FileNotFoundError(f"{self._folder.path} lacks the state before {batch.number}")
+            raise FileNotFoundError(f"{self._folder.path} lacks the state after batch {number}")
         return self._spark.read.schema(self._schema).parquet(attempts[-1].path)
 
+    def before(self, batch: MicroBatch) -> DataFrame:
+        """The state that the batch before handed on; the first batch starts with none."""
+        return self._after(batch.number - 1) if batch.number else empty_frame(self._spark, self._schema)
+
+    def remainder(self) -> MicroBatch | None:
+        """What a stream that has ended still carries, as a sequel to its last batch; None if it had none."""
+        planned, done = (
+            max((int(name) for name in (self._checkpoint / log).names() if name.isdigit()), default=None)
+            for log in ("offsets", "commits")
+        )
+        if planned != done:
+            raise RuntimeError(f"the stream of {self._checkpoint.path} stopped within a batch; run it again")
+        if done is None:
+            return None
+        query_id = (self._checkpoint / "metadata").read_json()["id"]
+        return MicroBatch(self._after(done), done, f"{query_id}_end@{done}")
+
     def hand_on(self, batch: MicroBatch, state: DataFrame) -> None:
         """Store the state after a batch, and remove this run's copy that no retry can need any more."""
-        written = self._own[batch.number] = self._folder.fresh(f"{batch.number}_")
-        state.write.mode("append").parquet(written.path)
-        written.mark_finished()
+        with self._folder.writing(f"{batch.number}_") as written:
+            state.write.mode("append").parquet(written.path)
+        self._own[batch.number] = written
         if outdated := self._own.pop(batch.number - 2, None):
             outdated.remove()

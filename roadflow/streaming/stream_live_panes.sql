@@ -1,20 +1,25 @@
 WITH $parsed_messages,
-sliced AS (
-    SELECT DISTINCT message_id, publish_time, floor(epoch(arrival_time) / 86400) AS slice
-    FROM message_deliveries JOIN feed_messages USING (message_id)
+delivered AS (
+    SELECT DISTINCT message_id, publish_time, coalesce(arrival_time, publish_time) AS arrival_time
+    FROM feed_messages LEFT JOIN message_deliveries USING (message_id)
 ),
-$delivery_slices,
-firings AS (
-    SELECT message_id, window_start, 'late' AS timing, slice, watermark
-    FROM in_time WHERE watermark >= window_start + INTERVAL 60 SECOND
-    UNION ALL
-    SELECT message_id, window_start, 'on_time', NULL, min(watermark_after)
-    FROM in_time JOIN watermarks ON watermark_after >= window_start + INTERVAL 60 SECOND
-    WHERE (in_time.watermark >= window_start + INTERVAL 60 SECOND) IS NOT TRUE
-    GROUP BY 1, 2
+timed AS (
+    SELECT *, epoch_us(max(publish_time) OVER (
+               ORDER BY epoch_us(arrival_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           )) - epoch_us($publish_minute) - 60000000 AS overdue
+    FROM delivered
+),
+panes AS (
+    SELECT DISTINCT message_id, $publish_minute AS window_start,
+           CASE WHEN overdue >= 0 THEN arrival_time END AS late_arrival
+    FROM timed WHERE overdue IS NULL OR overdue < 300000000
+),
+kept AS (
+    SELECT * FROM panes JOIN readings USING (message_id)
+    WHERE $is_usable
+    QUALIFY row_number() OVER (
+        PARTITION BY window_start, late_arrival, segment_id, last_update
+        ORDER BY publish_time, message_id, line_no
+    ) = 1
 )
-SELECT window_start, timing, date_trunc('millisecond', watermark) AS watermark,
-       segment_id, last_update, first(speed ORDER BY publish_time, message_id, line_no) AS speed
-FROM firings JOIN readings USING (message_id)
-WHERE $is_usable
-GROUP BY 1, 2, 3, 4, 5, slice
+SELECT window_start, late_arrival, $traffic_columns FROM kept

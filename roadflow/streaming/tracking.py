@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.functions.times import HOUR, floor_instant, micros
+from roadflow.functions.times import HOUR, floor_instant, micros, whole_steps
 from roadflow.functions.traffic import has_segment
 from roadflow.operators.dedup import newest_per_segment, published_with
 from roadflow.operators.screening import classify_traffic, usable_readings
@@ -14,12 +14,16 @@ from roadflow.operators.skew import look_up
 from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import ARRIVAL_ORDER, LINE_KEY, MEASUREMENT_KEY
 from roadflow.session import cached, run_together
-from roadflow.sinks.tables import AppendTable, ReplaceTable
+from roadflow.sinks.tables import Table
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
-from roadflow.sources.messages import read_reading_stream
+from roadflow.sources.messages import DEFAULT_INTAKE, Intake, read_reading_stream
 from roadflow.streaming.replay import readings_in_order, replay
 from roadflow.streaming.runtime import EVERY_MINUTE, CarriedState, MicroBatch, Trigger, start_query
 
+ID_BUCKET = "id_bucket"
+# Neighbouring ids report together, so a bucket holds runs of them.
+_IDS_PER_RUN, _BUCKETS = 1000, 128
+
 _DESCRIPTION = ("street", "direction")
 _REMEMBERED = "segment_id bigint, last_update timestamp_ntz, last_seen bigint"
 _DIVERTED = (
@@ -37,20 +41,30 @@ def start_latest_state(
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
     trigger: Trigger = EVERY_MINUTE,
+    intake: Intake = DEFAULT_INTAKE,
 ) -> StreamingQuery:
     """Keep a table of each segment's newest speed and class.
 
     The table is the only state. Each entry keeps its origin, so that merging gives the same result
-    for any order of arrival, and merging a batch twice changes nothing.
+    for any order of arrival, and merging a batch twice changes nothing. The table is partitioned by
+    `id_bucket`, and a batch rewrites only the buckets in which an entry changes.
     """
-    usable = usable_readings(read_reading_stream(spark, source), clock, rules)
+    usable = usable_readings(read_reading_stream(spark, source, intake), clock, rules)
     rows = classify_traffic(usable, rules).select(
         *MEASUREMENT_KEY, "speed", "traffic", *_DESCRIPTION, "comments", *ARRIVAL_ORDER
     )
-    state = ReplaceTable(spark, database, table, rows.schema)
+    rows = rows.withColumn(ID_BUCKET, F.pmod(whole_steps(F.col("segment_id"), _IDS_PER_RUN), _BUCKETS))
+    state = Table(spark, database, table, rows.schema, by=[ID_BUCKET])
+
+    def merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return newest_per_segment(arrived.unionByName(stored))
 
     def upsert(batch: MicroBatch) -> None:
-        state.replace(newest_per_segment(batch.rows.unionByName(state.read())))
+        with cached(newest_per_segment(batch.rows)) as arrived:
+            touched = arrived.agg(F.collect_set(ID_BUCKET)).first()[0]
+            stored = state.read().where(F.col(ID_BUCKET).isin(touched))
+            changed = merged(stored, arrived).join(stored, [*MEASUREMENT_KEY, *ARRIVAL_ORDER], "left_anti")
+            state.merge(changed, merged)
 
     return start_query(rows, upsert, checkpoint, trigger)
 
@@ -90,14 +104,15 @@ def start_new_readings(
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
     trigger: Trigger = EVERY_MINUTE,
+    intake: Intake = DEFAULT_INTAKE,
 ) -> StreamingQuery:
     """Append each sighting of a measurement that was not also seen within the `memory` before it.
 
     Every sighting renews the memory, which `dropDuplicatesWithinWatermark` would not do.
     """
-    usable = usable_readings(read_reading_stream(spark, source), clock, rules)
+    usable = usable_readings(read_reading_stream(spark, source, intake), clock, rules)
     sightings = usable.select(*MEASUREMENT_KEY, "publish_time")
-    sink = AppendTable(spark, database, table, sightings.schema)
+    sink = Table(spark, database, table, sightings.schema)
     carried = CarriedState(spark, checkpoint, _REMEMBERED)
 
     def advance(batch: MicroBatch) -> None:
@@ -144,18 +159,19 @@ def start_register_check(
     checkpoint: str,
     register: DataFrame,
     trigger: Trigger = EVERY_MINUTE,
+    intake: Intake = DEFAULT_INTAKE,
 ) -> StreamingQuery:
     """Divert readings that disagree with the register to a table, for someone to look at.
 
     A copy may come at any distance in time, so the table itself says what was diverted before, and
     the stream keeps no state. Only its files for the batch's publish times are read.
     """
-    readings = read_reading_stream(spark, source).where(has_segment())
-    sink = AppendTable(spark, database, table, _DIVERTED)
+    readings = read_reading_stream(spark, source, intake).where(has_segment())
+    sink = Table(spark, database, table, _DIVERTED)
 
     def divert(batch: MicroBatch) -> None:
         with cached(register_problems(batch.rows, register)) as problems:
-            earlier = sink.read_without(batch.load_id).where(published_with(problems))
+            earlier = sink.read().where(published_with(problems))
             sink.append(problems.join(earlier, list(LINE_KEY), "left_anti"), batch.load_id)
 
     checked = readings.select(*ARRIVAL_ORDER, "segment_id", *_DESCRIPTION)
@@ -166,7 +182,7 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's newest state after streaming the history through."""
     columns = ("last_update", *_DESCRIPTION, "comments", *LINE_KEY)
     sliced = readings_in_order(Dataset(spark, data_dir), *columns)
-    return replay(sliced, start_latest_state, "latest_state", clock=QUERY_CLOCK).drop(*LINE_KEY)
+    return replay(sliced, start_latest_state, "latest_state", clock=QUERY_CLOCK).drop(*LINE_KEY, ID_BUCKET)
 
 
 def stream_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import duration_text
@@ -17,14 +19,6 @@ def with_watermark(stream: DataFrame, delay: timedelta) -> DataFrame:
     return stream.withWatermark("publish_time", duration_text(delay))
 
 
-def where_after_watermark(stream: DataFrame, condition: Column) -> DataFrame:
-    """Filter a watermarked stream such that the rows left out still move its time on.
-
-    Spark pushes a filter below the watermark unless the filter depends on the event time.
-    """
-    return stream.where(F.when(condition, F.col("publish_time")).isNotNull())
-
-
 def drop_late(
     stream: DataFrame,
     size: timedelta = DEFAULT_RULES.window,
@@ -40,7 +34,24 @@ def drop_late(
     return windowed.withColumn("publish_time", F.timestamp_micros(F.unix_micros("publish_time")))
 
 
+def _first_of_each(keys: pa.Array) -> pa.Array:
+    columns = pa.Table.from_struct_array(keys).flatten()
+    rows = np.arange(len(keys))
+    groups = columns.append_column("_row", [rows]).group_by(columns.column_names, use_threads=False)
+    return pa.array(np.isin(rows, groups.aggregate([("_row", "min")])["_row_min"]))
+
+
+def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`dropDuplicates` for a key that may hold a large share of the rows.
+
+    On a stream, Spark sends all copies of a key to one task. So repeats within each Arrow batch are first
+    dropped where they were read. Only the key's columns pass through Python for that.
+    """
+    is_first = F.arrow_udf(_first_of_each, "boolean").asNondeterministic()
+    return stream.where(is_first(F.struct(*key))).dropDuplicates(list(key))
+
+
 def dedup_stream(windowed: DataFrame, key: Sequence[str] = MEASUREMENT_KEY) -> DataFrame:
     """Pass one reading per `window` and key, as soon as it arrives. Refused lines pass once each."""
     keyed = windowed.withColumn("_refused_line", refused_line(windowed))
-    return keyed.dropDuplicates(["window", *key, "_refused_line"]).drop("_refused_line")
+    return drop_repeats(keyed, ["window", *key, "_refused_line"]).drop("_refused_line")

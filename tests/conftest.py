@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from roadflow.session import build_session, temporary_settings
-from roadflow.sinks.tables import scratch_database
+from roadflow.sinks.catalog import scratch_database
 from tests.awkward import write_awkward_tables
 from tests.streams import Restarting
 
@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

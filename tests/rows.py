@@ -87,10 +87,13 @@ def frame(spark: SparkSession, rows: Iterable[dict], schema: str = schemas.READI
     return spark.createDataFrame(arrow(rows, schema), schema)
 
 
-def write_rows(folder: Path, rows: Iterable[dict], schema: str) -> str:
-    """Add one Parquet file to a folder."""
+def write_rows(folder: Path, rows: Iterable[dict], schema: str, landed: str | None = None) -> str:
+    """Add one Parquet file to a folder, dated now or as `landed`."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow(rows, schema), folder / f"part-{next(_numbers):06d}.parquet")
+    path = folder / f"part-{next(_numbers):06d}.parquet"
+    pq.write_table(arrow(rows, schema), path)
+    if landed:
+        os.utime(path, (instant(landed).timestamp(),) * 2)
     return str(folder)
 
 

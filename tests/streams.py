@@ -5,7 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.sinks.tables import read_table
+from roadflow.sinks.catalog import read_table
 from tests.rows import write_rows
 
 
@@ -28,9 +28,9 @@ class Restarting:
         self.progress = query.lastProgress
         return self.table()
 
-    def send(self, *rows: dict) -> DataFrame:
+    def send(self, *rows: dict, landed: str | None = None) -> DataFrame:
         """Deliver one batch and return the job's table."""
-        write_rows(self.inbox, rows, self._schema)
+        write_rows(self.inbox, rows, self._schema, landed)
         return self.run()
 
     def redo_last_batch(self) -> DataFrame:

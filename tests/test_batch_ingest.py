@@ -24,7 +24,7 @@ from roadflow.plans.ingest.traffic import (
 )
 from roadflow.rules import Rules
 from roadflow.sinks.screened import RefusedRowError
-from roadflow.sinks.tables import read_table
+from roadflow.sinks.catalog import read_table
 from tests.rows import CLOCK, clock, frame, instant, line, message, reading, snapshot, values, write_rows
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from roadflow import schemas
 from roadflow.cli import build_parser, main
-from roadflow.sinks.tables import read_table
+from roadflow.sinks.catalog import read_table
 from tests.rows import CLOCK, instant, line, message, reading, values, write_rows
 
 

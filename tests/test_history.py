@@ -3,10 +3,11 @@ from datetime import date
 import pytest
 
 from roadflow import schemas
+from roadflow.operators.dedup import distinct_by_key
 from roadflow.plans.history import merges
 from roadflow.plans.history.derived import compact
 from roadflow.plans.ingest.incremental import DailyLoad
-from roadflow.sinks.tables import read_table
+from roadflow.sinks.catalog import read_table
 from tests.rows import CLOCK, clock, frame, instant, line, message, reading, road, values
 
 
@@ -50,7 +51,7 @@ def test_merging_an_archive_again_adds_nothing(spark, database):
 def test_reloading_a_day_leaves_the_files_of_other_days(spark, database):
     stored = [reading(1, "2024-03-16 09:00", 1), reading(1, "2024-03-17 09:00", 2)]
     speeds = merges.open_daily_speeds(spark, database, "speeds")
-    speeds.replace_days(merges.daily_speed_rows(frame(spark, stored)))
+    speeds.replace(merges.daily_speed_rows(frame(spark, stored)))
 
     def files_of_other_day():
         return [path for path in speeds.read().inputFiles() if "2024-03-16" in path]
@@ -73,6 +74,12 @@ def test_compaction_takes_any_key_and_order(spark):
     assert values(compacted, "street", "speed", "sightings") == [(None, 4, 2), ("Oak", 7, 1)]
 
 
+def test_without_an_order_any_whole_row_stands_for_its_key(spark):
+    rows = [reading(1, "10:00", speed, street=str(speed)) for speed in (4, 9)]
+    [(speed, street)] = values(distinct_by_key(frame(spark, rows), ["segment_id"]), "speed", "street")
+    assert street == str(speed)
+
+
 class TestDailyLoad:
     DAYS = [date(2024, 3, day) for day in (15, 16, 17)]
     LOG = [(DAYS[0], 1, 0, 1, 1), (DAYS[1], 2, 1, 1, 2), (DAYS[2], 0, 1, 0, 2)]
@@ -100,12 +107,22 @@ class TestDailyLoad:
         assert values(load.log.read()) == self.LOG
         assert values(load.readings.read(), "speed") == [1, 2]
 
+    @pytest.mark.parametrize("runs", [[1, 2], [2]], ids=["run again", "only the next date"])
+    def test_a_delivery_after_its_dates_run_is_still_loaded(self, spark, database, inputs, runs):
+        messages, deliveries = inputs
+        load = DailyLoad(spark, database, "readings", CLOCK)
+        load.run(messages, deliveries.where("message_id != 'late'"), self.DAYS[1])
+        for run in runs:
+            load.run(messages, deliveries, self.DAYS[run])
+        assert values(load.log.read()) == self.LOG
+        assert values(load.readings.read(), "speed") == [1, 2]
+
     def test_an_interrupted_run_can_be_repeated(self, spark, database, inputs, monkeypatch):
         def crash(*_):
             raise OSError("lost before the log was written")
 
         interrupted = DailyLoad(spark, database, "readings", CLOCK)
-        monkeypatch.setattr(interrupted.log, "append", crash)
+        monkeypatch.setattr(interrupted.log, "replace", crash)
         with pytest.raises(OSError):
             interrupted.run(*inputs, self.DAYS[1])
 

@@ -1,14 +1,19 @@
 import pytest
 
+from roadflow import schemas
 from roadflow.plans.ingest.landing import (
+    header_mapped_load,
+    labelled_csv_scan,
+    publish_snapshots,
     run_header_mapped_load,
     run_labelled_scan,
     run_snapshot_publisher,
 )
 from roadflow.plans.ingest.traffic import run_batch_ingest
 from roadflow.sinks.screened import RefusedRowError
-from roadflow.sinks.tables import read_table
-from tests.rows import CLOCK, instant, land, line, snapshot, values
+from roadflow.sinks.catalog import read_table
+from roadflow.streaming.ingest import snapshot_folder_ingest
+from tests.rows import CLOCK, instant, land, line, snapshot, values, write_rows
 
 
 def test_each_file_is_published_once_with_its_landing_time(spark, database, tmp_path):
@@ -57,3 +62,17 @@ def test_files_without_the_needed_columns_are_quarantined(spark, database, tmp_p
         ("error.csv", "<html>"),
         ("good.csv", "short"),
     ]
+
+
+def test_the_longest_legal_names_are_restored(spark, tmp_path):
+    names = sorted(["道" * 83 + "ab.csv", "%@ :*" * 51, "_" + "x" * 254])
+    files = [
+        {"file_name": name, "modified_time": instant("12:00"), "file_text": snapshot(line(segment_id=number))}
+        for number, name in enumerate(names, start=1)
+    ]
+    empty = files[0] | {"file_name": "😀" * 63, "file_text": ""}
+    write_rows(tmp_path / "snapshot_files.parquet", [*files, empty], schemas.SNAPSHOT_FILES)
+    assert values(publish_snapshots(spark, str(tmp_path)), "message_id") == [*names, empty["file_name"]]
+    for query in (labelled_csv_scan, header_mapped_load):
+        assert values(query(spark, str(tmp_path)), "file_name") == names
+    assert values(snapshot_folder_ingest(spark, str(tmp_path)), "segment_id") == [1, 2, 3]

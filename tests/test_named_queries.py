@@ -14,6 +14,8 @@ QUERIES = named_queries()
 # These may return any of several results. The named modules test what must hold for them.
 OPEN_RESULTS = {
     "test_streaming_ingest": {"stream_ingest", "snapshot_folder_ingest"},
+    "test_consolidation": {"source_consolidation"},
+    "test_upkeep": {"table_upkeep"},
     "test_estimates": {
         "approx_speed_percentiles",
         "approx_reading_age",

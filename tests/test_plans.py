@@ -1,10 +1,14 @@
 """The properties of the physical plans on which the jobs' cost at scale rests."""
 
 import re
+from datetime import date
 
 import pytest
 
+from roadflow.folders import scratch_folder
 from roadflow.operators.dedup import observations
+from roadflow.plans.history.derived import compact
+from roadflow.plans.ingest.incremental import delivered_on
 from roadflow.plans.ingest.staging import malformed_lines
 from roadflow.plans.ingest.traffic import traffic_batch
 from roadflow.plans.quality.feed import account_for_lines
@@ -65,3 +69,20 @@ def test_no_shuffle_gathers_a_whole_segment(spark, sample_dir, plan_of, name):
 def test_rankings_are_cut_down_before_the_shuffle(spark, sample_dir, plan_of, name):
     plan = plan_of(named_queries()[name](spark, sample_dir))
     assert len(re.findall("WindowGroupLimit.*Partial", plan)) == plan.count("+- Window [")
+
+
+def test_compaction_shuffles_and_sorts_its_wide_rows_once(data, plan_of, as_if_large):
+    wide, narrow, _ = plan_of(compact(data.readings())).split("FileScan")
+    assert wide.count("Exchange") == 1
+    assert narrow.count("Exchange") == 2
+
+
+def test_notices_are_compared_without_reading_the_history_again(spark, sample_dir, plan_of):
+    assert "segment_readings" not in plan_of(named_queries()["comment_impact"](spark, sample_dir))
+
+
+def test_a_daily_run_filters_the_older_topic_within_its_scan(spark, data, plan_of):
+    inputs = data.read("feed_messages"), data.deliveries(), date(2024, 3, 12)
+    steps = plan_of(delivered_on(*inputs, scratch_folder(spark, "test"))).strip().splitlines()
+    older = max(at for at, step in enumerate(steps) if "feed_messages" in step)
+    assert "BroadcastHashJoin" in steps[older - 2]

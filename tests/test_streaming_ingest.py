@@ -2,16 +2,19 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from roadflow import schemas
-from roadflow.plans.ingest.traffic import load_readings
+from roadflow.plans.ingest.traffic import create_dated_table, load_readings, traffic_batch, traffic_fields
 from roadflow.rules import Rules
-from roadflow.sources.messages import messages_from_records, topic_options
+from roadflow.sinks.tables import Table
+from roadflow.sources.messages import Intake, messages_from_records, topic_options
 from roadflow.specs import spec_sql
 from roadflow.streaming import ingest
-from roadflow.streaming.panes import start_live_panes
+from roadflow.streaming.panes import finish_live_panes, start_live_panes
+from roadflow.streaming.takeover import start_takeover
 from tests.compare import run_sql, sorted_rows
-from tests.rows import CLOCK, frame, instant, land, line, message, reading, snapshot, values
+from tests.rows import CLOCK, frame, instant, land, line, message, reading, snapshot, values, write_rows
 
 
 def sent(published, segment_id, speed=18):
@@ -106,19 +109,75 @@ def test_window_and_lateness_are_parameters(stream):
     assert job.state_rows() == 2
 
 
-def test_windows_fire_on_time_and_again_for_late_rows(stream):
-    job = stream(start_live_panes, schemas.MESSAGES, clock=CLOCK, shards=3)
+def test_windows_fire_on_time_again_for_late_pulls_and_at_the_end(spark, database, stream):
+    job = stream(start_live_panes, schemas.DELIVERED, clock=CLOCK)
 
-    def fired(table):
-        return values(table.where(table.window_start == instant("12:00")), "speed", "timing")
+    def pull(arrived, *messages):
+        return [sent | {"arrival_time": instant(arrived)} for sent in messages]
 
-    assert fired(job.send(sent("12:00:50", 1, speed=2), sent("12:00:59.999", 2, speed=3))) == []
-    on_time = [(1, "on_time"), (3, "on_time")]
-    assert fired(job.send(sent("12:00:10", 1, speed=1), message("12:01", payload=""))) == on_time
-    late = [sent("12:00:20", 1, speed=4), sent("12:00:30", 1, speed=5), sent("12:06", 9)]
-    assert fired(job.send(*late)) == [*on_time, (4, "late")]
-    assert fired(job.send(sent("12:00:59", 3, speed=6))) == [*on_time, (4, "late")]
-    assert job.state_rows() == 1
+    first = pull("13:00", sent("12:00:50", 1, speed=2), sent("12:00:59.999", 2, speed=3))
+    second = pull("13:01", sent("12:00:10", 1, speed=1), message("12:01", "junk"))
+    assert values(job.send(*first, *second), "speed") == []
+    assert values(job.send(*pull("13:02", sent("12:00:30", 1, speed=5))), "speed") == [1, 3]
+    rest_of_pull = pull("13:02", sent("12:00:20", 1, speed=4), sent("12:06", 9, speed=7))
+    job.send(*rest_of_pull, *pull("13:03", sent("12:00:59", 3, speed=6)))
+    assert values(job.redo_last_batch(), "speed") == [1, 3, 4]
+
+    for _ in range(2):
+        finish_live_panes(spark, database, "out", str(job.checkpoint), CLOCK)
+    assert job.table().dtypes == [(field.name, field.type) for field in traffic_fields()]
+    fired = [(1, None), (3, None), (4, instant("13:02")), (7, None)]
+    assert values(job.table("out_panes"), "speed", "late_arrival") == fired
+    assert values(job.table("out_quarantine"), "line_text") == ["junk"]
+
+
+def test_a_stream_fails_on_unset_values_but_not_on_malformed_lines(stream):
+    job = stream(ingest.start_stream_ingest, schemas.MESSAGES, clock=CLOCK, on_invalid="fail")
+    job.send(message("12:00", line(), "junk"))
+    with pytest.raises(StreamingQueryException, match="unset_speed"):
+        job.send(sent("12:01", 2), sent("12:01", 3, speed=-2))
+    assert values(job.table(), "segment_id") == [1]
+
+
+def test_a_dated_table_gets_one_partition_per_date(spark, database, stream):
+    create_dated_table(spark, database, "out")
+    job = stream(ingest.start_stream_ingest, schemas.MESSAGES, clock=CLOCK)
+    job.send(sent("2024-03-16 23:59", 1), sent("00:00", 2))
+    job.send(message("00:01", line(segment_id=3), "junk"))
+    partitions = Table(spark, database, "out").partitions()
+    assert partitions == ["publish_date=2024-03-16", "publish_date=2024-03-17"]
+    assert values(job.table().where("publish_date = '2024-03-17'"), "segment_id") == [2, 3]
+    assert values(job.table("out_quarantine"), "line_text") == ["junk"]
+
+
+def test_no_task_receives_all_copies_of_a_busy_key(stream):
+    job = stream(ingest.start_stream_ingest, schemas.MESSAGES, clock=CLOCK)
+    lines = [line(segment_id=1 if number % 3 == 0 else number + 1) for number in range(9000)]
+    assert job.send(message("12:00", *lines), sent("13:00", 1)).count() == 6002
+    # Spark counts the expired rows that reach its stateful step, which is behind the shuffle.
+    job.send(message("12:00", *lines))
+    assert 6000 < job.progress.stateOperators[0].numRowsDroppedByWatermark < 6010
+
+
+def test_a_takeover_works_off_the_backlog_without_gap_or_overlap(spark, database, stream):
+    spark.sql(f"CREATE TABLE {database}.out ({', '.join(f'{f.name} {f.type}' for f in traffic_fields())})")
+    earlier = [sent("11:59", 1), sent("12:00:19.999", 2, speed=1)]
+    traffic_batch(frame(spark, earlier, schemas.MESSAGES), CLOCK).write.insertInto(f"{database}.out")
+    intake = Intake(batch_limit=1, source_options={"pathGlobFilter": "part-*"})
+    job = stream(start_takeover, schemas.MESSAGES, handover=instant("12:00:20"), clock=CLOCK, intake=intake)
+    (job.inbox / "notes.txt").write_text("not a message")
+    write_rows(job.inbox, earlier, schemas.MESSAGES, landed="2020-01-01 00:00")
+    write_rows(job.inbox, [sent("12:00:20", 2), sent("12:00:20", 3)], schemas.MESSAGES, "2022-01-01 00:00")
+    job.send(sent("12:01", 2, speed=4))
+    assert job.progress.batchId == 2
+    assert values(job.redo_last_batch(), "segment_id", "speed") == [(1, 18), (2, 1), (2, 4), (3, 18)]
+
+
+def test_a_takeover_refuses_a_table_with_other_columns(spark, database, stream):
+    spark.sql(f"CREATE TABLE {database}.out (segment_id bigint)")
+    with pytest.raises(ValueError, match="columns do not match"):
+        stream(start_takeover, schemas.MESSAGES, handover=instant("12:00")).run()
+    assert [table.name for table in spark.catalog.listTables(database)] == ["out"]
 
 
 def test_topic_records_become_messages(spark):

@@ -5,11 +5,15 @@ import pytest
 from roadflow import schemas
 from roadflow.sources.dataset import Dataset
 from roadflow.specs import spec_sql
-from roadflow.streaming import alerts, metrics, replay, tracking
+from roadflow.streaming import alerts, metrics, panes, replay, tracking
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import CLOCK, frame, instant, line, message, reading, road, values
 
 
+def figures(table):
+    return values(table.drop(metrics.EPOCH_HOUR))
+
+
 def test_class_counts_are_revised_until_their_window_expires(stream):
     job = stream(metrics.start_class_counts, schemas.READINGS, clock=CLOCK)
     job.send(reading(1, "11:00", 5, "12:00:10"), reading(1, "11:00", 6, "12:00:20"))
@@ -20,8 +24,8 @@ def test_class_counts_are_revised_until_their_window_expires(stream):
         (instant("12:00"), "heavy", 2),
         (instant("12:06"), "heavy", 1),
     ]
-    assert values(job.redo_last_batch()) == expected
-    assert values(job.send(reading(3, "11:00", 5, "12:00:59"))) == expected
+    assert figures(job.redo_last_batch()) == expected
+    assert figures(job.send(reading(3, "11:00", 5, "12:00:59"))) == expected
     assert job.state_rows() == 2
 
 
@@ -43,10 +47,10 @@ def test_sliding_speeds_count_each_line_once(stream):
 def test_the_reject_alarm_follows_the_share_of_malformed_lines(stream):
     job = stream(metrics.start_reject_rate, schemas.MESSAGES)
     at_limit = message("12:01", *[line()] * 19, "junk")
-    assert values(job.send(message("12:00", payload=None))) == [(instant("12:00"), 1, 1, 0, 0, True)]
-    assert values(job.send(at_limit, at_limit)) == [(instant("12:00"), 2, 1, 19, 1, False)]
+    assert figures(job.send(message("12:00", payload=None))) == [(instant("12:00"), 1, 1, 0, 0, True)]
+    assert figures(job.send(at_limit, at_limit)) == [(instant("12:00"), 2, 1, 19, 1, False)]
     table = job.send(at_limit, message("12:04:59", "junk"))
-    assert values(table) == [(instant("12:00"), 3, 1, 19, 2, True)]
+    assert figures(table) == [(instant("12:00"), 3, 1, 19, 2, True)]
 
 
 def test_the_latest_state_does_not_depend_on_the_order_of_arrival(stream):
@@ -56,6 +60,14 @@ def test_the_latest_state_does_not_depend_on_the_order_of_arrival(stream):
     assert values(job.redo_last_batch(), "segment_id", "traffic") == [(1, "heavy"), (2, "medium")]
 
 
+def test_a_month_old_file_is_taken_and_only_changed_buckets_are_rewritten(stream):
+    job = stream(tracking.start_latest_state, schemas.READINGS, clock=CLOCK)
+    before = set(job.send(reading(1, "11:00", 5), reading(5000, "11:00", 5)).inputFiles())
+    table = job.send(reading(2, "11:00", 5), reading(5000, "10:00", 9), landed="2024-02-01 00:00")
+    assert values(table, "segment_id", "speed") == [(1, 5), (2, 5), (5000, 5)]
+    assert ["id_bucket=5" in file for file in before & set(table.inputFiles())] == [True]
+
+
 def test_every_sighting_renews_the_memory_and_old_ones_are_forgotten(spark, stream):
     job = stream(tracking.start_new_readings, schemas.READINGS, clock=CLOCK)
 
@@ -81,7 +93,7 @@ def test_a_reading_is_diverted_once_however_late_its_copy(spark, stream, as_if_l
     job = stream(tracking.start_register_check, schemas.READINGS, register=register)
     unknown = reading(3, "2024-03-01 08:00", 5)
     job.send(unknown, unknown, reading(1, "12:00", 5), reading(2, "12:00", 5, street=None))
-    job.send(unknown, reading(1, "12:00", 5, direction=None), reading(2, "12:00", 5))
+    job.send(unknown, reading(1, "12:00", 5, direction=None), reading(2, "12:00", 5), landed="12:00")
     assert values(job.redo_last_batch(), "segment_id", "problem") == [
         (1, "direction_differs"),
         (2, "street_differs"),
@@ -100,23 +112,28 @@ def test_open_alerts_survive_restarts(stream):
     assert values(table, "speed", "alert") == [(1, "raised"), (3, "raised"), (44, "cleared")]
 
 
-def test_any_row_moves_time_on_and_reveals_a_silence(stream):
+def test_any_row_moves_time_on_and_reveals_a_silence(spark, stream):
     job = stream(alerts.start_silence_alerts, schemas.READINGS)
     heard = [reading(1, "12:00", 5), reading(2, "12:00", 5), reading(1, "12:10", -1)]
     assert values(job.send(*heard, reading(0, "12:15", 5))) == []
-    table = job.send(reading(2, "12:15", 5), reading(0, "12:15:00.001", -2))
+    table = job.send(reading(2, "12:15", 5), reading(0, "12:15:00.000001", -2))
     assert values(table) == [(1, instant("12:00"), instant("12:15"))]
     table = job.send(reading(1, "18:00", 5))
     assert values(table, "segment_id", "last_heard") == [(1, instant("12:00")), (2, instant("12:15"))]
-    assert job.state_rows() == 1
+    [remembered] = (job.checkpoint / "carried").glob("2_*")
+    assert values(spark.read.parquet(str(remembered)), "segment_id") == [1]
 
 
 @pytest.mark.parametrize(
-    "query",
-    [alerts.stream_congestion_alerts, alerts.stream_silence_alerts, tracking.stream_new_readings],
-    ids=lambda query: query.__name__,
+    ("query", "table"),
+    [
+        (alerts.stream_congestion_alerts, "segment_readings"),
+        (alerts.stream_silence_alerts, "segment_readings"),
+        (tracking.stream_new_readings, "segment_readings"),
+        (panes.stream_live_panes, "feed_messages"),
+    ],
 )
-def test_results_do_not_depend_on_where_batches_are_cut(spark, awkward_dir, monkeypatch, query):
-    readings = replay.count_readings(Dataset(spark, awkward_dir), "segment_readings")
+def test_results_do_not_depend_on_where_batches_are_cut(spark, awkward_dir, monkeypatch, query, table):
+    readings = replay.count_readings(Dataset(spark, awkward_dir), table)
     monkeypatch.setattr(replay, "_READINGS_PER_CORE", readings / spark.sparkContext.defaultParallelism / 7)
     assert_same_rows(query(spark, awkward_dir), run_sql(spec_sql(query.__name__), awkward_dir))

@@ -3,118 +3,158 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from roadflow.folders import Folder, scratch_folder
-from roadflow.sinks.tables import (
-    AppendTable,
-    DailyTable,
-    ReplaceTable,
-    UpsertTable,
-    append_table,
-    create_database,
-    read_table,
-    superseded_folders,
-)
+from roadflow.folders import Folder, scratch_folder, unique_name
+from roadflow.sinks.catalog import create_database, read_table
+from roadflow.sinks.tables import ROWS_FOLDER, Table, append_table, replace_table
+from roadflow.sinks.upkeep import superseded_folders
 from tests.rows import values
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
+DAILY = "day date, n int"
 
 
 def failing_halfway(spark):
     return spark.range(8).where(F.assert_true(F.col("id") < 7, "lost").isNull())
 
 
+def days(spark, *pairs):
+    return spark.createDataFrame(pairs, DAILY).coalesce(1)
+
+
 def test_the_same_rows_appended_twice_are_doubled(spark, database):
     for _ in range(2):
-        table = append_table(spark.range(2), f"spark_catalog.{database}", "numbers")
-    assert values(table.read()) == [0, 0, 1, 1]
+        append_table(spark.range(2), f"spark_catalog.{database}", "numbers")
+    assert values(spark.sql(f"SELECT * FROM {database}.numbers")) == [0, 0, 1, 1]
 
 
-def test_other_columns_are_refused(spark, database):
+@pytest.mark.parametrize(
+    "layout", ["", "PARTITIONED BY (day)", "PARTITIONED BY (day, n)", "LOCATION '{}/a b'"]
+)
+def test_a_table_made_by_plain_sql_takes_appends(spark, database, tmp_path, layout):
+    spark.sql(f"CREATE TABLE {database}.own (note string, {DAILY}) {layout.format(tmp_path)}")
+    spark.sql(f"INSERT INTO {database}.own (note, day, n) VALUES ('old', DATE '{MONDAY}', 1)")
+    columns = read_table(spark, database, "own").dtypes
+    append_table(days(spark, (MONDAY, 1), (None, 2)).withColumn("note", F.lit("new")), database, "own")
+    table = read_table(spark, database, "own")
+    assert table.dtypes == columns
+    assert values(table, "note", "day") == [("new", None), ("new", MONDAY), ("old", MONDAY)]
+
+
+def test_other_columns_and_formats_are_refused(spark, database):
     table = append_table(spark.range(2), database, "numbers")
     with pytest.raises(ValueError, match="columns do not match"):
         table.append(spark.range(2).select(F.col("id").cast("string")))
     with pytest.raises(ValueError, match="columns do not match"):
-        AppendTable(spark, database, "numbers", "id bigint, more int")
+        Table(spark, database, "numbers", "id bigint, more int")
+    with pytest.raises(ValueError, match="not partitioned by id"):
+        Table(spark, database, "numbers", "id bigint", by=["id"])
     with pytest.raises(ValueError, match="load id"):
         table.append(spark.range(2), "../elsewhere")
+    spark.sql(f"CREATE TABLE {database}.text (id bigint) USING csv")
+    with pytest.raises(ValueError, match="not a Parquet table"):
+        append_table(spark.range(2), database, "text")
+
+
+@pytest.mark.parametrize("write", [append_table, replace_table])
+def test_a_dropped_table_starts_empty(spark, database, write):
+    for _ in range(2):
+        table = write(spark.range(1), database, "numbers")
+    spark.sql(f"DROP TABLE {table.name}")
+    assert values(Table(spark, database, "numbers", "id bigint").read()) == []
 
 
 def test_an_interrupted_write_changes_nothing(spark, database):
     growing = append_table(spark.range(1), database, "growing")
-    replaced = ReplaceTable(spark, database, "replaced", "id bigint")
-    replaced.replace(spark.range(1))
+    replaced = replace_table(spark.range(1), database, "replaced")
     for write in (growing.append, replaced.replace):
         with pytest.raises(Exception, match="lost"):
             write(failing_halfway(spark))
     assert values(growing.read()) == values(replaced.read()) == [0]
 
 
-def test_a_forgotten_table_comes_back_without_unfinished_writes(spark, database):
-    table = AppendTable(spark, database, "numbers", "id bigint")
-    table.append(spark.range(0, 1), "a")
-    table.append(spark.range(1, 2), "b")
-    table.append(spark.range(2, 3), "b")
-    spark.range(9, 10).write.parquet((table.folder.fresh() / "load_id=c").path)
-    spark.sql(f"DROP TABLE {table.name}")
-    assert values(AppendTable(spark, database, "numbers", "id bigint").read()) == [0, 2]
-
-
-def test_a_table_is_replaced_from_itself_and_keeps_few_of_its_own_versions(spark, database):
-    earlier_run = ReplaceTable(spark, database, "counter", "id bigint")
-    earlier_run.replace(spark.range(1))
-    [inherited] = earlier_run.folder.finished()
-    table = ReplaceTable(spark, database, "counter", "id bigint")
+def test_a_load_that_broke_off_while_moving_is_completed_by_its_repeat(spark, database, monkeypatch):
+    def move_only_one(file, target):
+        monkeypatch.undo()
+        file.move_to(target)
+        raise OSError("lost")
+
+    monkeypatch.setattr(Folder, "move_to", move_only_one)
+    with pytest.raises(OSError):
+        Table(spark, database, "numbers", "id bigint").append(spark.range(4, numPartitions=4), "a")
+    table = Table(spark, database, "numbers")
+    table.append(spark.range(4, numPartitions=1), "a")
+    assert values(table.read()) == [0, 1, 2, 3]
+
+
+def test_forgotten_tables_come_back_without_unfinished_writes(spark, tmp_path):
+    def open_tables():
+        database = create_database(spark, f"db_{unique_name()}", str(tmp_path))
+        layouts = {"grown": [], "replaced": [], "daily": ["day"]}
+        return [Table(spark, database, name, DAILY, by) for name, by in layouts.items()]
+
+    grown, replaced, daily = open_tables()
+    for write in (grown.append, replaced.replace, daily.append):
+        write(days(spark, (MONDAY, 1), (TUESDAY, 2)))
+    for write in (grown.append, replaced.replace, daily.replace):
+        write(days(spark, (TUESDAY, 3)))
+    days(spark, (MONDAY, 9)).write.parquet(((grown.folder / "_loads").fresh() / ROWS_FOLDER).path)
+    assert [values(table.read(), "n") for table in open_tables()] == [[1, 2, 3], [3], [1, 3]]
+
+
+@pytest.mark.parametrize(("keep", "own_versions"), [(timedelta(hours=1), 5), (timedelta(0), 1)])
+def test_a_table_is_replaced_from_itself_and_keeps_versions_by_age(spark, database, keep, own_versions):
+    versions = replace_table(spark.range(1), database, "counter").folder / "_versions"
+    [inherited] = versions.finished()
+    table = Table(spark, database, "counter", keep=keep)
     for _ in range(5):
         table.replace(table.read().select((F.col("id") + 1).alias("id")))
     assert values(table.read()) == [5]
     assert inherited.exists()
-    assert len(table.folder.finished()) == 1 + ReplaceTable.KEPT_VERSIONS
+    assert len(versions.finished()) == 1 + own_versions
 
 
 def test_days_are_replaced_or_emptied_one_by_one(spark, database):
-    def rows(*pairs):
-        return spark.createDataFrame(pairs, "day date, n int")
-
-    table = DailyTable(spark, database, "daily", "day date, n int", by="day")
-    table.replace_days(rows((MONDAY, 1), (TUESDAY, 2)))
-    table.replace_days(rows((TUESDAY, 3)))
+    table = Table(spark, database, "daily", DAILY, by=["day"])
+    table.replace(days(spark, (MONDAY, 1), (TUESDAY, 2)))
+    table.replace(days(spark, (TUESDAY, 3)))
     assert values(table.read()) == [(MONDAY, 1), (TUESDAY, 3)]
-    table.replace_days(rows(), [MONDAY])
+    table.replace(days(spark), [MONDAY])
     assert values(table.read()) == [(TUESDAY, 3)]
 
 
+def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, database):
+    table = Table(spark, database, "daily", DAILY, by=["day"])
+    table.merge(days(spark, (MONDAY, 1), (TUESDAY, 2)), lambda stored, new: stored.union(new))
+    before = set(table.read().inputFiles())
+    table.merge(days(spark, (TUESDAY, 3)), lambda stored, new: stored.union(new))
+    assert values(table.read(), "n") == [1, 2, 3]
+    assert [str(MONDAY) in file for file in before & set(table.read().inputFiles())] == [True]
+
+
 def test_only_data_that_a_table_no_longer_shows_is_listed_as_superseded(spark, tmp_path):
     database = create_database(spark, "with_a_space", str(tmp_path / "a b"))
-    loads = AppendTable(spark, database, "loads", "id bigint")
-    versions = ReplaceTable(spark, database, "versions", "id bigint")
-    for number, load_id in enumerate("aba"):
-        loads.append(spark.range(number, number + 1), load_id)
-        versions.replace(spark.range(number, number + 1))
+    daily = Table(spark, database, "daily", DAILY, by=["day"])
+    daily.append(days(spark, (MONDAY, 0), (TUESDAY, 1)))
+    daily.replace(days(spark, (MONDAY, 2)))
+    for number in range(3):
+        replace_table(spark.range(number, number + 1), database, "versions")
 
     def superseded(table):
         folders = superseded_folders(spark, database, table, older_than=timedelta(0))
         return [values(spark.read.parquet(folder)) for folder in folders]
 
-    assert superseded("loads") == [[0]]
+    assert superseded("daily") == [[0]]
     assert superseded("versions") == [[0], [1]]
     assert superseded_folders(spark, database, "versions") == []
 
 
 def test_another_session_sees_a_replaced_table(spark, database):
-    table, reader = ReplaceTable(spark, database, "counter", "id bigint"), spark.newSession()
+    table, reader = Table(spark, database, "counter", "id bigint"), spark.newSession()
     for number in range(2):
         table.replace(spark.range(number, number + 1))
         assert values(read_table(reader, database, "counter")) == [number]
 
 
-def test_the_newest_revision_of_each_key_shows(spark, database):
-    first = spark.createDataFrame([("a", 1), (None, 1)], "key string, n int")
-    table = UpsertTable(spark, database, "totals", first.schema, ["key"])
-    table.upsert(first)
-    table.upsert(spark.createDataFrame([(None, 2), ("b", 1)], first.schema))
-    assert values(read_table(spark, database, "totals")) == [(None, 2), ("a", 1), ("b", 1)]
-
-
 def test_scratch_space_lies_in_the_configured_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "test").path.startswith(Folder(spark, root).qualified() + "/")

@@ -7,7 +7,7 @@ from roadflow.folders import scratch_folder
 from roadflow.operators.fields import Field
 from roadflow.sinks.screened import ScreenedSink
 from roadflow.sources.dataset import Dataset
-from roadflow.sources.files import fetch_files, list_files, restore_files
+from roadflow.sources.files import read_landing_folder, restore_files
 from tests.compare import assert_same_rows
 
 
@@ -33,4 +33,5 @@ def test_retried_restores_give_back_every_file_exactly(spark, awkward_dir):
     files = Dataset(spark, awkward_dir).snapshot_files()
     folder = scratch_folder(spark, "restored")
     restore_files(dying_once(files), folder, subfolder=F.length("file_name"))
-    assert_same_rows(fetch_files(list_files(spark, folder.path), folder.path), files)
+    found = read_landing_folder(spark, folder.path, scratch_folder(spark, "listing"))
+    assert_same_rows(found.select(*files.columns), files)
