@@ -56,6 +56,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-comments" or "category-social" do not say what the element itself is.
+_ABOUT_OTHERS = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 # Such numbers name no character, and Python refuses to read very long ones.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -99,7 +101,7 @@ def _new_element(name: str, attributes: str, parent: _Element, in_article: bool)
     element.may_wrap_page = name != "aside"
     if attributes and name not in ("html", "body"):
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+        names = _ABOUT_OTHERS.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
         words = {word.lower() for word in _NAME_WORD.findall(names)} - ({"header"} if in_article else set())
         is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         element.claims_content |= values.get("role") in ("article", "main")

@@ -56,7 +56,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _CHARACTER_COUNTS = {
     "n_symbols": r"[#*$%&|<>]",
     "n_capitals": r"\p{Lu}",
-    "n_letterless_words": r"[^\s\p{L}](?<!\S[^\s])[^\s\p{L}]*+(?!\S)",
+    "n_letterless_words": r"(?<!\S)[^\s\p{L}]++(?!\S)",
 }
 _LINE_COUNTS = {"n_bullet_lines": r"^\s*+[-*•‣◦]", "n_ellipsis_lines": r"[.…](?<=\.\.\.|…)\s*+\z"}
 _WINDOW = 3
