@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS = pa.schema(
-    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
 )
 _SYLLABLES = "ba ke li mo nu ra se ti vo wen".split()
 

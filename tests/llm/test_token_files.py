@@ -52,7 +52,8 @@ def test_small_shards_allow_random_access_and_survive_lost_tasks(spark, tmp_path
     rows = records(read_token_files(spark, str(tmp_path)), "start")
     assert [row["doc_id"] for row in rows] == [-1, 2, 3, 3, *range(10, 30), None]
     stream = [token for row in rows for token in row["token_ids"]]
-    assert [row["start"] + row["n_tokens"] - 1 for row in rows] == [i for i, t in enumerate(stream) if t == 50256]
+    ends = [at + 1 for at, token in enumerate(stream) if token == 50256]
+    assert [row["start"] + row["n_tokens"] for row in rows] == ends
 
     manifest = spark.read.parquet(str(tmp_path / "manifest")).collect()
     assert len(manifest) > 3
