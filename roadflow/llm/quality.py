@@ -4,7 +4,7 @@ The statistics follow Rae et al., "Scaling Language Models" (2021), appendix A.
 functions are used and nothing is shuffled, so the rules run as part of the scan.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -52,36 +52,44 @@ STOP_WORDS = """
     de la que el en y los se del las por un con una no su para es al lo
 """.split()
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is the ASCII space and the controls from tab to carriage return.
 _CHARACTER_COUNTS = {
     "n_symbols": r"[#*$%&|<>]",
     "n_capitals": r"\p{Lu}",
     "n_letterless_words": r"(?<!\S)[^\s\p{L}]++(?!\S)",
 }
-_LINE_COUNTS = {"n_bullet_lines": r"^\s*+[-*•‣◦]", "n_ellipsis_lines": r"[.…](?<=\.\.\.|…)\s*+\z"}
+_LINE_COUNTS = {"n_bullet_lines": r"^\s*+[-*•‣◦]", "n_ellipsis_lines": r"(?s)\A(?>.*\S)(?<=\.\.\.|…)"}
 _WINDOW = 3
 
 
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another, once or twice each. Entries must sort by their key."""
+
+    def twins(ordered: Column) -> Column:
+        firsts = F.filter(indices(F.size(ordered) - 1), lambda at: key(ordered[at]) == key(ordered[at + 1]))
+        return F.flatten(F.transform(firsts, lambda at: F.array(ordered[at], ordered[at + 1])))
+
+    return let(F.sort_array(entries), twins)
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs more than once.
 
-    Each window is written out with its position behind it, so that sorting brings equal ones together.
+    Windows are sorted by a hash, which clears most of them cheaply, and the rest by their words. Either
+    key is followed by the window's position.
     """
 
-    def entry(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW)), start.cast("string"))
-
-    def places_with_twin(windows: Column) -> Column:
-        firsts = F.filter(indices(F.size(windows) - 1), lambda at: windows[at] == windows[at + 1])
-        return F.flatten(F.transform(firsts, lambda at: F.array(at, at + 1)))
-
-    def covered(entries: Column) -> Column:
-        places = let(F.transform(entries, lambda e: F.substring_index(e, " ", _WINDOW)), places_with_twin)
-        starts = F.transform(places, lambda at: F.substring_index(entries[at], " ", -1).cast("int"))
-        spans = F.transform(starts, lambda start: F.array(*(start + step for step in range(_WINDOW))))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_WINDOW)]
 
-    return let(F.sort_array(F.transform(indices(F.size(words) - _WINDOW + 1), entry)), covered)
+    hashed = F.transform(indices(F.size(words) - _WINDOW + 1), lambda at: F.hash(*window(at)) * 2**32 + at)
+    suspects = F.array_distinct(_with_twin(hashed, lambda entry: F.shiftright(entry, 32)))
+    starts = F.transform(suspects, lambda entry: F.pmod(entry, 2**32))
+    spelled = F.transform(starts, lambda at: F.concat_ws(" ", *window(at), at.cast("string")))
+    repeated = _with_twin(spelled, lambda entry: F.substring_index(entry, " ", _WINDOW))
+    starts = F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
+    spans = F.transform(starts, lambda at: F.array(*(at + step for step in range(_WINDOW))))
+    return F.size(F.array_distinct(F.flatten(spans)))
 
 
 def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
@@ -109,8 +117,8 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
     def split(text: Column) -> Column:
-        words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-        lines = matching(F.split(text, "\n"), _WORD)
+        words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+        lines = matching(F.split(text, "\n"), r"\S")
         return let(F.array(words, lines), lambda parts: count(text, parts[0], parts[1]))
 
     return let(text, split)

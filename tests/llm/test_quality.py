@@ -61,4 +61,4 @@ def test_the_table_of_rules_is_the_callers(spark):
 def test_the_rules_run_within_the_scan(spark, sample_dir):
     for rows in (document_quality(spark, sample_dir), filter_quality(read_table(spark, sample_dir))):
         assert not re.search("Python|Arrow|Exchange|Generate", plan_of(rows))
-        assert plan_of(rows).count("sort_array") == 1
+        assert plan_of(rows).count("regexp_replace") == 1, "the words are found once"
