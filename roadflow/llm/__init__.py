@@ -1,6 +1,8 @@
 """Preparing a text corpus for training language models. Nothing else in the library depends on this.
 
-Operators take a DataFrame of documents, which has `doc_id` and `text`. Unless one says otherwise, a
-null text counts as empty, every input row gives one output row, other columns pass through, and an
-input column with the name of a result column is replaced by it.
+Operators take a DataFrame of documents, which has `doc_id` and `text`. Unless one says otherwise:
+
+- Every input row gives one output row, even if it is repeated or has a null id, so no rows give none.
+- A null text counts as empty. A text is always worked on whole, and only needs to fit in a task's memory.
+- Other columns pass through, whatever their names. One with the name of a result column is replaced.
 """

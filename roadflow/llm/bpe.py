@@ -114,7 +114,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, offsets: bool = True) -> Data
     """Add the `token_ids` and `n_tokens` of each whole text, by a definition from `load_vocabulary`.
 
     No special tokens are added; a null or empty text has no tokens. With `offsets`, `token_starts`
-    and `token_ends` give each token's characters. Tokens that share a character both cover it.
+    and `token_ends` give each token's characters. Tokens that share a character both cover it. Repeated
+    rows are encoded one by one, and input columns with these names are replaced.
     """
     spark = docs.sparkSession
     encoder = once_per_worker(spark, Encoder, vocabulary)

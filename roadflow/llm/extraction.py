@@ -113,7 +113,8 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """Add the main `text` of each page's whole `html`, and its `n_chars`. Nothing is shuffled.
 
     Character references are decoded, each block has single spaces, and blocks are joined by line feeds.
-    A page that is null or has nothing but furniture gives an empty text.
+    A page that is null or has nothing but furniture gives an empty text. Of two equally good runs the first
+    is taken. Repeated rows are extracted one by one, and input columns with these names are replaced.
     """
 
     def extract(batch: pa.Array) -> pa.Array:

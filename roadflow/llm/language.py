@@ -174,7 +174,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, from the whole text alone, and its `score`: its share of the positive scores.
 
     Ties go to the language that sorts first. A text that is null or has no letter gets `und` and 0, as
-    does every text if the model has learned nothing.
+    does every text if the model has learned nothing. Input columns with these names are replaced.
     """
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not model.languages:

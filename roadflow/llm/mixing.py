@@ -112,5 +112,8 @@ def mix_sources(
     epochs: float = 1.0,
     seed: int = 0,
 ) -> DataFrame:
-    """The documents replicated at the `repetition_rates` of their `source`. Texts are shuffled once."""
+    """The documents replicated at the `repetition_rates` of their `source`. Texts are shuffled once.
+
+    Rows with a null id, text or source are drawn like any other, and no rows give an empty mix.
+    """
     return replicate(docs, repetition_rates(docs, weights, exponent, epochs), seed)

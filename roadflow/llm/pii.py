@@ -124,7 +124,10 @@ def _suspects(texts: pa.Array) -> list[str | None]:
 
 
 def find_pii(docs: DataFrame) -> DataFrame:
-    """Add `pii_spans`, the `Span`s of each whole text. A null or empty text has none."""
+    """Add or replace `pii_spans`, the `Span`s of each whole text, by start and then in the order of `KINDS`.
+
+    A null or empty text has none. Spans of different kinds may overlap. Repeated rows are scanned one by one.
+    """
 
     def find(texts: pa.Array) -> pa.Array:
         return pa.array([find_spans(text) if text else [] for text in _suspects(texts)], pa.list_(_SPAN))

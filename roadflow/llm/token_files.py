@@ -131,7 +131,7 @@ def write_token_files(
 
     A null or empty text gives the end id alone. Documents without an id come last, and those that share
     one are ordered by a hash of their text. A shard is closed once it has `shard_tokens` ids, and never
-    within a document. Other columns are ignored.
+    within a document. Other columns are ignored, and no rows give a folder that reads back as none.
     """
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")
