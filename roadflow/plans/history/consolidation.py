@@ -58,6 +58,7 @@ def consolidate(
     """Write the measurements of the topic, the landed files, the archive and the history to a new table.
 
     Text is parsed by position. Malformed lines and unset values go to the quarantine with their `origin`.
+    Running it again on the same table adds nothing.
     """
     texts = {"topic": (messages, "payload"), "files": (files, "file_text"), "archive": (archive, "line_text")}
     sources = {

@@ -86,7 +86,7 @@ def load_history(
     clock: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> None:
-    """Start the history table from typed readings. Running this again replaces only that first load."""
+    """Start the history table from typed readings. Running this again adds nothing."""
     measurements = first_per_measurement(usable_readings(readings, clock, rules))
     rows = measurements.select(*_MEASUREMENT_COLUMNS, F.lit("stored").alias("origin"))
     open_history(readings.sparkSession, database, table).append(rows, load_id="stored")

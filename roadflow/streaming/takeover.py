@@ -54,7 +54,8 @@ def start_takeover(
     """Append the messages published from `handover` (UTC) on to a table that holds the earlier ones.
 
     The earlier loader's clock is taken to have read `handover`. What it wrote in the window that spans the
-    handover is not written again. The backlog is worked off in batches of `intake.batch_limit`.
+    handover is not written again. The backlog is worked off in batches of `intake.batch_limit`. To spare
+    reading a long topic from its start, give a `startingTimestamp` before that window as a source option.
     """
     messages = read_message_stream(spark, source, intake).where(F.col("publish_time") >= instant_at(handover))
     sink = traffic_sink(spark, database, table, on_invalid)

@@ -158,7 +158,7 @@ def test_a_field_list_gives_schema_and_values(spark, database):
     load_field_table(frame(spark, rows), fields, database, "own", Rules(window=timedelta(minutes=5)))
     assert values(read_table(spark, database, "own")) == [(80, "55th", instant("11:05"), ["Oak"], [])]
     modes = [column.description for column in spark.catalog.listColumns(f"{database}.own")]
-    assert modes == ["required", "required", "nullable", "repeated", "repeated", None]
+    assert modes == ["required", "required", "nullable", "repeated", "repeated"]
     assert values(read_table(spark, database, "own_quarantine"), "reason") == ["missing: street"]
 
 

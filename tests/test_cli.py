@@ -17,12 +17,20 @@ def topic(tmp_path):
 def test_options_reach_the_job(spark, database, topic, tmp_path):
     main(
         f"stream-ingest --source {topic} --database {database} --checkpoint {tmp_path}/checkpoint "
-        "--job-name north-side --clock 2024-03-18 --window 5m --heavy-max 18 --trigger available-now".split()
+        "--job-name north-side --clock 2024-03-18 --window 5m --heavy-max 18 --trigger available-now "
+        "--batch-limit 1 --source-options pathGlobFilter=*.parquet".split()
     )
     table = read_table(spark, database, "north_side")
     assert values(table, "traffic", "processing_time") == [("heavy", CLOCK)]
 
 
+def test_a_dated_table_is_loaded_and_kept_up(spark, database, topic, capsys):
+    for job in ("create-dated-table", f"batch-ingest --source {topic}", "keep-up --retention 3d"):
+        main(f"{job} --database {database} --table live".split())
+    assert capsys.readouterr().out == "2024-03-17 expired\n"
+    assert read_table(spark, database, "live").isEmpty()
+
+
 def test_a_run_date_is_read_as_a_date(spark, database, topic, tmp_path):
     delivered = [{"message_id": "a", "arrival_time": instant("12:01")}]
     deliveries = write_rows(tmp_path / "log", delivered, schemas.DELIVERIES)
@@ -30,7 +38,7 @@ def test_a_run_date_is_read_as_a_date(spark, database, topic, tmp_path):
         f"incremental-ingest --source {topic} --deliveries {deliveries} --database {database} "
         "--table readings --run-date 2024-03-17".split()
     )
-    assert values(read_table(spark, database, "readings_runs")) == [(date(2024, 3, 17), 1, 0, 1, 1)]
+    assert values(read_table(spark, database, "readings_runs")) == [(1, 0, 1, 1, date(2024, 3, 17))]
 
 
 def test_one_job_reads_the_table_of_another(spark, database, topic):

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from roadflow import schemas
-from roadflow.operators import patches
+from roadflow.operators import patches, routes
 from roadflow.operators.components import connected_groups
 from roadflow.plans.network.connectivity import find_networks
 from roadflow.plans.network.driving import miles_to_jam, reachable_within
@@ -103,17 +103,20 @@ def test_miles_to_the_nearest_jam(spark, town):
     assert dict(values(miles_to_jam(frame(spark, town, schemas.REGISTER)))) == expected
 
 
-def test_a_jam_is_found_at_the_end_of_a_very_long_road(spark):
+def test_a_jam_is_found_at_the_end_of_a_very_long_road_one_patch_at_a_time(spark, monkeypatch):
+    revisited, settle = [], routes._settled_again
+    monkeypatch.setattr(routes, "_settled_again", lambda *a: revisited.append(len(a[2])) or settle(*a))
     rows = chain(20_000)
     rows[-1]["speed"] = 3
     found = dict(values(miles_to_jam(frame(spark, rows, schemas.REGISTER))))
     assert [found[row["segment_id"]] for row in reversed(rows)] == [n / 2 for n in range(20_000)]
+    assert revisited == [*[1] * 7, 7]
 
 
 def test_quickest_routes_within_the_limit(spark, town):
     drivable = [row for row in town if (row["speed"] or 0) > 0]
-    routes = cheapest_routes(drivable, lambda row: 3600 * row["segment_length"] / row["speed"])
-    expected = {pair: time for pair, time in routes.items() if pair[0] != pair[1] and time < 300.5}
+    times = cheapest_routes(drivable, lambda row: 3600 * row["segment_length"] / row["speed"])
+    expected = {pair: time for pair, time in times.items() if pair[0] != pair[1] and time < 300.5}
     found = values(reachable_within(frame(spark, town, schemas.REGISTER)))
     assert {(first, last): time for first, last, time in found} == pytest.approx(expected)
     assert len(found) == len(expected)
