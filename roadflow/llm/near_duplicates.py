@@ -19,18 +19,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.folders import Folder, save, scratch_folder
+from roadflow.folders import save, scratch_folder
 from roadflow.llm.batches import as_lists, flat_values, piecewise_udf
 from roadflow.llm.columns import free_name, row_key, text_of
 from roadflow.llm.signatures import band_keys, overlaps, shingle_sets, super_minhash
 from roadflow.llm.union_find import find_roots, local_roots
-from roadflow.session import temporary_settings
+from roadflow.llm.workspace import Workspace
+from roadflow.operators.skew import Measure, look_up, with_group_totals
+from roadflow.session import empty_frame, temporary_settings
 
 _PIECE_BYTES, _PIECE_ROWS = 1 << 19, 512
 # A set counts as so many shingles more, which also bounds the number of sets in a tile.
 _SET_OVERHEAD = 2000
 _SETTINGS = {
-    # Every step is written to a table, so its shuffle files are of no use afterwards.
+    # The result of every step is kept, so its shuffle files are of no use afterwards.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split the rows of a crowded bucket or group in a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -85,17 +87,16 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _shared_buckets(nodes: DataFrame, folder: Folder) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, work: Workspace) -> DataFrame:
     """The members of every bucket that has more than one, with the `least` of them."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    return members.join(save(buckets.where(F.col("size") > 1).drop("size"), folder), "bucket")
+    return members.join(work.save(buckets.where(F.col("size") > 1).drop("size")), "bucket")
 
 
-def _with_total_weight(nodes: DataFrame, group: str, folder: Folder) -> DataFrame:
-    """Add `<group>_weight`. The totals are saved apart, so that Spark can split a large group in the join."""
+def _with_total_weight(nodes: DataFrame, group: str, work: Workspace) -> DataFrame:
     totals = nodes.groupBy(group).agg(F.sum("weight").alias(f"{group}_weight"))
-    return nodes.join(save(totals, folder), group)
+    return look_up(nodes, work.hold(totals), [group], ["node"])
 
 
 def _block(total_weight: Column, similarity: Similarity, cut: int = 0) -> Column:
@@ -124,37 +125,36 @@ def _family_tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _unsettled(
-    members: DataFrame, sets: DataFrame, roots: DataFrame, similarity: Similarity, folder: Folder
+    members: DataFrame, sets: DataFrame, roots: DataFrame, similarity: Similarity, work: Workspace
 ) -> DataFrame:
     """The members of buckets that hold several groups and did not lie within one tile.
 
     Each has `is_stray`, and a `cell`: a bounded share of its family, in which the nodes of large groups are
     kept apart from the rest.
     """
-    grouped = sets.join(roots, "node", "left").select(
-        "node", "weight", "family", "family_weight", F.coalesce("parent", "node").alias("group")
-    )
+    rooted = sets.drop("shingles").join(roots, "node", "left")
+    grouped = work.save(rooted.withColumn("group", F.coalesce("parent", "node")).drop("parent"))
     is_large = F.col("group_weight") > similarity.tile_shingles
-    kinds = _with_total_weight(grouped, "group", folder).withColumn(
+    kinds = _with_total_weight(grouped, "group", work).withColumn(
         "kind", F.xxhash64("family", F.when(is_large, F.col("group")))
     )
     cell = F.xxhash64("kind", _block(F.col("kind_weight"), similarity))
-    placed = members.join(
-        save(_with_total_weight(kinds, "kind", folder).withColumn("cell", cell), folder), "node"
-    )
+    placed = work.hold(members.join(_with_total_weight(kinds, "kind", work).withColumn("cell", cell), "node"))
     was_one_tile = (F.min("family") == F.max("family")) & (F.max("family_weight") <= similarity.tile_shingles)
     buckets = placed.groupBy("bucket").agg(
-        F.max_by("group", "group_weight").alias("largest"),
+        F.max(F.struct("group_weight", "group"))["group"].alias("largest"),
         ((F.min("group") != F.max("group")) & ~was_one_tile).alias("is_open"),
     )
-    return placed.join(save(buckets.where("is_open"), folder), "bucket").select(
-        "bucket", "node", "cell", (F.col("group") != F.col("largest")).alias("is_stray")
+    return (
+        look_up(placed, work.hold(buckets.where("is_open")), ["bucket"], ["node"])
+        .where("is_open")
+        .select("bucket", "node", "cell", (F.col("group") != F.col("largest")).alias("is_stray"))
     )
 
 
-def _stray_tiles(unsettled: DataFrame, folder: Folder) -> DataFrame:
+def _stray_tiles(unsettled: DataFrame, work: Workspace) -> DataFrame:
     """The `node`s of each `tile` that pairs a cell of strays with a cell that it meets in a bucket."""
-    cells = save(unsettled.groupBy("bucket", "cell").agg(F.max("is_stray").alias("has_stray")), folder)
+    cells = work.hold(unsettled.groupBy("bucket", "cell").agg(F.max("is_stray").alias("has_stray")))
     pair = F.array_distinct(F.array(F.least("cell", "other"), F.greatest("cell", "other")))
     tiles = (
         cells.where("has_stray")
@@ -166,11 +166,13 @@ def _stray_tiles(unsettled: DataFrame, folder: Folder) -> DataFrame:
     return tiles.join(unsettled.select("cell", "node").distinct(), "cell").select("tile", "node")
 
 
-def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity, folder: Folder) -> DataFrame:
+def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
     """Link each node that has a near duplicate to the least node of its group, as its `parent`."""
-    members = save(_shared_buckets(nodes, folder), folder)
+    members = work.save(_shared_buckets(nodes, work))
+    if members.isEmpty():
+        return empty_frame(docs.sparkSession, "node long, parent long")
     families = members.groupBy("node").agg(F.min("least").alias("family"))
-    candidates = save(families.join(nodes.select("node", "first.key", "weight"), "node"), folder)
+    candidates = work.hold(families.join(nodes.select("node", "first.key", "weight"), "node"))
 
     def shingle(texts: pa.Array) -> pa.Array:
         hashes, bounds = shingle_sets(texts, similarity.width)
@@ -179,32 +181,29 @@ def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity, folder: Fo
     # Sets are larger than their texts, so they are made again, for the candidates only.
     shingles = piecewise_udf(docs.sparkSession, shingle, "array<long>", _PIECE_BYTES)(text_of())
     texts = docs.select(row_key().alias("key"), "text").dropDuplicates(["key"])
-    with_texts = _with_total_weight(candidates, "family", folder).join(texts, "key")
-    sets = save(with_texts.withColumn("shingles", shingles).drop("key", "text"), folder)
+    with_texts = _with_total_weight(candidates, "family", work).join(texts, "key")
+    sets = work.save(with_texts.withColumn("shingles", shingles).drop("key", "text"))
 
-    roots = find_roots(_verified_links(_family_tiles(sets, similarity), similarity), folder)
-    unsettled = save(_unsettled(members, sets, roots, similarity, folder), folder)
+    roots = find_roots(_verified_links(_family_tiles(sets, similarity), similarity), work)
+    unsettled = work.save(_unsettled(members, sets, roots, similarity, work))
     if unsettled.isEmpty():
         return roots
-    links = _verified_links(_stray_tiles(unsettled, folder).join(sets, "node"), similarity)
-    return find_roots(roots.unionByName(links), folder)
+    links = _verified_links(_stray_tiles(unsettled, work).join(sets, "node"), similarity)
+    return find_roots(roots.unionByName(links), work)
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `key`, `doc_id` and `n_shingles`, and the `first` document of its group."""
     spark = docs.sparkSession
-    work = scratch_folder(spark, "near_duplicates")
-    with temporary_settings(spark, _SETTINGS):
-        sketches = save(_sketches(docs, similarity), work)
-        nodes = save(_nodes(sketches), work)
+    with temporary_settings(spark, _SETTINGS), Workspace(spark, "near_duplicates") as work:
+        sketches = work.save(_sketches(docs, similarity))
+        nodes = work.save(_nodes(sketches))
         rooted = nodes.join(_roots(docs, nodes, similarity, work), "node", "left")
-        grouped = save(rooted.select("set_key", "first", F.coalesce("parent", "node").alias("group")), work)
-        firsts = save(grouped.groupBy("group").agg(F.min("first").alias("first")), work)
-        rows = sketches.join(grouped.drop("first").join(firsts, "group"), "set_key", "left")
-        first = F.coalesce(F.col("first").dropFields("lacks_id"), F.struct("doc_id", "key")).alias("first")
-        result = save(rows.select("key", "doc_id", "n_shingles", first), scratch_folder(spark, "groups"))
-    work.remove()
-    return result
+        grouped = work.hold(rooted.select("set_key", "first", F.coalesce("parent", "node").alias("group")))
+        firsts = with_group_totals(grouped, ["group"], ["set_key"], {"least": Measure(F.min("first"), F.min)})
+        first = F.coalesce(F.col("least").dropFields("lacks_id"), F.struct("doc_id", "key")).alias("first")
+        rows = sketches.join(firsts, "set_key", "left").select("key", "doc_id", "n_shingles", first)
+        return save(rows, scratch_folder(spark, "groups"))
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.folders import Folder, save
+from roadflow.llm.workspace import Workspace
+from roadflow.operators.skew import look_up
 
 
 def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -19,28 +20,27 @@ def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return parent
 
 
-def find_roots(links: DataFrame, folder: Folder) -> DataFrame:
+def find_roots(links: DataFrame, work: Workspace) -> DataFrame:
     """Turn links from a `node` to a lesser `parent` into one link per node, straight to its root.
 
     Each pass hangs both ends of a link under the least grandparent of its node, which unites trees and
     halves their paths at once. It keeps one minimum per node, so no group is ever gathered. Roots get
     no row.
     """
-    links = save(links, folder)
     while True:
-        parents = save(links.groupBy("node").agg(F.min("parent").alias("least")), folder)
-        tops = parents.join(parents.toDF("least", "above"), "least", "left").select(
-            "node", F.coalesce("above", "least").alias("top")
+        links = work.save(links)
+        parents = work.hold(
+            links.groupBy("node").agg(F.min("parent").alias("least"), F.max("parent").alias("greatest"))
         )
-        ends, moved = F.explode(F.array("node", "parent")), F.col("parent") != F.col("top")
-        rehung = save(
+        grandparents = parents.select(F.col("node").alias("least"), F.col("least").alias("above"))
+        tops = look_up(parents, grandparents, ["least"], ["node"]).select(
+            "node", "greatest", F.coalesce("above", "least").alias("top")
+        )
+        if tops.where(F.col("top") != F.col("greatest")).isEmpty():
+            return parents.select("node", F.col("least").alias("parent"))
+        links = (
             links.join(tops, "node")
-            .select(ends.alias("node"), F.col("top").alias("parent"), moved.alias("moved"))
+            .select(F.explode(F.array("node", "parent")).alias("node"), F.col("top").alias("parent"))
             .where(F.col("node") != F.col("parent"))
-            .groupBy("node", "parent")
-            .agg(F.max("moved").alias("moved")),
-            folder,
+            .distinct()
         )
-        links = rehung.drop("moved")
-        if rehung.where("moved").isEmpty():
-            return links

@@ -1,0 +1,26 @@
+"""The intermediate results of an operator with many steps."""
+
+from contextlib import ExitStack
+
+from pyspark.sql import DataFrame, SparkSession
+
+from roadflow.folders import save, scratch_folder
+from roadflow.session import cached
+
+
+class Workspace(ExitStack):
+    """Keeps results until its `with` block ends. Either way of keeping them survives lost executors."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        super().__init__()
+        self._folder = scratch_folder(spark, label)
+        self.callback(self._folder.remove)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write rows to the shared folder: for those that are costly to make, or end a long lineage."""
+        return save(rows, self._folder)
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Cache rows that are soon rebuilt from saved ones. They are made at once, so their size is known."""
+        self.enter_context(cached(rows)).count()
+        return rows

@@ -7,12 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roadflow.folders import scratch_folder
 from roadflow.llm import signatures
 from roadflow.llm.batches import bounds_of
 from roadflow.llm.near_duplicates import Similarity, group_near_duplicates
 from roadflow.llm.queries import near_duplicate_groups
 from roadflow.llm.union_find import find_roots
+from roadflow.llm.workspace import Workspace
 from tests.llm.corpus import corpus, numbered, records, stored, words
 from tests.rows import values
 
@@ -95,5 +95,6 @@ def test_estimates_are_unbiased_and_vary_less_than_with_independent_hashes():
 def test_a_long_path_in_no_order_gets_one_root(spark):
     path = random.Random(0).sample(range(60), 60)
     links = pa.table({"node": list(map(max, path, path[1:])), "parent": list(map(min, path, path[1:]))})
-    roots = find_roots(spark.createDataFrame(links), scratch_folder(spark, "test"))
-    assert values(roots) == [(node, 0) for node in range(1, 60)]
+    with Workspace(spark, "test") as work:
+        roots = values(find_roots(spark.createDataFrame(links), work))
+    assert roots == [(node, 0) for node in range(1, 60)]
