@@ -1,8 +1,8 @@
 """The daily load, which takes each message once however late or often it is delivered.
 
 It keeps three tables, all partitioned by run date: the readings, `<table>_messages`, the record of loaded
-messages, and the log `<table>_runs`. A run looks only at what earlier dates stored and replaces its own
-date in all three, the log last. So it can be repeated, whether it was finished or interrupted.
+messages, and the log `<table>_runs`. A run appends only what the first two lack, and then counts its log
+entry from them. So it can be repeated, whether it was finished or interrupted.
 """
 
 from datetime import date, datetime, time
@@ -74,34 +74,35 @@ class DailyLoad:
         That date is run again because it may not have been over. The dates before it were.
         """
         due = deliveries.where(~_since("arrival_time", run_date + DAY))
-        table_rows = 0
         if last := self.log.read().orderBy(F.desc("run_date")).first():
             due = due.where(_since("arrival_time", last.run_date))
-            table_rows = last.table_rows - last.rows_appended
-        for day in sorted(due.agg(F.collect_set(utc_date("arrival_time"))).first()[0]):
+        days = sorted(due.agg(F.collect_set(utc_date("arrival_time"))).first()[0])
+        table_rows = last.table_rows - last.rows_appended * (last.run_date in days) if last else 0
+        for day in days:
             table_rows += self._run_date(messages, deliveries, day, table_rows)
 
     def _run_date(self, messages: DataFrame, deliveries: DataFrame, day: date, rows_before: int) -> int:
-        """Load one date, log it unless it delivered no stored message, and return the rows appended."""
+        """Load one date, log it unless it delivered no stored message, and return its number of rows."""
         work = scratch_folder(self._spark, "daily_load")
         delivered = save(delivered_on(messages, deliveries, day, work), work)
-        in_reach = published_with(delivered, self._rules.window)
-        earlier, today = in_reach & (F.col("run_date") < day), F.col("run_date") == day
-        new = delivered.join(self.ledger.read().where(earlier), "message_id", "left_anti")
+        in_reach, today = published_with(delivered, self._rules.window), F.col("run_date") == day
+        recorded = self.ledger.read().where(in_reach)
+        earlier = recorded.where(F.col("run_date") < day)
+        new = delivered.join(earlier, "message_id", "left_anti")
         payloads = distinct_messages(messages.where(in_reach)).join(new, "message_id", "left_semi")
 
         def store(table: Table, rows: DataFrame) -> int:
-            table.replace(rows.withColumn("run_date", F.lit(day)), emptied=[day])
+            table.append(rows.withColumn("run_date", F.lit(day)))
             return table.read().where(today).count()
 
-        appended, loaded, seen = run_together(
+        appended, loaded, skipped = run_together(
             self._spark,
-            lambda: store(self.readings, self._unseen(payloads, self.readings.read().where(earlier))),
-            lambda: store(self.ledger, new),
-            delivered.count,
+            lambda: store(self.readings, self._unseen(payloads, self.readings.read().where(in_reach))),
+            lambda: store(self.ledger, delivered.join(recorded, "message_id", "left_anti")),
+            delivered.join(earlier, "message_id", "left_semi").count,
         )
-        if seen:
-            figures = map(F.lit, (day, loaded, seen - loaded, appended, rows_before + appended))
+        if loaded or skipped:
+            figures = map(F.lit, (day, loaded, skipped, appended, rows_before + appended))
             schema = self.log.read().schema
             self.log.replace(self._spark.range(1).select(*figures).toDF(*schema.names).to(schema))
         work.remove()

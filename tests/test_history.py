@@ -117,6 +117,14 @@ class TestDailyLoad:
         assert values(load.log.read()) == self.LOG
         assert values(load.readings.read(), "speed") == [1, 2]
 
+    def test_a_log_that_holds_only_the_newest_deliveries_takes_nothing_away(self, spark, database, inputs):
+        messages, deliveries = inputs
+        load = DailyLoad(spark, database, "readings", CLOCK)
+        for message_id in ("first", "late"):
+            load.run(messages, deliveries.where(deliveries.message_id == message_id), self.DAYS[1])
+        assert values(load.readings.read(), "speed") == [1, 2]
+        assert values(load.log.read(), "table_rows") == [1, 2]
+
     def test_an_interrupted_run_can_be_repeated(self, spark, database, inputs, monkeypatch):
         def crash(*_):
             raise OSError("lost before the log was written")
