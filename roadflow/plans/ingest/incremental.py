@@ -6,6 +6,7 @@ entry from them. So it can be repeated, whether it was finished or interrupted.
 """
 
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from roadflow.sinks.tables import Table
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
 from roadflow.sources.messages import read_deliveries, read_messages
 
+_DATES_AT_ONCE = 8
 _LEDGER = "message_id string, publish_time timestamp, run_date date"
 _LOG = (
     "run_date date, new_messages bigint, skipped_messages bigint, "
@@ -78,14 +80,26 @@ class DailyLoad:
             due = due.where(_since("arrival_time", last.run_date))
         days = sorted(due.agg(F.collect_set(utc_date("arrival_time"))).first()[0])
         table_rows = last.table_rows - last.rows_appended * (last.run_date in days) if last else 0
-        for day in days:
-            table_rows += self._run_date(messages, deliveries, day, table_rows)
+        for first in range(0, len(days), _DATES_AT_ONCE):
+            some, work = days[first : first + _DATES_AT_ONCE], scratch_folder(self._spark, "daily_load")
+            # What a date delivered does not depend on earlier runs, so a backlog is looked up side by side.
+            look_ups = (partial(self._look_up, messages, deliveries, day, work) for day in some)
+            for day, (delivered, in_reach) in zip(some, run_together(self._spark, *look_ups)):
+                table_rows += self._run_date(messages, delivered, in_reach, day, table_rows)
+            work.remove()
+
+    def _look_up(
+        self, messages: DataFrame, deliveries: DataFrame, day: date, work: Folder
+    ) -> tuple[DataFrame, Column]:
+        """A date's delivered messages, and a filter for the windows in which they were published."""
+        delivered = save(delivered_on(messages, deliveries, day, work), work)
+        return delivered, published_with(delivered, self._rules.window)
 
-    def _run_date(self, messages: DataFrame, deliveries: DataFrame, day: date, rows_before: int) -> int:
+    def _run_date(
+        self, messages: DataFrame, delivered: DataFrame, in_reach: Column, day: date, rows_before: int
+    ) -> int:
         """Load one date, log it unless it delivered no stored message, and return its number of rows."""
-        work = scratch_folder(self._spark, "daily_load")
-        delivered = save(delivered_on(messages, deliveries, day, work), work)
-        in_reach, today = published_with(delivered, self._rules.window), F.col("run_date") == day
+        today = F.col("run_date") == day
         recorded = self.ledger.read().where(in_reach)
         earlier = recorded.where(F.col("run_date") < day)
         new = delivered.join(earlier, "message_id", "left_anti")
@@ -105,7 +119,6 @@ class DailyLoad:
             figures = map(F.lit, (day, loaded, skipped, appended, rows_before + appended))
             schema = self.log.read().schema
             self.log.replace(self._spark.range(1).select(*figures).toDF(*schema.names).to(schema))
-        work.remove()
         return appended
 
     def _unseen(self, payloads: DataFrame, stored: DataFrame) -> DataFrame:
