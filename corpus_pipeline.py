@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.folders import save, scratch_folder
-from roadflow.llm.bpe import decode_tokens, encode_texts
-from roadflow.llm.columns import text_of
+from roadflow.llm.bpe import encode_texts
 from roadflow.llm.mixing import mix_sources
 from roadflow.llm.near_duplicates import drop_near_duplicates
 from roadflow.llm.pii import mask_pii
@@ -42,10 +41,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids` and `n_tokens`, with `round_trips` if they decode to it."""
-    vocabulary = load_vocabulary(MULTILINGUAL_RANKS)
-    decoded = decode_tokens(encode_texts(docs, vocabulary, offsets=False), vocabulary)
-    checked = decoded.withColumn("round_trips", F.col("decoded_text") == text_of())
-    return checked.drop("text", "decoded_bytes", "decoded_text")
+    return encode_texts(docs, load_vocabulary(MULTILINGUAL_RANKS), offsets=False, verify=True).drop("text")
 
 
 STAGES = [

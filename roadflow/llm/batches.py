@@ -80,6 +80,8 @@ def piecewise_udf(
         for batch in batches:
             for piece in pieces(lengths_of(batch), size, rows):
                 yield work(batch[piece])
+        # The worker outlives the task, and would carry Arrow's freed buffers into later stages.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)
 

@@ -110,24 +110,38 @@ def _offsets(texts: pa.Array, token_lengths: np.ndarray, bounds: np.ndarray) ->
     return [characters_begun[ends - token_lengths + 1] - 1 - earlier, characters_begun[ends] - earlier]
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, offsets: bool = True) -> DataFrame:
+def _decoded(table: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The joined bytes of each list of ids, by a `_token_table`."""
+    unknown = len(table) - 1
+    data, token_bounds = flat_bytes(table.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+    return as_binary(data, token_bounds[bounds])
+
+
+def encode_texts(docs: DataFrame, vocabulary: str, offsets: bool = True, verify: bool = False) -> DataFrame:
     """Add the `token_ids` and `n_tokens` of each whole text, by a definition from `load_vocabulary`.
 
     No special tokens are added; a null or empty text has no tokens. With `offsets`, `token_starts`
     and `token_ends` give each token's characters. Tokens that share a character both cover it. Repeated
     rows are encoded one by one, and input columns with these names are replaced.
+
+    With `verify`, the ids are decoded again and `round_trips` says whether they give the text. This takes
+    one Python worker per task, where following up with `decode_tokens` takes two.
     """
     spark = docs.sparkSession
     encoder = once_per_worker(spark, Encoder, vocabulary)
-    lengths = spark.sparkContext.broadcast(lengths_of(_token_table(vocabulary)))
+    table = spark.sparkContext.broadcast(_token_table(vocabulary))
     names = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
+    fields = dict.fromkeys(names, "array<int>") | ({"round_trips": "boolean"} if verify else {})
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, bounds = encoder().encode(texts)
-        columns = [ids, *_offsets(texts, lengths.value[ids], bounds)] if offsets else [ids]
-        return pa.StructArray.from_arrays([as_lists(column, bounds) for column in columns], names)
+        lists = [ids, *_offsets(texts, lengths_of(table.value)[ids], bounds)] if offsets else [ids]
+        columns = [as_lists(values, bounds) for values in lists]
+        if verify:
+            columns.append(pc.equal(_decoded(table.value, ids, bounds), texts.cast(pa.binary())))
+        return pa.StructArray.from_arrays(columns, list(fields))
 
-    schema = ", ".join(f"{name} array<int>" for name in names)
+    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     encoded = with_fields(docs, piecewise_udf(spark, encode, schema, PIECE_BYTES)(text_of()))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
@@ -142,9 +156,7 @@ def decode_tokens(rows: DataFrame, vocabulary: str) -> DataFrame:
     table = rows.sparkSession.sparkContext.broadcast(_token_table(vocabulary))
 
     def decode(lists: pa.Array) -> pa.Array:
-        ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(table.value) - 1
-        data, token_bounds = flat_bytes(table.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        return as_binary(data, token_bounds[bounds_of(lengths_of(lists))])
+        return _decoded(table.value, lists.flatten().fill_null(-1).to_numpy(), bounds_of(lengths_of(lists)))
 
     decoded = piecewise_udf(rows.sparkSession, decode, "binary", 1 << 18)(F.col("token_ids"))
     return rows.withColumn("decoded_bytes", decoded).withColumn("decoded_text", text_of("decoded_bytes"))

@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import json
 import os
 from pathlib import Path
 
@@ -82,3 +83,10 @@ def test_split_characters_and_unknown_ids_are_decoded(spark, ranks_vocabulary, b
 def test_a_vocabulary_that_loses_text_is_refused():
     with pytest.raises(ValueError, match="not a lossless"):
         load_vocabulary("word_bpe_49k.json")
+
+
+def test_verifying_notices_a_vocabulary_that_loses_text(spark, ranks_vocabulary):
+    lossy = json.dumps(json.loads(ranks_vocabulary) | {"normalizer": {"type": "Lowercase"}})
+    docs = corpus(spark, numbered(["plain café", "Plain café", None]))
+    encoded = records(bpe.encode_texts(docs, lossy, offsets=False, verify=True))
+    assert [row["round_trips"] for row in encoded] == [True, False, True]

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, corpus, data_folder, document, numbered, prose, records
+from tests.llm.corpus import ODD_TEXTS, corpus, data_folder, document, numbered, plan_of, prose, records
 
 
 def test_each_stages_decisions_reach_the_tokens(spark, tmp_path, ranks_vocabulary):
@@ -32,3 +32,9 @@ def test_every_stage_takes_odd_rows_and_none_and_keeps_their_columns(spark):
         assert result.toArrow().num_rows > 0
         assert result.dtypes == docs.dtypes or name == corpus_pipeline.STAGES[-1][0]
         assert stage(spark, docs.limit(0), "").collect() == []
+
+
+def test_tokens_are_encoded_and_verified_by_one_worker(spark):
+    tokens = corpus_pipeline.encode_tokens(spark, corpus(spark, numbered(ODD_TEXTS)), "")
+    assert plan_of(tokens).count("ArrowEvalPython") == 1
+    assert [row["round_trips"] for row in records(tokens)] == [True] * len(ODD_TEXTS)
