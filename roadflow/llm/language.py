@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.folders import save, scratch_folder
@@ -91,10 +91,10 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _examples(labelled: DataFrame, per_language: int, longest: int) -> tuple[list[str], DataFrame]:
-    """The languages, and the `label`, `grams` and `rank` of up to `per_language` distinct texts of each.
+def _candidates(labelled: DataFrame, per_language: int, longest: int) -> tuple[list[str], DataFrame]:
+    """The languages, and the `label` and `grams` of about twice `per_language` distinct texts of each.
 
-    A hash of the text first thins each language to about twice that number, so none is gathered whole.
+    They are those with the lowest `draw`, a hash of the text, so no language is gathered whole.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), text_of().alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
@@ -112,13 +112,22 @@ def _examples(labelled: DataFrame, per_language: int, longest: int) -> tuple[lis
         rows.select(label.alias("label"), "text")
         .where(draw < F.get(shares, "label"))
         .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(draw, "text")))
-        .where(F.col("rank") <= per_language)
         .repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        .select("label", "rank", to_grams(F.col("text")).alias("grams"))
+        .select("label", draw.alias("draw"), to_grams(F.col("text")).alias("grams"))
     )
 
 
+def _examples(candidates: DataFrame, per_language: int) -> DataFrame:
+    """The `per_language` candidates of each language with the lowest draws, and their `rank`.
+
+    Only a language's draws meet in one task. At most `per_language` ranks per language are broadcast.
+    """
+    lowest = F.slice(F.sort_array(F.collect_set("draw")), 1, per_language)
+    draws = candidates.groupBy("label").agg(lowest.alias("draws"))
+    ranks = draws.select("label", F.posexplode("draws").alias("rank", "draw"))
+    return candidates.join(F.broadcast(ranks), ["label", "draw"])
+
+
 def _normal_equations(
     examples: DataFrame, grams: np.ndarray, presence: np.ndarray, languages: Sequence[str]
 ) -> np.ndarray:
@@ -149,11 +158,11 @@ def fit_language_model(
     Rows without a language or without a letter are ignored. The `landmarks` are taken from all languages
     in turn; only their n-grams and a small square matrix are collected.
     """
-    languages, examples = _examples(labelled, per_language, longest)
+    languages, candidates = _candidates(labelled, per_language, longest)
     if not languages:
         return LanguageModel([], longest, np.empty(0, np.int32), np.empty((0, 0), np.float32))
     folder = scratch_folder(labelled.sparkSession, "languages")
-    examples = save(examples, folder)
+    examples = _examples(save(candidates, folder), per_language)
     chosen = examples.orderBy("rank", "label").limit(landmarks).select("grams").toArrow()
     chosen_grams, bounds = flat_values(chosen["grams"].combine_chunks())
     grams, rows = np.unique(chosen_grams, return_inverse=True)

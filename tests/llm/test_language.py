@@ -57,3 +57,16 @@ def test_with_every_example_a_landmark_it_is_plain_kernel_ridge_regression(spark
     found = records(language.identify_languages(corpus(spark, numbered(probes)), model))
     assert [row["lang_pred"] for row in found] == list(alphabets)
     assert [row["score"] for row in found] == pytest.approx(scores.max(1) / scores.clip(0).sum(1), abs=1e-4)
+
+
+def test_the_sample_is_bounded_per_language_and_ignores_partitioning(spark):
+    alphabets = {"aa": "abcdefghijkl", "bb": "абвгдежзиклм"}
+    texts = [(letter, name) for name, letters in alphabets.items() for letter in letters]
+    docs = corpus(spark, (document(number, text, lang=name) for number, (text, name) in enumerate(texts)))
+    whole, split = (
+        language.fit_language_model(rows, per_language=6, longest=1)
+        for rows in (docs.coalesce(1), docs.union(docs).repartition(5))
+    )
+    assert len(whole.grams) == 2 * 6 + 1, "one letter per sampled text, and the space"
+    assert whole.grams.tolist() == split.grams.tolist()
+    assert whole.weights == pytest.approx(split.weights, abs=1e-5)
