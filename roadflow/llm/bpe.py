@@ -117,28 +117,35 @@ def _decoded(table: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return as_binary(data, token_bounds[bounds])
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, offsets: bool = True, verify: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: str, offsets: bool = True, decode: bool = False, verify: bool = False
+) -> DataFrame:
     """Add the `token_ids` and `n_tokens` of each whole text, by a definition from `load_vocabulary`.
 
     No special tokens are added; a null or empty text has no tokens. With `offsets`, `token_starts`
     and `token_ends` give each token's characters. Tokens that share a character both cover it. Repeated
     rows are encoded one by one, and input columns with these names are replaced.
 
-    With `verify`, the ids are decoded again and `round_trips` says whether they give the text. This takes
-    one Python worker per task, where following up with `decode_tokens` takes two.
+    The ids can be decoded again at once: `decode` adds their `decoded_bytes`, and `verify` adds
+    `round_trips`, whether those are the text. This takes one Python worker per task, where following up
+    with `decode_tokens` takes two.
     """
     spark = docs.sparkSession
     encoder = once_per_worker(spark, Encoder, vocabulary)
     table = spark.sparkContext.broadcast(_token_table(vocabulary))
     names = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
-    fields = dict.fromkeys(names, "array<int>") | ({"round_trips": "boolean"} if verify else {})
+    fields = dict.fromkeys(names, "array<int>")
+    fields |= {"decoded_bytes": "binary"} if decode else {}
+    fields |= {"round_trips": "boolean"} if verify else {}
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, bounds = encoder().encode(texts)
         lists = [ids, *_offsets(texts, lengths_of(table.value)[ids], bounds)] if offsets else [ids]
         columns = [as_lists(values, bounds) for values in lists]
-        if verify:
-            columns.append(pc.equal(_decoded(table.value, ids, bounds), texts.cast(pa.binary())))
+        if decode or verify:
+            decoded = _decoded(table.value, ids, bounds)
+            columns += [decoded] if decode else []
+            columns += [pc.equal(decoded, texts.cast(pa.binary()))] if verify else []
         return pa.StructArray.from_arrays(columns, list(fields))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())

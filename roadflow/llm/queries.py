@@ -28,8 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str = "documents") ->
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, digests of its ids and of their decoding, and where they end."""
     vocabulary = load_vocabulary(MULTILINGUAL_RANKS, tokenizer_dir)
-    decoded = bpe.decode_tokens(bpe.encode_texts(read_table(spark, data_dir), vocabulary), vocabulary)
-    return decoded.select(
+    return bpe.encode_texts(read_table(spark, data_dir), vocabulary, decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

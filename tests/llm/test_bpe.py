@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from roadflow.llm import bpe
 from roadflow.llm.queries import MULTILINGUAL_RANKS, token_round_trip
 from roadflow.llm.vocabulary import load_vocabulary
-from tests.llm.corpus import ODD_TEXTS, corpus, numbered, records, stored
+from tests.llm.corpus import ODD_TEXTS, corpus, numbered, plan_of, records, stored
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHARACTERS = " \n\t\r.,'-a1é×я日😀\xa0\x85\x1c\N{EM SPACE}"
@@ -90,3 +90,11 @@ def test_verifying_notices_a_vocabulary_that_loses_text(spark, ranks_vocabulary)
     docs = corpus(spark, numbered(["plain café", "Plain café", None]))
     encoded = records(bpe.encode_texts(docs, lossy, offsets=False, verify=True))
     assert [row["round_trips"] for row in encoded] == [True, False, True]
+
+
+def test_decoding_at_once_takes_one_worker_and_equals_decoding_afterwards(spark, ranks_vocabulary):
+    encoded = bpe.encode_texts(corpus(spark, numbered(ODD_TEXTS)), ranks_vocabulary, decode=True, verify=True)
+    assert plan_of(encoded).count("ArrowEvalPython") == 1
+    expected = [((text or "").encode(), True) for text in ODD_TEXTS]
+    for rows in (encoded, bpe.decode_tokens(encoded, ranks_vocabulary)):
+        assert [(row["decoded_bytes"], row["round_trips"]) for row in records(rows)] == expected
