@@ -70,6 +70,12 @@ def pieces(lengths: np.ndarray, size: int, rows: int = 4096) -> Iterator[slice]:
         start = stop
 
 
+def released(batches: Iterator[T]) -> Iterator[T]:
+    """A task's batches. Afterwards Arrow returns its freed buffers, as the worker outlives the task."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def piecewise_udf(
     spark: SparkSession, work: Callable[[pa.Array], pa.Array], returns: str, size: int, rows: int = 4096
 ) -> Callable[[Column], Column]:
@@ -77,11 +83,9 @@ def piecewise_udf(
     prefer_small_batches(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in released(batches):
             for piece in pieces(lengths_of(batch), size, rows):
                 yield work(batch[piece])
-        # The worker outlives the task, and would carry Arrow's freed buffers into later stages.
-        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)
 

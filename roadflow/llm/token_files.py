@@ -32,6 +32,7 @@ from roadflow.llm.batches import (
     once_per_worker,
     pieces,
     prefer_small_batches,
+    released,
 )
 from roadflow.llm.bpe import PIECE_BYTES, Encoder
 from roadflow.llm.columns import text_of
@@ -141,7 +142,7 @@ def write_token_files(
 
     def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = _ShardBuilder(TaskContext.get().partitionId() * _NUMBERS_PER_TASK, percentile)
-        for batch in batches:
+        for batch in released(batches):
             for piece in pieces(lengths_of(batch["text"]), min(PIECE_BYTES, shard_tokens)):
                 ids, bounds = encoder().encode(batch["text"][piece])
                 ended = np.insert(ids.astype(np.uint32), bounds[1:], end_id)
@@ -164,7 +165,7 @@ def write_token_files(
 
 
 def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         for content, start in zip(batch["content"], batch["start"]):
             shard = Shard(content.as_py())
             shard_bounds = bounds_of(shard.documents["n_tokens"])
