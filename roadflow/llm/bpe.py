@@ -62,6 +62,9 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
+        # The library is given only new words, so its own cache would be all cost.
+        self._tokenizer.model._resize_cache(0)
+        self._token_lengths = lengths_of(_token_table(definition))
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
         # An added token that spans words, or looks at its neighbours, needs the text in one piece.
         self._by_words = not any(
@@ -70,11 +73,14 @@ class Encoder:
         )
 
     def _learn(self, words: pa.Array) -> None:
+        """Encode many words as one sequence, and tell their ids apart by the bytes that they cover."""
         learned = [self._ids]
-        for piece in pieces(lengths_of(words), 1 << 16, 512):
+        for piece in pieces(lengths_of(words), 1 << 16, 512 if self._by_words else 1):
             texts = words[piece].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            learned.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+            [run] = self._tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
+            ids, word_starts = np.array(run.ids, np.int32), bounds_of(lengths_of(words[piece]))[:-1]
+            starts = np.searchsorted(bounds_of(self._token_lengths[ids]), word_starts)
+            learned.append(as_lists(ids, np.append(starts, len(ids))))
         self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(learned)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
