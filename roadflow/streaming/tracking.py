@@ -63,7 +63,11 @@ def start_latest_state(
         with cached(newest_per_segment(batch.rows)) as arrived:
             touched = arrived.agg(F.collect_set(ID_BUCKET)).first()[0]
             stored = state.read().where(F.col(ID_BUCKET).isin(touched))
-            changed = merged(stored, arrived).join(stored, [*MEASUREMENT_KEY, *ARRIVAL_ORDER], "left_anti")
+            # A join would broadcast the stored entries, through the driver, with every batch.
+            both = arrived.withColumn("_is_new", F.lit(True)).unionByName(
+                stored.withColumn("_is_new", F.lit(False))
+            )
+            changed = newest_per_segment(both, "_is_new").where("_is_new").drop("_is_new")
             state.merge(changed, merged)
 
     return start_query(rows, upsert, checkpoint, trigger)
