@@ -147,7 +147,7 @@ def register_problems(readings: DataFrame, register: DataFrame) -> DataFrame:
         .when(~F.equal_null("direction", "registered_direction"), "direction_differs")
     )
     return (
-        look_up(readings, entries, ["segment_id"], LINE_KEY)
+        look_up(readings, entries, ["segment_id"], LINE_KEY, broadcast=False)
         .withColumn("problem", problem)
         .where(F.col("problem").isNotNull())
         .drop("registered")
@@ -168,14 +168,15 @@ def start_register_check(
     """Divert readings that disagree with the register to a table, for someone to look at.
 
     A copy may come at any distance in time, so the table itself says what was diverted before, and
-    the stream keeps no state. Only its files for the batch's publish times are read.
+    the stream keeps no state. Only its files for the batch's publish times are read. Neither they nor the
+    register are broadcast, since the driver would collect them anew for every batch.
     """
     readings = read_reading_stream(spark, source, intake).where(has_segment())
     sink = Table(spark, database, table, _DIVERTED)
 
     def divert(batch: MicroBatch) -> None:
         with cached(register_problems(batch.rows, register)) as problems:
-            earlier = sink.read().where(published_with(problems))
+            earlier = sink.read().where(published_with(problems)).hint("merge")
             sink.append(problems.join(earlier, list(LINE_KEY), "left_anti"), batch.load_id)
 
     checked = readings.select(*ARRIVAL_ORDER, "segment_id", *_DESCRIPTION)

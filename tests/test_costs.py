@@ -3,7 +3,7 @@
 from roadflow import schemas
 from roadflow.streaming import tracking
 from tests.executions import executions
-from tests.rows import CLOCK, reading, values
+from tests.rows import CLOCK, frame, reading, road, values
 
 
 def test_the_latest_state_is_never_broadcast_and_a_copy_rewrites_nothing(spark, stream):
@@ -15,3 +15,14 @@ def test_the_latest_state_is_never_broadcast_and_a_copy_rewrites_nothing(spark,
     assert actions and not any("BroadcastExchange" in action.plan for action in actions)
     assert values(table, "segment_id", "speed") == [(1, 9), (5000, 5)]
     assert ["id_bucket=5" in file for file in before & set(table.inputFiles())] == [True]
+
+
+def test_neither_the_register_nor_diverted_readings_are_broadcast(spark, stream):
+    register = frame(spark, [road(1, (0.0, 0.0), (1.0, 1.0))], schemas.REGISTER)
+    job = stream(tracking.start_register_check, schemas.READINGS, register=register)
+    unknown = reading(2, "12:00", 5)
+    job.send(unknown)
+    with executions(spark) as actions:
+        table = job.send(unknown, reading(1, "12:00", 5), reading(1, "12:00", 5, street="Ash"))
+    assert actions and not any("BroadcastExchange" in action.plan for action in actions)
+    assert values(table, "segment_id", "problem") == [(1, "street_differs"), (2, "unknown_segment")]
