@@ -13,6 +13,7 @@ from roadflow.operators.screening import usable_readings
 from roadflow.operators.series import CONTINUITY, find_runs
 from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import ARRIVAL_ORDER, LINE_KEY, MEASUREMENT_KEY
+from roadflow.session import bounded_tasks
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
 
 
@@ -113,4 +114,6 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which a sensor kept reporting one speed under new times."""
-    return constant_runs(observations(Dataset(spark, data_dir).readings()))
+    readings = Dataset(spark, data_dir).readings()
+    with bounded_tasks(readings):
+        return save(constant_runs(observations(readings)), scratch_folder(spark, "stuck_sensors"))

@@ -1,9 +1,12 @@
 """What jobs send to the driver, shuffle and hold in one task."""
 
-from roadflow import schemas
+import pytest
+
+from roadflow import schemas, session
+from roadflow.queries import named_queries
 from roadflow.streaming import tracking
 from tests.executions import executions
-from tests.rows import CLOCK, frame, reading, road, values
+from tests.rows import CLOCK, frame, line, message, reading, road, values, write_rows
 
 
 def test_the_latest_state_is_never_broadcast_and_a_copy_rewrites_nothing(spark, stream):
@@ -26,3 +29,53 @@ def test_neither_the_register_nor_diverted_readings_are_broadcast(spark, stream)
         table = job.send(unknown, reading(1, "12:00", 5), reading(1, "12:00", 5, street="Ash"))
     assert actions and not any("BroadcastExchange" in action.plan for action in actions)
     assert values(table, "segment_id", "problem") == [(1, "street_differs"), (2, "unknown_segment")]
+
+
+FILES = 11
+# Left to these settings, Spark reads all files in one task and shuffles them into one partition.
+ONE_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1g",
+    "spark.sql.files.minPartitionNum": "1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    "spark.sql.shuffle.partitions": "1",
+}
+
+
+@pytest.fixture(scope="module")
+def many_files_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("many_files")
+    times = [f"2024-03-{day} 08:{minute:02d}" for day in (13, 14) for minute in range(0, 60, 5)]
+    for segment_id in range(1, FILES + 1):
+        rows = [reading(segment_id, time, 20 + segment_id) for time in times]
+        write_rows(folder / "segment_readings.parquet", rows, schemas.READINGS)
+    text = {"file_name": "a", "file_text": line(), "line_text": line()}
+    write_rows(folder / "snapshot_files.parquet", [text], schemas.SNAPSHOT_FILES)
+    write_rows(folder / "archive_lines.parquet", [text], schemas.ARCHIVE_LINES)
+    write_rows(folder / "feed_messages.parquet", [message("12:00", line())], schemas.MESSAGES)
+    write_rows(folder / "road_segments.parquet", [road(1, (0.0, 0.0), (1.0, 1.0))], schemas.REGISTER)
+    return str(folder)
+
+
+def test_bounding_keeps_smaller_tasks_and_passes_over_unknown_sizes(spark):
+    of_unknown_size = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id bigint")
+    with session.temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        with session.bounded_tasks(of_unknown_size):
+            assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1024"
+            assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "8"
+
+
+BOUNDED = [
+    "stuck_sensors",
+]
+
+
+@pytest.mark.parametrize("name", BOUNDED)
+def test_a_larger_history_gives_more_tasks(spark, many_files_dir, monkeypatch, name):
+    monkeypatch.setattr(session, "_TASK_BYTES", 32 << 10, raising=False)
+    with session.temporary_settings(spark, ONE_TASK), executions(spark) as actions:
+        settings = spark.conf.getAll
+        named_queries()[name](spark, many_files_dir).collect()
+        assert spark.conf.getAll == settings
+    [tasks] = [action.tasks for action in actions if "segment_readings.parquet" in action.plan]
+    assert max(tasks) >= FILES and tasks[-1] > 1

@@ -12,6 +12,7 @@ from roadflow.plans.ingest.incremental import delivered_on
 from roadflow.plans.ingest.staging import malformed_lines
 from roadflow.plans.ingest.traffic import traffic_batch
 from roadflow.plans.quality.feed import account_for_lines
+from roadflow.plans.quality.sensors import constant_runs
 from roadflow.queries import named_queries
 from roadflow.session import temporary_settings
 from roadflow.sources.dataset import Dataset
@@ -65,6 +66,12 @@ def test_no_shuffle_gathers_a_whole_segment(spark, sample_dir, plan_of, name):
     assert not re.search(r"hashpartitioning\(segment_id#\w+, \d+\)|SinglePartition", plan)
 
 
+def test_constant_runs_take_one_scan_and_never_gather_a_whole_segment(data, plan_of):
+    plan = plan_of(constant_runs(observations(data.readings())))
+    assert plan.count("FileScan") == 1
+    assert not re.search(r"hashpartitioning\(segment_id#\w+, \d+\)|SinglePartition", plan)
+
+
 @pytest.mark.parametrize("name", ["traffic_map_as_of", "worst_segments_daily"])
 def test_rankings_are_cut_down_before_the_shuffle(spark, sample_dir, plan_of, name):
     plan = plan_of(named_queries()[name](spark, sample_dir))
