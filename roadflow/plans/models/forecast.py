@@ -19,6 +19,7 @@ from roadflow.operators.dedup import observations
 from roadflow.plans.models.linear import LinearModel, fit_least_squares, fit_logistic
 from roadflow.plans.models.profile import SpeedProfile, plausible, slot_speeds
 from roadflow.rules import DEFAULT_RULES, Rules
+from roadflow.session import bounded_tasks
 from roadflow.sinks.tables import replace_table
 from roadflow.sources.dataset import Dataset
 
@@ -124,9 +125,10 @@ def score_jam_risk(
 
 def train_outlook(readings: DataFrame, before: datetime, models: str, rules: Rules = DEFAULT_RULES) -> None:
     """Train the speed model and the jam model on what was measured before a time, into a new folder."""
-    slots = save(slot_speeds(observations(readings)), scratch_folder(readings.sparkSession, "slots"))
-    train_speed_model(slots, before, f"{models}/speed")
-    train_jam_model(slots, before, f"{models}/jam", rules)
+    with bounded_tasks(readings):
+        slots = save(slot_speeds(observations(readings)), scratch_folder(readings.sparkSession, "slots"))
+        train_speed_model(slots, before, f"{models}/speed")
+        train_jam_model(slots, before, f"{models}/jam", rules)
 
 
 def write_outlook(
@@ -153,10 +155,11 @@ def _backtest(
     spark: SparkSession, data_dir: str, split: datetime, train: Callable, apply: Callable
 ) -> DataFrame:
     """Train on the slots before `split`, and score those after it whose outcome is known."""
-    folder = scratch_folder(spark, "backtest")
-    slots = save(slot_speeds(observations(Dataset(spark, data_dir).readings())), folder)
-    train(slots, split, (folder / "model").path)
-    return apply(slots, split, (folder / "model").path).dropna()
+    readings, folder = Dataset(spark, data_dir).readings(), scratch_folder(spark, "backtest")
+    with bounded_tasks(readings):
+        slots = save(slot_speeds(observations(readings)), folder)
+        train(slots, split, (folder / "model").path)
+        return save(apply(slots, split, (folder / "model").path).dropna(), folder)
 
 
 def speed_forecast(
