@@ -68,6 +68,7 @@ def test_bounding_keeps_smaller_tasks_and_passes_over_unknown_sizes(spark):
 BOUNDED = [
     "stuck_sensors",
     "jam_risk",
+    "speed_forecast",
 ]
 
 
