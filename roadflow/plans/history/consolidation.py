@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from roadflow.operators.dedup import refused_line
 from roadflow.operators.fields import Field, Mode
 from roadflow.operators.parsing import parse_text
-from roadflow.operators.screening import screen_readings, without_accepted_text
+from roadflow.operators.screening import REASON, screen_readings, without_accepted_text
 from roadflow.rules import DEFAULT_RULES, Rules
-from roadflow.schemas import FEED_FIELDS, LINE_KEY, MEASUREMENT_KEY, REGISTER_COLUMNS
+from roadflow.schemas import ARRIVAL_ORDER, FEED_FIELDS, LINE_KEY, MEASUREMENT_KEY, REGISTER_COLUMNS
+from roadflow.session import bounded_tasks
 from roadflow.sinks.catalog import read_table, scratch_database
 from roadflow.sinks.screened import ScreenedSink
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
 
 _LINE_IDENTITY = ("origin", "file_name", *LINE_KEY, "line_text")
+_LINEAGE = ("file_name", *ARRIVAL_ORDER)
 
 
 def unite(sources: Mapping[str, DataFrame], key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -43,6 +45,17 @@ def unite(sources: Mapping[str, DataFrame], key: Sequence[str], order: Sequence[
     )
 
 
+def without_spare_lineage(rows: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """Keep where a screened row came from only if it may be quarantined, or in the `needed` columns.
+
+    Ids and times of arrival hardly compress, so they weigh more in a shuffle than their length suggests.
+    """
+    spare = {name for name in rows.columns if name not in map(str.lower, needed)}
+    may_be_refused = F.col(REASON).isNotNull() | F.col("speed").isNull()
+    lineage = {name: F.when(may_be_refused, F.col(name)) for name in _LINEAGE if name in spare}
+    return rows.withColumns(lineage).drop(*spare & {"modified_time"})
+
+
 def consolidate(
     messages: DataFrame,
     files: DataFrame,
@@ -66,11 +79,13 @@ def consolidate(
         for name, (rows, column) in texts.items()
     }
     sources["history"] = screen_readings(readings, clock, rules)
+    sources = {name: without_spare_lineage(rows, [*key, *order]) for name, rows in sources.items()}
     kinds = {field.name: field.type for field in FEED_FIELDS}
     fields = [Field(name, kinds[name], mode=Mode.NULLABLE) for name in (*REGISTER_COLUMNS, "comments")]
     fields += [Field("origin", "string"), Field("sources", "string", mode=Mode.REPEATED)]
     sink = ScreenedSink(readings.sparkSession, database, table, [*fields, Field("disputed", "boolean")])
-    sink.write(unite(sources, key, order), load_id="consolidated")
+    with bounded_tasks(messages, files, archive, readings):
+        sink.write(unite(sources, key, order), load_id="consolidated")
 
 
 def source_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,11 @@
 from roadflow import schemas
-from roadflow.plans.history.consolidation import consolidate, source_consolidation, unite
+from roadflow.operators.screening import screen_readings
+from roadflow.plans.history.consolidation import (
+    consolidate,
+    source_consolidation,
+    unite,
+    without_spare_lineage,
+)
 from roadflow.sinks.catalog import read_table
 from roadflow.specs import spec_sql
 from tests.compare import assert_same_rows, run_sql, sorted_rows
@@ -57,3 +63,9 @@ def test_key_and_order_are_the_callers(spark):
     sources = {"b": frame(spark, [reading(1, "12:00", 5)]), "a": frame(spark, [reading(2, "13:00", 9)])}
     united = unite(sources, ["street"], ["speed"])
     assert values(united, "segment_id", "origin", "sources", "disputed") == [(1, "b", ["a", "b"], True)]
+
+
+def test_only_rows_that_may_be_quarantined_carry_their_lineage(spark):
+    rows = [reading(n, "12:00", speed, message_id="m") for n, speed in ((1, 5), (2, -2), (3, None))]
+    slim = without_spare_lineage(screen_readings(frame(spark, rows), CLOCK), ["line_no"])
+    assert values(slim, "segment_id", "message_id", "line_no") == [(1, None, 1), (2, "m", 1), (3, "m", 1)]

@@ -71,6 +71,7 @@ BOUNDED = [
     "speed_forecast",
     "first_seen_readings",
     "incident_detection",
+    "source_consolidation",
 ]
 
 
