@@ -15,6 +15,7 @@ from roadflow.operators.screening import REASON, refused, screen_readings, usabl
 from roadflow.plans.ingest.traffic import enrich, traffic_fields
 from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import FEED_FIELDS, LINE_KEY, MEASUREMENT_KEY
+from roadflow.session import bounded_tasks
 from roadflow.sinks.screened import OnInvalid, ScreenedSink, check_policy
 from roadflow.sinks.catalog import read_table, scratch_database
 from roadflow.sinks.tables import append_table
@@ -78,7 +79,8 @@ def load_field_table(
 ) -> None:
     """Append to a table of the caller's design, whose fields may use each row and its `window`."""
     sink = ScreenedSink(rows.sparkSession, database, table, fields, on_invalid)
-    sink.write(assign_window(rows, rules.window))
+    with bounded_tasks(rows):
+        sink.write(assign_window(rows, rules.window))
 
 
 def recover_rejects(archive: DataFrame, database: str, table: str) -> None:

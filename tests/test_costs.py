@@ -72,6 +72,7 @@ BOUNDED = [
     "first_seen_readings",
     "incident_detection",
     "source_consolidation",
+    "field_spec_table",
 ]
 
 
