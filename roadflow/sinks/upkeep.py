@@ -37,14 +37,14 @@ def _catch_up(compacted: Folder) -> None:
             (old / name).copy_into(compacted)
 
 
-def _compact(table: Table, partition: str, files: int, file_rows: int) -> None:
+def _compact(table: Table, partition: str, tasks: int, file_rows: int) -> None:
     old = table.location(partition)
     names = old.data_files()
     stored = table.spark.read.schema(table.read().drop(*table.partitioning).schema)
     rows = stored.parquet(*((old / name).path for name in names))
     with table.replacing() as version:
         compacted = version / partition
-        rows.repartition(files).write.option("maxRecordsPerFile", file_rows).parquet(compacted.path)
+        rows.coalesce(tasks).write.option("maxRecordsPerFile", file_rows).parquet(compacted.path)
         (compacted / _REPLACES).write_json({"folder": old.path, "files": names})
         _catch_up(compacted)
     _catch_up(compacted)
@@ -81,9 +81,10 @@ def keep_up(
         else:
             outcomes[day] = COMPACTED
             if fullest > file_rows or files > math.ceil(2 * rows / file_rows):
-                # Files are planned four fifths full, so that uneven tasks do not spill into further ones.
-                planned = math.ceil(1.25 * rows / file_rows)
-                _compact(target, f"{target.partitioning[0]}={day}", planned, file_rows)
+                # Nothing is shuffled. However uneven the tasks, each leaves at most one file that is
+                # not full, so this many stay within the limit above.
+                tasks = math.ceil(rows / file_rows)
+                _compact(target, f"{target.partitioning[0]}={day}", tasks, file_rows)
     if expired := [day for day, outcome in outcomes.items() if outcome == EXPIRED]:
         target.replace(target.read().limit(0), emptied=expired)
     spark.catalog.refreshTable(target.name)

@@ -9,6 +9,7 @@ from roadflow.sinks.tables import Table
 from roadflow.sinks.upkeep import file_counts, keep_up
 from roadflow.specs import spec_sql
 from tests.compare import assert_same_rows, run_sql
+from tests.executions import executions
 from tests.rows import values
 
 DAYS = [date(2024, 3, day) for day in (1, 2, 3)]
@@ -75,3 +76,15 @@ def test_rows_appended_during_a_run_are_kept_even_if_it_crashes(spark, database,
     keep_up(spark, database, "loaded")
     load(table, DAYS[0], 5, 6)
     assert values(table.read(), "id") == [0, 1, 2, 3, 4, 5]
+
+
+def test_uneven_files_are_merged_without_a_shuffle(spark, database, table):
+    for start, stop in ((0, 23), (23, 25), (25, 27), (27, 29)):
+        load(table, DAYS[0], start, stop)
+    with executions(spark) as actions:
+        keep_up(spark, database, "loaded", file_rows=10)
+    [rewrite] = [action.plan for action in actions if "WriteFiles" in action.plan]
+    assert "Exchange" not in rewrite
+    [(files, fullest)] = values(file_counts(table), "files", "fullest")
+    assert files <= 6 and fullest <= 10
+    assert values(table.read(), "id") == list(range(29))
