@@ -14,6 +14,7 @@ from roadflow.operators.parsing import label_pieces, readings_in
 from roadflow.operators.skew import Measure, with_group_totals
 from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import HEADER_NAMES, MEASUREMENT_KEY
+from roadflow.session import bounded_tasks
 from roadflow.sources.dataset import QUERY_CLOCK, Dataset
 
 
@@ -178,4 +179,7 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text archive set against the typed history."""
     data = Dataset(spark, data_dir)
-    return reconcile(readings_in(data.archive(), "line_text"), data.readings())
+    archive, stored = data.archive(), data.readings()
+    with bounded_tasks(archive, stored):
+        compared = reconcile(readings_in(archive, "line_text"), stored)
+        return save(compared, scratch_folder(spark, "archive_reconciliation"))

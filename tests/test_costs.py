@@ -73,6 +73,7 @@ BOUNDED = [
     "incident_detection",
     "source_consolidation",
     "field_spec_table",
+    "archive_reconciliation",
 ]
 
 
