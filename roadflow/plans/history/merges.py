@@ -13,7 +13,7 @@ from roadflow.operators.parsing import parse_text, readings_in
 from roadflow.operators.screening import REASON, refused, usable_readings
 from roadflow.rules import DEFAULT_RULES, Rules
 from roadflow.schemas import MEASUREMENT_KEY, REGISTER_COLUMNS
-from roadflow.session import run_together
+from roadflow.session import bounded_tasks, run_together
 from roadflow.sinks.screened import quarantine_name
 from roadflow.sinks.catalog import read_table, scratch_database
 from roadflow.sinks.tables import Table
@@ -76,7 +76,8 @@ def upsert_register(
 ) -> None:
     """Merge readings into the register, which stays readable until the new version is whole."""
     register = open_register(readings.sparkSession, database, table)
-    register.replace(merged_register(register.read(), usable_readings(readings, clock, rules)))
+    with bounded_tasks(readings, register.read()):
+        register.replace(merged_register(register.read(), usable_readings(readings, clock, rules)))
 
 
 def load_history(

@@ -74,6 +74,7 @@ BOUNDED = [
     "source_consolidation",
     "field_spec_table",
     "archive_reconciliation",
+    "register_upsert",
 ]
 
 
