@@ -4,7 +4,8 @@ import pytest
 
 from roadflow import schemas, session
 from roadflow.queries import named_queries
-from roadflow.streaming import tracking
+from roadflow.streaming import metrics, tracking
+from roadflow.streaming.replay import replay, slice_rows
 from tests.executions import executions
 from tests.rows import CLOCK, frame, line, message, reading, road, values, write_rows
 
@@ -31,6 +32,20 @@ def test_neither_the_register_nor_diverted_readings_are_broadcast(spark, stream)
     assert values(table, "segment_id", "problem") == [(1, "street_differs"), (2, "unknown_segment")]
 
 
+def test_a_replay_spares_the_state_store_the_counting_of_its_rows(spark):
+    started = []
+
+    def job(*places, **options):
+        started.append(metrics.start_sliding_speed(*places, **options))
+        return started[0]
+
+    rows = [reading(1, "12:00", 10), reading(1, "12:01", 20)] * 2
+    table = replay(slice_rows(frame(spark, rows), len(rows), ["publish_time"]), job, "speeds")
+    assert values(table, "readings", "mean_speed") == [(2, 15.0)] * 3
+    stores = [store for batch in started[0].recentProgress for store in batch.stateOperators]
+    assert stores and all(store.numRowsTotal <= 0 for store in stores)
+
+
 FILES = 11
 # Left to these settings, Spark reads all files in one task and shuffles them into one partition.
 ONE_TASK = {
