@@ -1,5 +1,7 @@
 """What jobs send to the driver, shuffle and hold in one task."""
 
+import re
+
 import pytest
 
 from roadflow import schemas, session
@@ -102,3 +104,16 @@ def test_a_larger_history_gives_more_tasks(spark, many_files_dir, monkeypatch, n
         assert spark.conf.getAll == settings
     [tasks] = [action.tasks for action in actions if "segment_readings.parquet" in action.plan]
     assert max(tasks) >= FILES and tasks[-1] > 1
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["broadcast", "merged"])
+@pytest.mark.parametrize("name", ["speed_forecast", "jam_risk", "incident_detection"])
+def test_no_slot_is_sorted_or_shuffled_with_its_whole_profile(spark, many_files_dir, name, broadcast_limit):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with session.temporary_settings(spark, settings), executions(spark) as actions:
+        named_queries()[name](spark, many_files_dir).collect()
+    plans = "\n".join(action.plan for action in actions)
+    inputs = re.findall(r"^\(\d+\) (?:Sort|Exchange)\b.*\nInput \[\d+\]: (.*)", plans, re.MULTILINE)
+    of_slots = [columns for columns in inputs if "slot_start#" in columns]
+    assert of_slots and "periods#" in plans
+    assert [columns for columns in of_slots if "periods#" in columns] == []
